@@ -53,10 +53,10 @@ def rows_of_sql(tables_dir, sql):
 def assert_matches_sql(df, tables_dir, sql, ordered=False):
     cols, expected = rows_of_sql(tables_dir, sql)
     assert df.columns == cols, (df.columns, cols)
-    got = rows_of_spark(df)
+    original = got = rows_of_spark(df)
     if not ordered:
         got, expected = sorted(got, key=_key), sorted(expected, key=_key)
     assert len(got) == len(expected), (len(got), len(expected))
     for g, e in zip(got, expected):
         assert g == e, (g, e)
-    return got
+    return original

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -29,6 +30,8 @@ def reconcile(source: DataFrame, target: DataFrame, keys, measures,
     pairs with the other side's row, as a SQL full join does. A one-sided row
     whose measures are all 0 or null never passes the test.
     """
+    if tolerance is not None:
+        tolerance = Decimal(str(tolerance))
     if tolerance is not None and tolerance <= 0:
         raise ValueError("tolerance must be positive; use None for an exact test")
     if prefer not in ("source", "target"):
