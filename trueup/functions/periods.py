@@ -56,3 +56,9 @@ def day_key_text(col) -> Column:
 def month_text(col) -> Column:
     """A date or timestamp as `yyyy-MM` text."""
     return F.date_format(col, "yyyy-MM")
+
+
+def key_year(col) -> Column:
+    """Year of a `yyyymmdd` integer key (key div 10000); null stays null."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.floor(c / 10000).cast("int")

@@ -12,7 +12,8 @@ from trueup.functions.predicates import any_differs, any_gap_at_least
 
 
 def reconcile(source: DataFrame, target: DataFrame, keys, measures,
-              tolerance=None, prefer: str = "source", carry=()) -> DataFrame:
+              tolerance=None, prefer: str = "source", carry=(),
+              only_differences: bool = True) -> DataFrame:
     """Full outer join of two prepared sides, keeping rows whose measures disagree.
 
     keys:      (output name, source column, target column) triples; rows pair
@@ -25,6 +26,7 @@ def reconcile(source: DataFrame, target: DataFrame, keys, measures,
     prefer:    which side's key value an output key takes when both exist.
     carry:     (output name, source column, target column) descriptive columns
                that are merged like keys but not joined on.
+    only_differences: False returns every paired and unpaired row, untested.
 
     A side is not regrouped here: if a key repeats on one side, each of its rows
     pairs with the other side's row, as a SQL full join does. A one-sided row
@@ -55,4 +57,6 @@ def reconcile(source: DataFrame, target: DataFrame, keys, measures,
 
     out_cols = [merged(out) for out, _, _ in list(keys) + list(carry)]
     measure_cols = [c for pair in measures for c in pair]
-    return joined.where(test).select(*out_cols, *measure_cols)
+    if only_differences:
+        joined = joined.where(test)
+    return joined.select(*out_cols, *measure_cols)
