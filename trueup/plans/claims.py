@@ -84,7 +84,12 @@ def claims_source_buckets(spark: SparkSession, tables_dir: str, period: int = PE
     aggregate collapses even a claim holding a large share of the ledger
     before anything is shuffled.
     """
-    rows = _ledger_after(spark, tables_dir, period)
+    return ledger_buckets(read_table(spark, tables_dir, "claim_ledger"), period)
+
+
+def ledger_buckets(ledger: DataFrame, period: int = PERIOD) -> DataFrame:
+    """The source buckets of any claim ledger frame, batch or streaming, for a period."""
+    rows = ledger.where(F.col("process_date") > period_start_ts(period))
     buckets = bucket_amounts()
     grouped = rows.groupBy(*_source_key_cols()).agg(
         *[money_sum(buckets[m]).alias(m) for m in MEASURES])
@@ -341,16 +346,21 @@ _LOSS = "transaction_type NOT IN ('Adjusting and Other', 'Defense and Cost Conta
 _DCC = "transaction_type = 'Defense and Cost Containment'"
 _ANO = "transaction_type = 'Adjusting and Other'"
 
-CLAIMS_SOURCE_BUCKETS_SQL = f"""
+def source_buckets_sql(ledger: str = "claim_ledger") -> str:
+    """Source buckets over `ledger`, a table name or a parenthesised query."""
+    return f"""
 SELECT reporting_company, CAST(year(loss_date) AS INTEGER) AS accident_year, experience_product,
        product_code, premium_state_code, 'Direct' AS business_type,
        {_bucket_sql('Payment', _LOSS)} AS paid_loss, {_bucket_sql('Payment', _DCC)} AS paid_dcc,
        {_bucket_sql('Payment', _ANO)} AS paid_ano, {_bucket_sql('Reserve', _LOSS)} AS case_loss,
        {_bucket_sql('Reserve', _DCC)} AS case_dcc, {_bucket_sql('Reserve', _ANO)} AS case_ano
-FROM claim_ledger WHERE process_date > TIMESTAMP '2023-01-31 00:00:00'
+FROM {ledger} l WHERE process_date > TIMESTAMP '2023-01-31 00:00:00'
 GROUP BY 1, 2, 3, 4, 5
 """
 
+
+CLAIMS_SOURCE_BUCKETS_SQL = source_buckets_sql()
+
 CLAIMS_TARGET_ROLLUP_SQL = """
 WITH g AS (
   SELECT f.reporting_company, CAST(v.loss_date_key // 10000 AS INTEGER) AS accident_year,

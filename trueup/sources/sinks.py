@@ -12,11 +12,13 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 REPORT_DIR_CONF = "trueup.report.dir"
 STATE_DIR_CONF = "trueup.state.dir"
+TABLES_DIR_CONF = "trueup.tables.dir"
 
 
 def _checkpoint_dir(spark: SparkSession) -> str | None:
@@ -55,6 +57,16 @@ def state_root(spark: SparkSession, state_dir: str | None = None) -> str:
     return state_dir.rstrip("/") if state_dir else shared_dir(spark, STATE_DIR_CONF, "streams")
 
 
+def tables_root(spark: SparkSession, tables_dir: str | None = None) -> str:
+    """Root folder of the staging and warehouse tables the load jobs maintain."""
+    return tables_dir.rstrip("/") if tables_dir else shared_dir(spark, TABLES_DIR_CONF, "tables")
+
+
+def new_run_folder(root: str, prefix: str) -> str:
+    """A folder name under `root` that no earlier run used."""
+    return f"{root}/{prefix}-{uuid.uuid4().hex[:12]}"
+
+
 def period_folder(root: str, audit: str, part: str, period_key: int) -> str:
     return f"{root}/{audit}/{part}/accounting_period_key={period_key}"
 
