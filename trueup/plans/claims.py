@@ -20,6 +20,7 @@ from trueup.functions import any_nonzero, money_sum, period_start_ts, truncate
 from trueup.functions.periods import first_day_after_month, first_day_after_month_of, key_year
 from trueup.functions.predicates import max_gap
 from trueup.operators import point_in_time_join, reconcile, sized_broadcast
+from trueup.operators.lineage import materialize
 from trueup.plans.publish import publish_period_report
 from trueup.sources import read_table
 
@@ -319,13 +320,14 @@ def claims_exception_drilldown(spark: SparkSession, tables_dir: str, period: int
                                tolerance=TOLERANCE) -> DataFrame:
     """The ledger transactions behind each exception that has a source side.
 
-    Exception keys are few (at most one per group) and are broadcast after a
-    size check; the ledger is filtered by an existence join on them, so a
+    Exception keys are few (at most one per group); they are computed once,
+    stored in the checkpoint folder and broadcast after a size check; the ledger is filtered by an existence join on them, so a
     claim holding much of the ledger is never shuffled as one group.
     """
     exc = claims_exceptions(spark, tables_dir, period, tolerance)
-    keys = sized_broadcast(exc.where(F.col("source_paid_loss").isNotNull())
-                           .select(*[F.col(k).alias(f"_e_{k}") for k in SOURCE_KEYS]).distinct())
+    keys = sized_broadcast(materialize(
+        exc.where(F.col("source_paid_loss").isNotNull())
+        .select(*[F.col(k).alias(f"_e_{k}") for k in SOURCE_KEYS]).distinct()))
     rows = _ledger_after(spark, tables_dir, period).withColumn("accident_year", F.year("loss_date"))
     cond = None
     for k in SOURCE_KEYS:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trueup.functions import money_sum, period_date
@@ -193,13 +193,30 @@ def premium_audit(spark: SparkSession, tables_dir: str, period: int = PERIOD,
 def _previous_dates(dates: DataFrame, date_col: str, prev_col: str) -> DataFrame:
     """For each distinct date, the latest distinct date strictly before it (null for the first).
 
-    `dates` holds one row per load date, so it is small; it is broadcast after
-    a size check and the lookup is a range join rather than an unpartitioned
-    window.
+    Load dates are bounded by the calendar (at most one per day), so the
+    distinct dates are ordered in one small window task; no pairs of dates are
+    formed.
     """
-    earlier = sized_broadcast(dates.select(F.col(date_col).alias("_earlier")))
-    return (dates.join(earlier, F.col("_earlier") < F.col(date_col), "left")
-            .groupBy(date_col).agg(F.max("_earlier").alias(prev_col)))
+    distinct = dates.select(date_col).distinct()
+    return distinct.select(date_col, F.lag(date_col).over(Window.orderBy(date_col)).alias(prev_col))
+
+
+def _latest_date_before(periods: DataFrame, dates: DataFrame) -> DataFrame:
+    """Per period, the latest report date strictly before its period date (an as-of lookup).
+
+    Periods and distinct report dates (both calendar-bounded) are merged into
+    one ordered sequence; a period takes the last report date seen before it.
+    At equal dates the period sorts first, so a report on the period date
+    itself does not count.
+    """
+    merged = (periods.select(F.col("period_date").alias("_d"), F.lit(0).alias("_kind"),
+                             "accounting_period_key")
+              .unionByName(dates.select(F.col("report_date").alias("_d"), F.lit(1).alias("_kind"),
+                                        F.lit(None).cast("int").alias("accounting_period_key"))))
+    before = Window.orderBy("_d", "_kind").rowsBetween(Window.unboundedPreceding, -1)
+    latest = F.last(F.when(F.col("_kind") == 1, F.col("_d")), ignorenulls=True).over(before)
+    return (merged.select("accounting_period_key", "_kind", latest.alias("d1"))
+            .where(F.col("_kind") == 0).drop("_kind"))
 
 
 def premium_control_totals_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -223,9 +240,7 @@ def premium_control_totals_by_period(spark: SparkSession, tables_dir: str) -> Da
         F.sum("total_written_premium").alias("w"),
         F.sum("unearned_written_premium").alias("u"))
     dates = sized_broadcast(per_date)
-    d1 = (periods.join(dates.select(F.col("report_date").alias("_d")),
-                       F.col("_d") < F.col("period_date"), "left")
-          .groupBy("accounting_period_key").agg(F.max("_d").alias("d1")))
+    d1 = _latest_date_before(periods, per_date.select("report_date"))
     prev = _previous_dates(per_date.select("report_date"), "report_date", "d2")
     at1 = dates.select(F.col("report_date").alias("d1"), F.col("n").alias("n1"),
                        F.col("w").alias("w1"), F.col("u").alias("u1"))
