@@ -18,6 +18,7 @@ def materialize(df: DataFrame) -> DataFrame:
     if sc.getCheckpointDir() is None:
         folder = spark.conf.get("spark.checkpoint.dir", None)
         if not folder:
-            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+            raise RuntimeError("set spark.checkpoint.dir (or the context's checkpoint folder) "
+                               "to a folder shared by the cluster")
         sc.setCheckpointDir(folder)
     return df.checkpoint(eager=True)

@@ -13,24 +13,46 @@ def row_number_within(df: DataFrame, group: str, order, name: str,
     A plain `row_number()` over `Window.partitionBy(group)` sorts every group
     inside a single task, so one group holding a third of the rows becomes a
     third of the job. Here rows are range-partitioned on (group, order), which
-    splits a large group over several contiguous slices. Each slice numbers
-    its rows locally, and a small table of per-slice counts gives each slice
-    the number of the group's rows in earlier slices as an offset.
+    splits a large group over several contiguous slices, and each slice
+    numbers its rows locally.
+
+    Only a group that spans more than one slice needs an offset (the number
+    of its rows in earlier slices). Such a group is the last group of one
+    slice and the first of a later one, so the groups needing offsets are
+    found from each slice's first and last group, and the offsets table has
+    at most about three rows per slice. That bound (set by the number of
+    slices, not by the data) is what allows it to be broadcast to the
+    numbered rows without shuffling them again.
 
     Rows tied on every order column may be numbered in either order. Null
     group values form one group.
     """
     spark = df.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, F.col(group), *order)
-    sliced = ordered.withColumn("_slice", F.spark_partition_id())
+    sliced = (df.repartitionByRange(n, F.col(group), *order)
+              .withColumn("_slice", F.spark_partition_id()))
+
+    # First and last group of each slice; the null group, when present, sorts first.
+    ends = sliced.groupBy("_slice").agg(
+        F.max(F.col(group).isNull()).alias("_has_null"),
+        F.min(group).alias("_min"), F.max(group).alias("_max"))
+    first = F.when(F.col("_has_null"), F.lit(None)).otherwise(F.col("_min"))
+    edges = ends.select("_slice", F.explode(F.array(
+        F.struct(first.alias("_g")), F.struct(F.col("_max").alias("_g")))).alias("_e"))
+    spanning = (edges.groupBy(F.col("_e._g").alias("_g"))
+                .agg(F.count_distinct("_slice").alias("_slices"))
+                .where(F.col("_slices") > 1).select("_g"))
+
+    per_slice = (sliced.join(F.broadcast(spanning), F.col(group).eqNullSafe(F.col("_g")), "left_semi")
+                 .groupBy(group, "_slice").agg(F.count(F.lit(1)).alias("_n")))
+    before = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_slice.select(F.col(group).alias("_og"), F.col("_slice").alias("_os"),
+                               F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+
     local = sliced.withColumn(
         "_local", F.row_number().over(Window.partitionBy(group, "_slice").orderBy(*order)))
-    counts = local.groupBy(group, "_slice").agg(F.max("_local").alias("_n"))
-    before = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(F.col(group).alias("_g"), F.col("_slice").alias("_s"),
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    joined = local.join(offsets, local[group].eqNullSafe(offsets["_g"])
-                        & (local["_slice"] == offsets["_s"]))
-    return joined.withColumn(name, (F.col("_local") + F.col("_offset")).cast("int")).drop(
-        "_slice", "_local", "_g", "_s", "_offset")
+    joined = local.join(F.broadcast(offsets),
+                        F.col(group).eqNullSafe(F.col("_og")) & (F.col("_slice") == F.col("_os")),
+                        "left")
+    number = F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))
+    return joined.withColumn(name, number.cast("int")).drop("_slice", "_local", "_og", "_os", "_offset")

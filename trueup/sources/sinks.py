@@ -22,7 +22,9 @@ TABLES_DIR_CONF = "trueup.tables.dir"
 
 
 def _checkpoint_dir(spark: SparkSession) -> str | None:
-    return spark.conf.get("spark.checkpoint.dir", None) or None
+    """The session's shared checkpoint folder: the setting, else the one set on the context."""
+    return (spark.conf.get("spark.checkpoint.dir", None)
+            or spark.sparkContext.getCheckpointDir() or None)
 
 
 def shared_dir(spark: SparkSession, conf_key: str, leaf: str) -> str:
