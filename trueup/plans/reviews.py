@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trueup.operators.joins import sized_broadcast
+from trueup.operators.joins import sized_broadcast, skew_split_join
 from trueup.operators.profile import stack_rows
 from trueup.sources import read_table
 
@@ -154,26 +154,33 @@ def representative_by_status(spark: SparkSession, tables_dir: str,
                              "postal_code"])
 
 
-def _reviews(spark, tables_dir):
+def _reviews(spark, tables_dir, with_id=False):
     lead = F.substring(F.col("o_orderpriority"), 1, 1)
+    ids = [F.col("o_orderkey").alias("review_id")] if with_id else []
     return read_table(spark, tables_dir, "orders").select(
-        F.col("o_custkey").alias("user_id"),
+        F.col("o_custkey").alias("user_id"), *ids,
         F.when(lead.rlike("^[0-9]$"), lead.cast("int")).alias("stars"))
 
 
-def _tips(spark, tables_dir):
+def _tips(spark, tables_dir, with_id=False):
+    ids = [F.col("event_id").alias("tip_id")] if with_id else []
     return read_table(spark, tables_dir, "events").where(F.col("event_type") == "purchase").select(
-        "user_id", (F.col("event_id") % 3).cast("bigint").alias("likes"))
+        "user_id", *ids, (F.col("event_id") % 3).cast("bigint").alias("likes"))
 
 
 def rating_like_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every review's stars paired with every tip's likes by the same user, most liked first.
 
-    The output is by definition every pair per user; adaptive execution
-    splits a user whose rows dominate a join partition.
+    The output is by definition every pair per user, so a user with many
+    reviews and tips is joined over many tasks (`skew_split_join`). Likes
+    take only a few values, so the sort also orders by user and the review
+    and tip ids: the range partitioning of the sort then splits evenly
+    instead of putting each likes value in one task.
     """
-    r, t = _reviews(spark, tables_dir), _tips(spark, tables_dir)
-    return r.join(t, "user_id").select("stars", "likes").orderBy(F.col("likes").desc())
+    r, t = _reviews(spark, tables_dir, with_id=True), _tips(spark, tables_dir, with_id=True)
+    pairs = skew_split_join(r, t, "user_id")
+    return (pairs.orderBy(F.col("likes").desc(), "user_id", "review_id", "tip_id")
+            .select("stars", "likes"))
 
 
 def _pearson(weighted: DataFrame, x: str, y: str, w: str) -> DataFrame:
