@@ -1,7 +1,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from trueup.operators.ranking import row_number_within
+from trueup.operators.ranking import pair_with_next, row_number_within
 
 
 def _plain(df, group, order):
@@ -38,3 +38,15 @@ def test_every_group_in_its_own_slice_and_empty_input(spark):
     assert {r["rn"] for r in got.collect()} == {1}
     empty = df.limit(0)
     assert row_number_within(empty, "g", order, "rn", slices=3).count() == 0
+
+
+def test_pairs_match_plain_lead_with_a_hot_and_a_null_group(spark):
+    rows = [(i, "hot", i % 31) for i in range(500)]
+    rows += [(1000 + i, None, i) for i in range(25)]
+    rows += [(2000 + i, f"g{i % 40}", i) for i in range(120)] + [(3000, "single", 1)]
+    df = spark.createDataFrame(rows, "id long, g string, t long")
+    order = [F.col("t").asc(), F.col("id").asc()]
+    w = Window.partitionBy("g").orderBy(*order)
+    plain = df.select("id", F.lead("id").over(w).alias("next_id"), F.lead("t").over(w).alias("next_t"))
+    got = pair_with_next(df, "g", order, ["id", "t"]).select("id", "next_id", "next_t")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, plain.collect()))

@@ -56,3 +56,20 @@ def row_number_within(df: DataFrame, group: str, order, name: str,
                         "left")
     number = F.col("_local") + F.coalesce(F.col("_offset"), F.lit(0))
     return joined.withColumn(name, number.cast("int")).drop("_slice", "_local", "_og", "_os", "_offset")
+
+
+def pair_with_next(df: DataFrame, group: str, order, carry: list[str]) -> DataFrame:
+    """Each row of `df` with the `carry` columns of the next row of its group, as `next_<col>`.
+
+    The consecutive-pair counterpart of `lead()`, built so that no task holds
+    a whole group: rows are numbered within their group by
+    `row_number_within`, and row n meets row n + 1 in an equi-join on
+    (group, number), a key that is unique on both sides. The last row of a
+    group gets nulls. Null group values form one group.
+    """
+    numbered = row_number_within(df, group, order, "_n")
+    following = numbered.select(
+        F.col(group).alias("_ng"), (F.col("_n") - 1).alias("_nn"),
+        *[F.col(c).alias(f"next_{c}") for c in carry])
+    cond = F.col(group).eqNullSafe(F.col("_ng")) & (F.col("_n") == F.col("_nn"))
+    return numbered.join(following, cond, "left").drop("_n", "_ng", "_nn")

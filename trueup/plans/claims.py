@@ -21,6 +21,7 @@ from trueup.functions.periods import first_day_after_month, first_day_after_mont
 from trueup.functions.predicates import max_gap
 from trueup.operators import point_in_time_join, reconcile, sized_broadcast
 from trueup.operators.lineage import materialize
+from trueup.operators.ranking import pair_with_next
 from trueup.plans.publish import publish_period_report
 from trueup.sources import read_table
 
@@ -231,21 +232,29 @@ def claim_version_at_period(spark: SparkSession, tables_dir: str, period: int =
 
 
 def claim_version_gaps_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Consecutive versions of a claim that leave a gap (positive days) or overlap (negative)."""
-    from pyspark.sql import Window
-    v = read_table(spark, tables_dir, "claim_versions")
-    w = Window.partitionBy("claim_number").orderBy("valid_from", "claim_version_key")
-    nxt = v.select("claim_number", "claim_version_key", "valid_to",
-                   F.lead("claim_version_key").over(w).alias("next_version_key"),
-                   F.lead("valid_from").over(w).alias("next_valid_from"))
-    return nxt.where(F.col("next_version_key").isNotNull()
+    """Consecutive versions of a claim that leave a gap (positive days) or overlap (negative).
+
+    Versions are paired with their successor by `pair_with_next`, so a claim
+    with a very long version history is spread over several tasks.
+    """
+    v = read_table(spark, tables_dir, "claim_versions").select(
+        "claim_number", "claim_version_key", "valid_from", "valid_to")
+    nxt = pair_with_next(v, "claim_number", [F.col("valid_from"), F.col("claim_version_key")],
+                         ["claim_version_key", "valid_from"])
+    return nxt.where(F.col("next_claim_version_key").isNotNull()
                      & (F.col("next_valid_from") != F.col("valid_to"))).select(
-        "claim_number", F.col("claim_version_key").alias("prior_version_key"), "next_version_key",
+        "claim_number", F.col("claim_version_key").alias("prior_version_key"),
+        F.col("next_claim_version_key").alias("next_version_key"),
         F.datediff("next_valid_from", "valid_to").cast("int").alias("gap_days"))
 
 
 def claim_reserve_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Case reserve per claim and period, with its change from the claim's previous snapshot period."""
+    """Case reserve per claim and period, with its change from the claim's previous snapshot period.
+
+    Facts are summed to one row per claim and period (partially, before the
+    shuffle) ahead of the window, so a window partition holds at most one
+    row per accounting period however many facts a claim has.
+    """
     from pyspark.sql import Window
     facts = read_table(spark, tables_dir, "claim_facts").where(
         F.col("source_system_key") == CLAIMS_SYSTEM)
