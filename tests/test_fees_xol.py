@@ -8,6 +8,7 @@ CASES = [
     (fees.fees_source_by_policy, fees.FEES_SOURCE_BY_POLICY_SQL),
     (fees.fees_target_totals, fees.FEES_TARGET_TOTALS_SQL),
     (fees.fees_target_by_policy, fees.FEES_TARGET_BY_POLICY_SQL),
+    (fees.fees_control_totals_by_period, fees.FEES_CONTROL_TOTALS_BY_PERIOD_SQL),
     (xol.xol_source_totals, xol.XOL_SOURCE_TOTALS_SQL),
     (xol.xol_source_by_line, xol.XOL_SOURCE_BY_LINE_SQL),
     (xol.xol_target_totals, xol.XOL_TARGET_TOTALS_SQL),
@@ -32,3 +33,15 @@ def test_matches_sql(spark, request, query, sql, tables):
 def test_audits_match_sql(spark, request, audit, sql, tables, out_dir):
     tables_dir = request.getfixturevalue(tables)
     assert_matches_sql(audit(spark, tables_dir, report_dir=out_dir), tables_dir, sql)
+
+
+def test_period_totals_agree_with_single_period_totals(spark, sf001):
+    by_period = {r["accounting_period_key"]: r
+                 for r in fees.fees_control_totals_by_period(spark, sf001).collect()}
+    for period in (20210131, 20221031, 20231231):
+        src = fees.fees_source_totals(spark, sf001, period).first()
+        tgt = fees.fees_target_totals(spark, sf001, period).first()
+        row = by_period[period]
+        for m in fees.MEASURES:
+            assert row[f"source_{m}"] == src[f"source_{m}"]
+            assert row[f"target_{m}"] == tgt[f"target_{m}"]

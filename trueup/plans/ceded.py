@@ -36,15 +36,16 @@ def _source_rows(spark, tables_dir, period):
 
 
 def warehouse_rows(spark, tables_dir, fact_table, period, system):
-    """Fact rows of one period and system that have an ASLOB and a policy dimension row.
+    """Fact rows of one period (every period when None) and system that have an ASLOB and a policy dimension row.
 
     Both dimension keys are unique, so keeping rows whose key exists equals
     the inner join on them; the small fixed ASLOB table is broadcast after a
     size check, the policy dimension (which grows with the data) is left to
     the planner.
     """
-    facts = read_table(spark, tables_dir, fact_table).where(
-        (F.col("accounting_period_key") == period) & (F.col("source_system_key") == system))
+    facts = read_table(spark, tables_dir, fact_table).where(F.col("source_system_key") == system)
+    if period is not None:
+        facts = facts.where(F.col("accounting_period_key") == period)
     aslob = sized_broadcast(read_table(spark, tables_dir, "aslob_dim").select("aslob_key"))
     policy = read_table(spark, tables_dir, "policy_dim").select("policy_key")
     return semi_join_on(semi_join_on(facts, aslob, "aslob_key"), policy, "policy_key")

@@ -84,6 +84,44 @@ def fees_audit(spark: SparkSession, tables_dir: str, period: int = PERIOD,
                                  persist=(source, target))
 
 
+def _month_period_key(label):
+    """The month-end period key of a `yyyy/MM` staging label; null for any other text."""
+    ok = label.rlike("^[0-9]{4}/(0[1-9]|1[0-2])$")
+    month_end = F.last_day(F.make_date(F.substring(label, 1, 4).cast("int"),
+                                       F.substring(label, 6, 2).cast("int"), F.lit(1)))
+    return F.when(ok, F.date_format(month_end, "yyyyMMdd").cast("int"))
+
+
+def fees_control_totals_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staging and warehouse fee control totals for every period at once.
+
+    One row per accounting period found on either side: the staging
+    commission, fees and taxes of the period's financial month beside the
+    warehouse totals of the ceded medical system, so a quarter's closes are
+    checked in one job. Each side is summed per month before the join (partial
+    aggregation ahead of the shuffle), so the join carries one row per period.
+    A side without the period shows nulls. Staging months that do not read as
+    `yyyy/MM` belong to no period.
+    """
+    detail = read_table(spark, tables_dir, "ceded_detail")
+    source = detail.select(
+        F.col("financial_date"), F.col("ceded_producer_commission").alias("commission"),
+        (F.col("ceded_front_fee") + F.col("ceded_mgmt_fee")).alias("fees"),
+        F.col("ceded_tax").alias("taxes"))
+    per_month = source.groupBy("financial_date").agg(*_sums("source"))
+    by_source_period = (per_month
+                        .select(_month_period_key(F.col("financial_date")).alias("accounting_period_key"),
+                                *[f"source_{m}" for m in MEASURES])
+                        .where(F.col("accounting_period_key").isNotNull()))
+    target = warehouse_rows(spark, tables_dir, "fee_facts", None, CEDED_MEDICAL_SYSTEM).select(
+        "accounting_period_key", F.col("commission_paid_amount").alias("commission"),
+        F.col("fees_amount").alias("fees"), F.col("taxes_amount").alias("taxes"))
+    by_target_period = target.groupBy("accounting_period_key").agg(*_sums("target"))
+    return by_source_period.join(by_target_period, "accounting_period_key", "full").select(
+        "accounting_period_key", *[f"source_{m}" for m in MEASURES],
+        *[f"target_{m}" for m in MEASURES])
+
+
 # Reference SQL (DuckDB) for the queries above.
 FEES_SOURCE_ROWS_SQL = """
     SELECT concat(coalesce(policy_number, ''), '_', coalesce(CAST(policy_id AS VARCHAR), '')) AS policy_number,
@@ -125,3 +163,29 @@ WHERE coalesce(a.source_commission, 0) <> coalesce(b.target_commission, 0)
    OR coalesce(a.source_fees, 0) <> coalesce(b.target_fees, 0)
    OR coalesce(a.source_taxes, 0) <> coalesce(b.target_taxes, 0)
 """
+
+FEES_CONTROL_TOTALS_BY_PERIOD_SQL = f"""
+WITH s AS (
+    SELECT CAST(strftime(last_day(make_date(CAST(substr(financial_date, 1, 4) AS INTEGER),
+                                            CAST(substr(financial_date, 6, 2) AS INTEGER), 1)),
+                         '%Y%m%d') AS INTEGER) AS accounting_period_key, {_sum_sql('source')}
+    FROM (SELECT financial_date, ceded_producer_commission AS commission,
+                 ceded_front_fee + ceded_mgmt_fee AS fees, ceded_tax AS taxes
+          FROM ceded_detail
+          WHERE regexp_full_match(financial_date, '[0-9]{{4}}/(0[1-9]|1[0-2])'))
+    GROUP BY financial_date
+), t AS (
+    SELECT f.accounting_period_key, {_sum_sql('target')}
+    FROM (SELECT f.accounting_period_key, f.commission_paid_amount AS commission,
+                 f.fees_amount AS fees, f.taxes_amount AS taxes
+          FROM fee_facts f
+          JOIN aslob_dim a ON f.aslob_key = a.aslob_key
+          JOIN policy_dim p ON f.policy_key = p.policy_key
+          WHERE f.source_system_key = 4203) f
+    GROUP BY f.accounting_period_key
+)
+SELECT coalesce(s.accounting_period_key, t.accounting_period_key) AS accounting_period_key,
+       s.source_commission, s.source_fees, s.source_taxes,
+       t.target_commission, t.target_fees, t.target_taxes
+FROM s FULL OUTER JOIN t ON s.accounting_period_key = t.accounting_period_key
+"""

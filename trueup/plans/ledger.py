@@ -67,6 +67,38 @@ def claim_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
                         for i, name in enumerate(("p50", "p90", "p99"))])
 
 
+def claim_payment_lag_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days from loss to first payment, summarised per product code and accident year.
+
+    A claim's lag (per claim number and product code) runs from the earliest
+    loss date on its Payment rows to the earliest process date of those rows;
+    only rows carrying both dates count. Claims are grouped by product code
+    and the year of that loss date, giving the number of claims, the mean,
+    median and 90th-percentile lag (exact, linearly interpolated), the
+    longest lag, and how many claims record a payment before their loss date.
+
+    Both steps are aggregations, partially combined before their shuffles: a
+    catastrophe claim holding much of the ledger reduces to one row per map
+    task before it is shuffled, and the exact percentiles keep a count per
+    distinct lag (a bounded number of days), not the lags themselves.
+    """
+    payments = _ledger(spark, tables_dir).where(
+        (F.col("transaction_category") == PAYMENT)
+        & F.col("loss_date").isNotNull() & F.col("process_date").isNotNull())
+    claims = payments.groupBy("claim_number", "product_code").agg(
+        F.min("loss_date").alias("loss_date"),
+        F.min(F.to_date("process_date")).alias("first_payment_date"))
+    lags = claims.select("product_code", F.year("loss_date").alias("accident_year"),
+                         F.datediff("first_payment_date", "loss_date").alias("lag_days"))
+    return lags.groupBy("product_code", "accident_year").agg(
+        F.count(F.lit(1)).alias("claims"),
+        F.avg("lag_days").alias("mean_lag_days"),
+        F.percentile("lag_days", 0.5).alias("median_lag_days"),
+        F.percentile("lag_days", 0.9).alias("p90_lag_days"),
+        F.max("lag_days").alias("max_lag_days"),
+        F.count_if(F.col("lag_days") < 0).alias("paid_before_loss"))
+
+
 # Reference SQL (DuckDB) for the queries above.
 LEDGER_DUPLICATE_TRANSACTIONS_SQL = """
 SELECT transaction_id, min(claim_number) AS claim_number, count(*) AS copies
@@ -87,3 +119,21 @@ FROM (SELECT claim_number, CAST(sum(transaction_amount) AS DECIMAL(38,4)) AS pai
       WHERE transaction_category = 'Payment' AND transaction_amount IS NOT NULL GROUP BY claim_number)
 ORDER BY paid DESC, claim_number LIMIT 10
 """
+
+CLAIM_PAYMENT_LAG_DISTRIBUTION_SQL = """
+WITH claims AS (
+    SELECT claim_number, product_code, min(loss_date) AS loss_date,
+           min(CAST(process_date AS DATE)) AS first_payment_date
+    FROM claim_ledger
+    WHERE transaction_category = 'Payment' AND loss_date IS NOT NULL AND process_date IS NOT NULL
+    GROUP BY claim_number, product_code
+), lags AS (
+    SELECT product_code, year(loss_date) AS accident_year,
+           CAST(datediff('day', loss_date, first_payment_date) AS INTEGER) AS lag_days
+    FROM claims
+)
+SELECT product_code, accident_year, count(*) AS claims, avg(lag_days) AS mean_lag_days,
+       quantile_cont(lag_days, 0.5) AS median_lag_days, quantile_cont(lag_days, 0.9) AS p90_lag_days,
+       max(lag_days) AS max_lag_days, count(*) FILTER (WHERE lag_days < 0) AS paid_before_loss
+FROM lags GROUP BY product_code, accident_year
+"""
