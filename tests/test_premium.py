@@ -71,3 +71,18 @@ def test_rollforward_rule(spark, out_dir):
     got = premium.premium_earned_rollforward(spark, out_dir, 20220331).collect()
     assert [(r["policy_number"], r["source_written_premium"], r["source_earned_premium"])
             for r in got] == [("P12021", D("120"), D("60"))]
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_exception_counts_by_period_match_single_period_audits(spark, request, tables):
+    tables_dir = request.getfixturevalue(tables)
+    got = {r["accounting_period_key"]: (r["source_keys"], r["target_groups"], r["exceptions"])
+           for r in premium.premium_exception_counts_by_period(spark, tables_dir).collect()}
+    keys = sorted(got)
+    # the first period has no earlier report date, the second no opening snapshot
+    for period in {keys[0], keys[1], keys[len(keys) // 2], premium.PERIOD, keys[-1]}:
+        source = premium.premium_earned_rollforward(spark, tables_dir, period)
+        target = premium.premium_target_rollup(spark, tables_dir, period)
+        expected = (source.count(), target.count(),
+                    premium.premium_exceptions(target, source).count())
+        assert got[period] == expected, period

@@ -92,8 +92,13 @@ def premium_earned_rollforward(spark: SparkSession, tables_dir: str, period: int
         F.sum(F.when(at_d1, F.col("total_written_premium"))).alias("w"),
         F.sum(F.when(at_d1, F.col("unearned_written_premium"))).alias("u1"),
         F.sum(F.when(at_d2, F.col("unearned_written_premium"))).alias("u2"))
+    return _source_columns(sums, F.lit(period).cast("int"))
+
+
+def _source_columns(sums: DataFrame, period) -> DataFrame:
+    """Source rows from per-key sums w = W(d1), u1 = U(d1), u2 = U(d2)."""
     return sums.select(
-        F.lit(period).cast("int").alias("accounting_period_key"),
+        period.alias("accounting_period_key"),
         "policy_number", "premium_state_code",
         *[F.lit(v).alias(k) for k, v in SOURCE_CONSTANTS],
         F.coalesce(F.col("w"), F.lit(0)).cast("decimal(38,4)").alias("source_written_premium"),
@@ -164,6 +169,10 @@ def premium_exceptions(target: DataFrame, source: DataFrame, tolerance=TOLERANCE
     and take the target's value, so a policy with several products meets the
     whole source amount once per target row.
     """
+    return _exception_rows(target, source, tolerance).orderBy(F.col("policy_number").asc_nulls_first())
+
+
+def _exception_rows(target: DataFrame, source: DataFrame, tolerance) -> DataFrame:
     keys = [(k, k, k) for k in ("accounting_period_key", "policy_number", "premium_state_code")]
     diff = reconcile(source, target, keys=keys,
                      measures=[("source_written_premium", "target_written_premium"),
@@ -172,8 +181,7 @@ def premium_exceptions(target: DataFrame, source: DataFrame, tolerance=TOLERANCE
                      carry=[(k, k, k) for k in DESCRIPTIVE])
     return diff.select("accounting_period_key", "policy_number", "premium_state_code", *DESCRIPTIVE,
                        "source_written_premium", "target_written_premium",
-                       "source_earned_premium", "target_earned_premium"
-                       ).orderBy(F.col("policy_number").asc_nulls_first())
+                       "source_earned_premium", "target_earned_premium")
 
 
 def premium_audit(spark: SparkSession, tables_dir: str, period: int = PERIOD,
@@ -260,6 +268,62 @@ def premium_control_totals_by_period(spark: SparkSession, tables_dir: str) -> Da
         "source_earned_premium", "target_earned_premium")
 
 
+def premium_exception_counts_by_period(spark: SparkSession, tables_dir: str,
+                                       tolerance=TOLERANCE) -> DataFrame:
+    """The premium audit for every warehouse period at once: key and exception counts per period.
+
+    One row per accounting period of the direct premium system: the number of
+    staging keys (policy-year and state) rolled forward for it, the number of
+    warehouse rollup rows, and the number of exception rows the period's audit
+    reports, so breaks can be followed from close to close.
+
+    Each period's two snapshot dates come from the calendar of report dates
+    (bounded by the calendar, so the date-to-period table is broadcast after a
+    size check). An archive row at date D is tagged with every period that
+    uses D as its closing (d1) or opening (d2) snapshot and summed per period
+    and key, all in one shuffle of partially combined rows; the warehouse
+    side rolls up all periods in one pass; and the pairing is one full join on
+    (period, policy, state).
+    """
+    facts = _target_facts(spark, tables_dir)
+    periods = facts.select("accounting_period_key").distinct().select(
+        "accounting_period_key",
+        F.to_date(F.col("accounting_period_key").cast("string"), "yyyyMMdd").alias("period_date"))
+    archive = _archive(spark, tables_dir)
+    report_dates = archive.select("report_date").distinct()
+    d1 = _latest_date_before(periods, report_dates).where(F.col("d1").isNotNull())
+    prev = _previous_dates(report_dates, "report_date", "d2").withColumnRenamed("report_date", "d1")
+    snap = d1.join(prev, "d1", "left")
+    roles = sized_broadcast(
+        snap.select("accounting_period_key", F.col("d1").alias("report_date"), F.lit(1).alias("_role"))
+        .unionByName(snap.where(F.col("d2").isNotNull())
+                     .select("accounting_period_key", F.col("d2").alias("report_date"),
+                             F.lit(2).alias("_role"))))
+    tagged = archive.join(roles, "report_date")
+    closing, opening = F.col("_role") == 1, F.col("_role") == 2
+    sums = tagged.groupBy("accounting_period_key", policy_year_key(archive).alias("policy_number"),
+                          F.col("property_state").alias("premium_state_code")).agg(
+        F.sum(F.when(closing, F.col("total_written_premium"))).alias("w"),
+        F.sum(F.when(closing, F.col("unearned_written_premium"))).alias("u1"),
+        F.sum(F.when(opening, F.col("unearned_written_premium"))).alias("u2"))
+    source = _source_columns(sums, F.col("accounting_period_key"))
+    target = premium_target_rollup(spark, tables_dir, None)
+
+    counts = [
+        source.groupBy("accounting_period_key").agg(F.count(F.lit(1)).alias("source_keys")),
+        target.groupBy("accounting_period_key").agg(F.count(F.lit(1)).alias("target_groups")),
+        _exception_rows(target, source, tolerance).groupBy("accounting_period_key")
+        .agg(F.count(F.lit(1)).alias("exceptions")),
+    ]
+    out = periods.select("accounting_period_key")
+    for c in counts:
+        out = out.join(c, "accounting_period_key", "left")
+    return out.select(
+        "accounting_period_key",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+          for c in ("source_keys", "target_groups", "exceptions")])
+
+
 def upr_rollforward_all_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Earned premium per policy-year and state for every pair of consecutive report dates.
 
