@@ -10,6 +10,7 @@ CASES = [
     (ceded.ceded_source_by_policy, ceded.CEDED_SOURCE_BY_POLICY_SQL),
     (ceded.ceded_target_totals, ceded.CEDED_TARGET_TOTALS_SQL),
     (ceded.ceded_target_by_policy, ceded.CEDED_TARGET_BY_POLICY_SQL),
+    (ceded.ceded_control_totals_by_period, ceded.CEDED_CONTROL_TOTALS_BY_PERIOD_SQL),
 ]
 
 
@@ -52,3 +53,24 @@ def test_null_refund_and_key_rules(spark):
     out = dict(df.where("financial_date = '2022/10'").select(key.alias("k")).groupBy("k")
                .count().collect())
     assert out == {"A_": 3, "B _7": 1}
+
+
+def test_period_totals_agree_with_single_period_totals(spark, sf001):
+    by_period = {r["accounting_period_key"]: r
+                 for r in ceded.ceded_control_totals_by_period(spark, sf001).collect()}
+    for period in (20210131, ceded.PERIOD, 20231231):
+        src = ceded.ceded_source_totals(spark, sf001, period).first()
+        tgt = ceded.ceded_target_totals(spark, sf001, period).first()
+        row = by_period[period]
+        for side, r in (("source", src), ("target", tgt)):
+            for m in ("written", "earned"):
+                assert row[f"{side}_{m}_premium"] == r[f"{side}_{m}_premium"]
+
+
+def test_month_labels_to_period_keys(spark):
+    from pyspark.sql import functions as F
+    from trueup.functions.periods import month_label_period_key
+    labels = ["2022/10", "2024/02", "2023/02", "2022/13", "2022-10", "2022/1", " 2022/10", None]
+    df = spark.createDataFrame([(x,) for x in labels], "label string")
+    got = [r[0] for r in df.select(month_label_period_key(F.col("label"))).collect()]
+    assert got == [20221031, 20240229, 20230228, None, None, None, None, None]

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trueup.functions import zero, concat_null_as_empty, financial_month, money_sum
+from trueup.functions.periods import month_label_period_key
 from trueup.operators import reconcile, semi_join_on, sized_broadcast
 from trueup.plans.publish import publish_period_report
 from trueup.sources import read_table
@@ -119,6 +120,33 @@ def ceded_audit(spark: SparkSession, tables_dir: str, period: int = PERIOD,
                                  report_dir, persist=(source, target))
 
 
+def ceded_control_totals_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staging and warehouse ceded premium control totals for every period at once.
+
+    One row per accounting period found on either side: staging written and
+    earned premium net of refunds for the period's financial month beside the
+    warehouse totals of the ceded medical system. Each side is summed per
+    month before the join, so the join carries one row per period; a side
+    without the period shows nulls, and staging months that do not read as
+    `yyyy/MM` belong to no period.
+    """
+    detail = read_table(spark, tables_dir, "ceded_detail")
+    refund = F.coalesce(F.col("ceded_exp_ref_premium"), zero())
+    per_month = detail.groupBy("financial_date").agg(
+        money_sum(F.col("ceded_written_premium") - refund).alias("source_written_premium"),
+        money_sum(F.col("ceded_earned_premium") - refund).alias("source_earned_premium"))
+    source = (per_month.select(month_label_period_key(F.col("financial_date")).alias("accounting_period_key"),
+                               "source_written_premium", "source_earned_premium")
+              .where(F.col("accounting_period_key").isNotNull()))
+    target = warehouse_rows(spark, tables_dir, "premium_facts", None, CEDED_MEDICAL_SYSTEM).groupBy(
+        "accounting_period_key").agg(
+        money_sum("written_premium_amount").alias("target_written_premium"),
+        money_sum("earned_premium_amount").alias("target_earned_premium"))
+    return source.join(target, "accounting_period_key", "full").select(
+        "accounting_period_key", "source_written_premium", "source_earned_premium",
+        "target_written_premium", "target_earned_premium")
+
+
 # Reference SQL (DuckDB) for the queries above, over tables registered as views.
 CEDED_SOURCE_ROWS_SQL = """
     SELECT concat(coalesce(policy_number, ''), '_', coalesce(CAST(policy_id AS VARCHAR), '')) AS policy_number,
@@ -170,3 +198,31 @@ FULL OUTER JOIN ({CEDED_TARGET_BY_POLICY_SQL}) b ON a.policy_number = b.policy_n
 WHERE coalesce(a.source_written_premium, 0) <> coalesce(b.target_written_premium, 0)
    OR coalesce(a.source_earned_premium, 0) <> coalesce(b.target_earned_premium, 0)
 """
+
+CEDED_CONTROL_TOTALS_BY_PERIOD_SQL = """
+WITH s AS (
+    SELECT CAST(strftime(last_day(make_date(CAST(substr(financial_date, 1, 4) AS INTEGER),
+                                            CAST(substr(financial_date, 6, 2) AS INTEGER), 1)),
+                         '%Y%m%d') AS INTEGER) AS accounting_period_key,
+           CAST(sum(ceded_written_premium - coalesce(ceded_exp_ref_premium, 0)) AS DECIMAL(38,4))
+               AS source_written_premium,
+           CAST(sum(ceded_earned_premium - coalesce(ceded_exp_ref_premium, 0)) AS DECIMAL(38,4))
+               AS source_earned_premium
+    FROM ceded_detail
+    WHERE regexp_full_match(financial_date, '[0-9]{4}/(0[1-9]|1[0-2])')
+    GROUP BY financial_date
+), t AS (
+    SELECT f.accounting_period_key,
+           CAST(sum(f.written_premium_amount) AS DECIMAL(38,4)) AS target_written_premium,
+           CAST(sum(f.earned_premium_amount) AS DECIMAL(38,4)) AS target_earned_premium
+    FROM premium_facts f
+    JOIN aslob_dim a ON f.aslob_key = a.aslob_key
+    JOIN policy_dim p ON f.policy_key = p.policy_key
+    WHERE f.source_system_key = 4203
+    GROUP BY f.accounting_period_key
+)
+SELECT coalesce(s.accounting_period_key, t.accounting_period_key) AS accounting_period_key,
+       s.source_written_premium, s.source_earned_premium,
+       t.target_written_premium, t.target_earned_premium
+FROM s FULL OUTER JOIN t ON s.accounting_period_key = t.accounting_period_key
+"""

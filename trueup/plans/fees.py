@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trueup.functions import financial_month, money_sum
+from trueup.functions.periods import month_label_period_key
 from trueup.operators import reconcile
 from trueup.plans.ceded import CEDED_MEDICAL_SYSTEM, staging_policy_key, warehouse_rows
 from trueup.plans.publish import publish_period_report
@@ -84,14 +85,6 @@ def fees_audit(spark: SparkSession, tables_dir: str, period: int = PERIOD,
                                  persist=(source, target))
 
 
-def _month_period_key(label):
-    """The month-end period key of a `yyyy/MM` staging label; null for any other text."""
-    ok = label.rlike("^[0-9]{4}/(0[1-9]|1[0-2])$")
-    month_end = F.last_day(F.make_date(F.substring(label, 1, 4).cast("int"),
-                                       F.substring(label, 6, 2).cast("int"), F.lit(1)))
-    return F.when(ok, F.date_format(month_end, "yyyyMMdd").cast("int"))
-
-
 def fees_control_totals_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Staging and warehouse fee control totals for every period at once.
 
@@ -110,7 +103,7 @@ def fees_control_totals_by_period(spark: SparkSession, tables_dir: str) -> DataF
         F.col("ceded_tax").alias("taxes"))
     per_month = source.groupBy("financial_date").agg(*_sums("source"))
     by_source_period = (per_month
-                        .select(_month_period_key(F.col("financial_date")).alias("accounting_period_key"),
+                        .select(month_label_period_key(F.col("financial_date")).alias("accounting_period_key"),
                                 *[f"source_{m}" for m in MEASURES])
                         .where(F.col("accounting_period_key").isNotNull()))
     target = warehouse_rows(spark, tables_dir, "fee_facts", None, CEDED_MEDICAL_SYSTEM).select(
