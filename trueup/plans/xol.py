@@ -70,8 +70,9 @@ def xol_source_by_line(spark: SparkSession, tables_dir: str, period: int = PERIO
 
 
 def _target_rows(spark, tables_dir, period):
-    facts = read_table(spark, tables_dir, "premium_facts").where(
-        (F.col("accounting_period_key") == period) & (F.col("source_system_key") == XOL_SYSTEM))
+    facts = read_table(spark, tables_dir, "premium_facts").where(F.col("source_system_key") == XOL_SYSTEM)
+    if period is not None:
+        facts = facts.where(F.col("accounting_period_key") == period)
     coverage = sized_broadcast(read_table(spark, tables_dir, "coverage_dim")
                                .select("coverage_key", "lob_type_code"))
     aslob = sized_broadcast(read_table(spark, tables_dir, "aslob_dim").select("aslob_key", "aslob_code"))
@@ -168,6 +169,35 @@ def unmapped_xol_premium(spark: SparkSession, tables_dir: str) -> DataFrame:
         money_sum("total_premium_amount").alias("total_premium"))
 
 
+def xol_control_totals_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staging and warehouse XOL premium control totals for every period at once.
+
+    A staging row belongs to the period whose month-end date it carries at
+    midnight (the rule of the single-period audit); rows at another time of
+    day or on another day belong to none. As in the single-period totals,
+    each row counts once per mapping row of its statement line and
+    description. One row per period found on either side; each side is summed
+    per period before the join, and the small fixed mapping is broadcast
+    after a size check.
+    """
+    prem = read_table(spark, tables_dir, "xol_premium")
+    day = F.to_date("transaction_date")
+    at_month_end = ((F.col("transaction_date") == F.to_timestamp_ntz(day))
+                    & (day == F.last_day(day)))
+    dated = prem.where(at_month_end).select(
+        F.date_format(day, "yyyyMMdd").cast("int").alias("accounting_period_key"),
+        "aslob_code", "common_lob_description", "total_premium_amount")
+    m = _mapping(spark, tables_dir).select(
+        F.col("aslob_code").alias("_m_aslob"), F.col("common_lob_description").alias("_m_desc"))
+    mapped = dated.join(m, (dated["aslob_code"] == m["_m_aslob"])
+                        & (dated["common_lob_description"] == m["_m_desc"]), "left")
+    source = mapped.groupBy("accounting_period_key").agg(*_source_sums())
+    target = _target_rows(spark, tables_dir, None).groupBy("accounting_period_key").agg(*_target_sums())
+    return source.join(target, "accounting_period_key", "full").select(
+        "accounting_period_key", "source_written_premium", "source_earned_premium",
+        "target_written_premium", "target_earned_premium")
+
+
 # Reference SQL (DuckDB) for the queries above.
 XOL_MAPPED_ROWS_SQL = """
     SELECT strftime(x.transaction_date, '%Y%m%d') AS transaction_date,
@@ -258,3 +288,31 @@ WHERE NOT EXISTS (SELECT 1 FROM xol_lob_map m WHERE m.aslob_code = x.aslob_code
                   AND m.common_lob_description = x.common_lob_description)
 GROUP BY aslob_code, common_lob_description
 """
+
+XOL_CONTROL_TOTALS_BY_PERIOD_SQL = """
+WITH s AS (
+    SELECT CAST(strftime(x.transaction_date, '%Y%m%d') AS INTEGER) AS accounting_period_key,
+           CAST(sum(x.total_premium_amount) AS DECIMAL(38,4)) AS source_written_premium,
+           CAST(sum(x.total_premium_amount) AS DECIMAL(38,4)) AS source_earned_premium
+    FROM xol_premium x
+    LEFT JOIN xol_lob_map m
+      ON x.aslob_code = m.aslob_code AND x.common_lob_description = m.common_lob_description
+    WHERE x.transaction_date = CAST(CAST(x.transaction_date AS DATE) AS TIMESTAMP)
+      AND CAST(x.transaction_date AS DATE) = last_day(CAST(x.transaction_date AS DATE))
+    GROUP BY 1
+), t AS (
+    SELECT f.accounting_period_key,
+           CAST(sum(f.written_premium_amount) AS DECIMAL(38,4)) AS target_written_premium,
+           CAST(sum(f.earned_premium_amount) AS DECIMAL(38,4)) AS target_earned_premium
+    FROM premium_facts f
+    JOIN policy_dim p ON f.policy_key = p.policy_key
+    JOIN coverage_dim c ON f.coverage_key = c.coverage_key
+    JOIN aslob_dim a ON f.aslob_key = a.aslob_key
+    WHERE f.source_system_key = 1203
+    GROUP BY f.accounting_period_key
+)
+SELECT coalesce(s.accounting_period_key, t.accounting_period_key) AS accounting_period_key,
+       s.source_written_premium, s.source_earned_premium,
+       t.target_written_premium, t.target_earned_premium
+FROM s FULL OUTER JOIN t ON s.accounting_period_key = t.accounting_period_key
+"""
