@@ -75,3 +75,14 @@ def test_bucket_rules(spark, out_dir):
     assert len(got) == 1
     r = got[0]
     assert (r["case_loss"], r["paid_dcc"], r["paid_ano"], r["case_dcc"]) == (D("1005"), D("2"), D("0"), D("0"))
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_control_totals_by_period_match_single_period_totals(spark, request, tables):
+    tables_dir = request.getfixturevalue(tables)
+    got = {r["accounting_period"]: r
+           for r in claims.claims_control_totals_by_period(spark, tables_dir).collect()}
+    keys = sorted(got)
+    for period in {keys[0], keys[len(keys) // 2], claims.PERIOD, keys[-1]}:
+        want = claims.claims_control_totals(spark, tables_dir, period).first()
+        assert got[period].asDict() == want.asDict(), period

@@ -277,15 +277,11 @@ def _claim_periods(spark, tables_dir):
             .select("accounting_period_key").distinct())
 
 
-def claims_exception_counts_by_period(spark: SparkSession, tables_dir: str,
-                                      tolerance=TOLERANCE) -> DataFrame:
-    """The claims audit for every warehouse period at once: group and exception counts per period.
+def _period_arrays(spark, tables_dir):
+    """(midnight of each period date, period key) as sorted array literals of the claims system's periods.
 
-    The period keys (one per month) are read first and used as literals. Each
-    ledger row counts for every period whose date is before its process time,
-    which is a prefix of the sorted periods; rows are summed per group and
-    prefix length first, and only those sums are spread over the periods.
-    The target side rolls up all periods in one point-in-time join.
+    Period keys are month ends, so their number is bounded by the calendar
+    (checked against MAX_PERIODS) and they can be read to the driver.
     """
     import datetime as dt
     from trueup.functions.periods import period_to_date
@@ -296,7 +292,48 @@ def claims_exception_counts_by_period(spark: SparkSession, tables_dir: str,
     period_times = F.array(*[F.lit(dt.datetime.combine(period_to_date(k), dt.time())) for k in keys]) \
         if keys else F.array().cast("array<timestamp_ntz>")
     period_keys = F.array(*[F.lit(k) for k in keys]) if keys else F.array().cast("array<int>")
+    return period_times, period_keys
+
+
+def claims_control_totals_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The claims audit's six source and six target totals for every warehouse period at once.
 
+    A ledger row counts for every period whose date is before its process
+    time, a prefix of the sorted periods; rows are summed per prefix length
+    (a handful of values, combined map-side) and only those sums are spread
+    over the periods. The target side rolls up all periods in one
+    point-in-time join. A period with no ledger row after its date shows null
+    source totals.
+    """
+    period_times, period_keys = _period_arrays(spark, tables_dir)
+    buckets = bucket_amounts()
+    counted = F.size(F.filter(period_times, lambda t: t < F.col("process_date")))
+    rows = read_table(spark, tables_dir, "claim_ledger").select(
+        *[buckets[m].alias(m) for m in MEASURES], counted.alias("_periods")).where(F.col("_periods") > 0)
+    per_prefix = rows.groupBy("_periods").agg(*[F.sum(m).alias(m) for m in MEASURES])
+    spread = per_prefix.select(
+        *MEASURES, F.explode(F.slice(period_keys, 1, F.col("_periods"))).alias("accounting_period_key"))
+    source = spread.groupBy("accounting_period_key").agg(
+        *[money_sum(m).alias(f"source_{m}") for m in MEASURES])
+    target = _target_groups(spark, tables_dir, None).groupBy("accounting_period_key").agg(
+        *[money_sum(m).alias(f"target_{m}") for m in MEASURES])
+    out = (_claim_periods(spark, tables_dir).join(source, "accounting_period_key", "left")
+           .join(target, "accounting_period_key", "left"))
+    return out.select(F.col("accounting_period_key").alias("accounting_period"),
+                      *[f"source_{m}" for m in MEASURES], *[f"target_{m}" for m in MEASURES])
+
+
+def claims_exception_counts_by_period(spark: SparkSession, tables_dir: str,
+                                      tolerance=TOLERANCE) -> DataFrame:
+    """The claims audit for every warehouse period at once: group and exception counts per period.
+
+    The period keys (one per month) are read first and used as literals. Each
+    ledger row counts for every period whose date is before its process time,
+    which is a prefix of the sorted periods; rows are summed per group and
+    prefix length first, and only those sums are spread over the periods.
+    The target side rolls up all periods in one point-in-time join.
+    """
+    period_times, period_keys = _period_arrays(spark, tables_dir)
     ledger = read_table(spark, tables_dir, "claim_ledger")
     buckets = bucket_amounts()
     counted = F.size(F.filter(period_times, lambda t: t < F.col("process_date")))
