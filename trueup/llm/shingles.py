@@ -10,6 +10,7 @@ import pyarrow as pa
 #: Texts are hashed in runs of about this many bytes, which bounds a task's memory.
 RUN_BYTES = 1 << 21
 
+_BASE = 0xD1342543DE82EF95
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _RANDOM = np.random.Generator(np.random.PCG64(20240607))
 _BYTE_CODES = _RANDOM.integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -29,11 +30,11 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _powers(n: int, base: int = 0xD1342543DE82EF95) -> np.ndarray:
-    """base ** 0 .. base ** (n-1) modulo 2**64."""
+def _powers(n: int) -> np.ndarray:
+    """_BASE ** 0 .. _BASE ** (n-1) modulo 2**64."""
     out = np.ones(n, np.uint64)
     if n > 1:
-        out[1:] = np.uint64(base)
+        out[1:] = np.uint64(_BASE)
         np.multiply.accumulate(out, out=out)
     return out
 
@@ -69,20 +70,15 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     starts = np.flatnonzero(inside & (edge[:-1] | np.r_[True, ~inside[:-1]]))
     ends = np.flatnonzero(inside & (edge[1:] | np.r_[~inside[1:], True])) + 1
     length = ends - starts
-    # prefix sums of code * base**position; dividing out the start makes the hash position-free
+    # prefix sums of code * _BASE**position; dividing out the start makes the hash position-free
     powers = _powers(n)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_CODES[data] * powers, out=sums[1:])
     top = powers[n - 1 - starts]
-    hashes = mix((sums[ends] - sums[starts]) * top * _INVERSE_TOP(n) + length.astype(np.uint64) * _STEP)
+    hashes = mix((sums[ends] - sums[starts]) * top * np.uint64(pow(_BASE, 1 - n, 1 << 64)) + length.astype(np.uint64) * _STEP)
     return hashes, np.searchsorted(offsets, starts, "right") - 1
 
 
-def _INVERSE_TOP(n: int) -> np.uint64:
-    """base ** -(n-1) modulo 2**64."""
-    return np.uint64(pow(pow(0xD1342543DE82EF95, -1, 1 << 64), n - 1, 1 << 64))
-
-
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
     """(row, sorted distinct shingle hashes) for every row of a string array.
 
@@ -100,9 +96,9 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]
             if b - a >= words:
                 yield first + i, np.unique(joined[a: b - words + 1])
             elif b > a:
-                short = np.uint64(b - a)
+                short = np.array([b - a], np.uint64)
                 for h in hashes[a:b]:
-                    short = mix(np.array([short * _STEP + h]))[0]
-                yield first + i, np.array([short])
+                    short = mix(short * _STEP + h)
+                yield first + i, short
             else:
                 yield first + i, np.empty(0, np.uint64)

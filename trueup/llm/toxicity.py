@@ -189,6 +189,18 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.mapInArrow(score, f"doc_id {scored.schema['doc_id'].dataType.simpleString()}, score double")
 
 
+def remove_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of `docs` whose text is toxic with a probability below `threshold`, unchanged."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        toxic, ordinary = model.compressors()
+        for batch in batches:
+            texts = batch.column(batch.schema.get_field_index("text"))
+            features = np.array([savings(t.as_py() or "", toxic, ordinary) for t in texts], float).reshape(len(batch), -1)
+            yield batch.filter(pa.array(model.probability(features) < threshold))
+
+    return docs.mapInArrow(scan, docs.schema)
+
+
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, by a model that never sees the labels of one held-out quarter."""
     docs = load(spark, tables_dir, "documents")
