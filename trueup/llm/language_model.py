@@ -34,7 +34,9 @@ CONTEXTS = (1, MARKS, 256, 256)
 
 _CODES = 1 << CODE_BITS
 _OTHER = _CODES - 1
-_SPELL = 1 << 12
+#: Contexts of one, two and three letters; those of three are hashed.
+_SPELL = (1 << 8, 1 << 14, 1 << 14)
+_DISCOUNT = 0.5
 _BUCKETS = 33
 _RUN_TOKENS = 1 << 18
 _RATE = 0.02
@@ -53,7 +55,7 @@ class Model:
     tables: list[np.ndarray] = field(default_factory=list)
     weights: np.ndarray | None = None
     refined: np.ndarray | None = None
-    letters: tuple[np.ndarray, np.ndarray] | None = None
+    letters: list[tuple[np.ndarray, np.ndarray]] | None = None
 
     def __post_init__(self):
         self.rank = {w: i for i, w in enumerate(self.words)}
@@ -161,31 +163,48 @@ def code_scores(model: Model, codes: np.ndarray, contexts: list[np.ndarray]) ->
     return total
 
 
-def _letter_slots(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every letter of the words, closing blanks included: slots by three and by one letter before; and word starts."""
-    data = np.frombuffer(b" ".join([b"", *words, b""]), np.uint8).astype(np.int64)[1:] if words else np.empty(0, np.int64)
-    before = np.r_[32, data[:-1]]
-    second = np.where(before == 32, 32, np.r_[32, 32, data[:-2]][:len(data)])
-    third = np.where(second == 32, 32, np.r_[32, 32, 32, data[:-3]][:len(data)])
-    long = ((before * 65537 + second * 257 + third) * 40503 >> 4) % _SPELL
-    return long * 256 + data, before * 256 + data, np.cumsum([0, *[len(w) + 1 for w in words]])
+def _letter_contexts(words: list[bytes]) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """All letters of the words, closing blanks included, their contexts by order, and word starts."""
+    data = np.frombuffer(b" ".join([*words, b""]), np.uint8).astype(np.int64)
+    n = len(data)
+    first = np.r_[32, data[:-1]][:n]
+    second = np.where(first == 32, 32, np.r_[32, 32, data[:-2]][:n])
+    third = np.where(second == 32, 32, np.r_[32, 32, 32, data[:-3]][:n])
+    pair = (first * 131 + second * 7919) % _SPELL[1]
+    return data, [first, pair, ((first * 65537 + second * 257 + third) * 40503 >> 3) % _SPELL[2]], np.cumsum(
+        [0, *[len(w) + 1 for w in words]])
 
 
-def spelling_scores(letters: tuple[np.ndarray, np.ndarray], words: list[bytes]) -> np.ndarray:
-    """log10 probability of each word, letter by letter up to the closing blank."""
+def spelling_scores(letters: list[tuple[np.ndarray, np.ndarray]], words: list[bytes]) -> np.ndarray:
+    """log10 probability of each word, letter by letter up to the closing blank.
+
+    letters: by order, each letter's discounted share in its context, and the share left over,
+    which goes to the next lower order.
+    """
     if not words:
         return np.empty(0)
-    long, short, starts = _letter_slots(words)
-    by_three, by_one = letters
-    p = 0.9 * by_three.ravel()[long] + 0.095 * by_one.ravel()[short] + 0.005 / 256
-    return np.add.reduceat(np.log10(p, dtype=np.float64), starts[:-1])
+    data, contexts, starts = _letter_contexts(words)
+    p = np.full(len(data), 1 / 256)
+    for (shares, left), context in zip(letters, contexts, strict=True):
+        p = shares.ravel()[context * 256 + data] + left[context] * p
+    return np.add.reduceat(np.log10(p), starts[:-1])
+
+
+def _letter_shares(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    total = counts.sum(1)
+    shares = np.maximum(counts - _DISCOUNT, 0) / np.maximum(total, 1)[:, None]
+    return shares.astype(np.float32), np.where(total > 0, 1 - shares.sum(1), 1)
 
 
 def _summed(arrays: DataFrame, names: list[str]) -> dict[str, np.ndarray]:
-    """Sums of equally long float arrays by name; tasks add up what they have before the last sum."""
-    def add(table: pa.Table) -> pa.Table:
-        total = np.sum([np.frombuffer(b.as_py(), np.float64) for b in table["data"]], axis=0)
-        return pa.table({"name": table["name"][:1], "data": [total.tobytes()]})
+    """Sums of the equally long arrays of each name, added one by one."""
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name, total = None, 0.0
+        for batch in batches:
+            name = batch.column("name")[:1]
+            for data in batch.column("data"):
+                total = total + np.frombuffer(data.as_py(), np.float64)
+        yield pa.RecordBatch.from_arrays([name, pa.array([total.tobytes()])], ["name", "data"])
 
     rows = arrays.groupBy("name").applyInArrow(add, "name string, data binary").collect()
     found = {r.name: np.frombuffer(r["data"], np.float64) for r in rows}
@@ -218,17 +237,17 @@ def train(docs: DataFrame) -> tuple[Model, DataFrame]:
     model = Model([bytes(r.word) for r in top], np.array([r.times for r in top], np.int64), total[0] or 0, total[1], total[2])
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        three, one = np.zeros(_SPELL * 256), np.zeros(256 * 256)
+        found = [np.zeros(size * 256) for size in _SPELL]
         for batch in batches:
-            long, short, _ = _letter_slots(batch[0].to_pylist())
-            three += np.bincount(long, minlength=len(three))
-            one += np.bincount(short, minlength=len(one))
-        yield _batches_of({"three": three, "one": one})
-
-    found = _summed(counts.select("word").coalesce(16).mapInArrow(spell, "name string, data binary"), ["three", "one"])
-    three, one = found.get("three", np.zeros(_SPELL * 256)).reshape(-1, 256), found.get("one", np.zeros(65536)).reshape(-1, 256)
-    one = (one + 0.01) / (one + 0.01).sum(1, keepdims=True)
-    model.letters = ((three + 0.01) / (three + 0.01).sum(1, keepdims=True)).astype(np.float32), one.astype(np.float32)
+            data, contexts, _ = _letter_contexts(batch[0].to_pylist())
+            for table, context in zip(found, contexts, strict=True):
+                table += np.bincount(context * 256 + data, minlength=len(table))
+        yield _batches_of({str(i): t for i, t in enumerate(found)})
+
+    orders = list(map(str, range(len(_SPELL))))
+    found = _summed(counts.select("word").mapInArrow(spell, "name string, data binary"), orders)
+    model.letters = [_letter_shares(found.get(i, np.zeros(size * 256)).reshape(size, 256))
+                     for i, size in zip(orders, _SPELL, strict=True)]
 
     shared = spark.sparkContext.broadcast(model)
 
