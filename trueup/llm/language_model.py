@@ -13,19 +13,22 @@ words go to every task, the others are joined.
 
 from __future__ import annotations
 
+import pickle
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trueup.llm.tables import load
 from trueup.operators.lineage import materialize
 
-LEXICON_WORDS = 1 << 18
+LEXICON_WORDS = 1 << 17
 CODE_BITS = 12
 #: Words that serve as contexts, with one place for "none yet".
 MARKS = 64
@@ -35,7 +38,7 @@ CONTEXTS = (1, MARKS, 256, 256)
 _CODES = 1 << CODE_BITS
 _OTHER = _CODES - 1
 #: Contexts of one, two and three letters; those of three are hashed.
-_SPELL = (1 << 8, 1 << 14, 1 << 14)
+_SPELL = (1 << 8, 1 << 12, 1 << 14)
 _DISCOUNT = 0.5
 _BUCKETS = 33
 _RUN_TOKENS = 1 << 18
@@ -57,6 +60,10 @@ class Model:
     refined: np.ndarray | None = None
     letters: list[tuple[np.ndarray, np.ndarray]] | None = None
 
+    def packed(self) -> bytes:
+        """The model for other processes; its tables are mostly empty and pack well."""
+        return zstandard.compress(pickle.dumps({**self.__dict__, "rank": {}}))
+
     def __post_init__(self):
         self.rank = {w: i for i, w in enumerate(self.words)}
 
@@ -71,6 +78,12 @@ class Model:
         return 1 - min(0.5, (self.once + 1) / (self.other_tokens + 2))
 
 
+@lru_cache(maxsize=1)
+def unpacked(model: bytes) -> Model:
+    """The model of packed(), kept for a worker's next tasks."""
+    return Model(**pickle.loads(zstandard.decompress(model)))
+
+
 def words_of(text: str | None) -> list[bytes]:
     """Words with A-Z lower-cased, then the end mark, which is the empty word."""
     return [*(text or "").encode().lower().split(), b""]
@@ -203,16 +216,16 @@ def _summed(arrays: DataFrame, names: list[str]) -> dict[str, np.ndarray]:
         for batch in batches:
             name = batch.column("name")[:1]
             for data in batch.column("data"):
-                total = total + np.frombuffer(data.as_py(), np.float64)
-        yield pa.RecordBatch.from_arrays([name, pa.array([total.tobytes()])], ["name", "data"])
+                total = total + np.frombuffer(data.as_py(), np.float32).astype(np.float64)
+        yield pa.RecordBatch.from_arrays([name, pa.array([total.astype(np.float32).tobytes()])], ["name", "data"])
 
     rows = arrays.groupBy("name").applyInArrow(add, "name string, data binary").collect()
-    found = {r.name: np.frombuffer(r["data"], np.float64) for r in rows}
+    found = {r.name: np.frombuffer(r["data"], np.float32) for r in rows}
     return {n: found[n] for n in names if n in found}
 
 
 def _batches_of(name_arrays: dict[str, np.ndarray]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict({"name": list(name_arrays), "data": [a.astype(np.float64).tobytes() for a in name_arrays.values()]})
+    return pa.RecordBatch.from_pydict({"name": list(name_arrays), "data": [a.astype(np.float32).tobytes() for a in name_arrays.values()]})
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
@@ -233,8 +246,8 @@ def train(docs: DataFrame) -> tuple[Model, DataFrame]:
     spark = docs.sparkSession
     counts = materialize(word_counts(docs))
     total = counts.agg(F.sum("times"), F.count(F.lit(1)), F.count(F.when(F.col("times") == 1, 1))).first()
-    top = counts.orderBy(F.desc("times"), "word").limit(LEXICON_WORDS).collect()
-    model = Model([bytes(r.word) for r in top], np.array([r.times for r in top], np.int64), total[0] or 0, total[1], total[2])
+    top = counts.orderBy(F.desc("times"), "word").limit(LEXICON_WORDS).toArrow()
+    model = Model(top["word"].to_pylist(), top["times"].to_numpy().astype(np.int64), total[0] or 0, total[1], total[2])
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [np.zeros(size * 256) for size in _SPELL]
@@ -249,12 +262,12 @@ def train(docs: DataFrame) -> tuple[Model, DataFrame]:
     model.letters = [_letter_shares(found.get(i, np.zeros(size * 256)).reshape(size, 256))
                      for i, size in zip(orders, _SPELL, strict=True)]
 
-    shared = spark.sparkContext.broadcast(model)
+    shared = spark.sparkContext.broadcast(model.packed())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = [np.zeros(c * _CODES) for c in CONTEXTS]
+        rank, tables = unpacked(shared.value).rank, [np.zeros(c * _CODES) for c in CONTEXTS]
         for batch in batches:
-            for _, _, ranks, starts in _runs(batch[0], shared.value.rank):
+            for _, _, ranks, starts in _runs(batch[0], rank):
                 codes = np.where((ranks < 0) | (ranks > _OTHER), _OTHER, ranks)
                 for table, context in zip(tables, _contexts(ranks, starts), strict=True):
                     table += np.bincount(context * _CODES + codes, minlength=len(table))
@@ -264,10 +277,11 @@ def train(docs: DataFrame) -> tuple[Model, DataFrame]:
     model.tables = [_nodes(found.get(str(i), np.zeros(c * _CODES)).reshape(c, _CODES)) for i, c in enumerate(CONTEXTS)]
     model.weights = np.full((CODE_BITS, len(CONTEXTS) + 1), 0.3, np.float32)
     model.weights[:, -1] = 0
-    counted = spark.sparkContext.broadcast(model)
+    counted = spark.sparkContext.broadcast(model.packed())
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = Model(**{**counted.value.__dict__, "weights": counted.value.weights.copy()})
+        own = unpacked(counted.value)
+        own = replace(own, weights=own.weights.copy())
         hits, tokens = np.zeros((CODE_BITS, _BUCKETS, 2)), 0
         for batch in batches:
             for _, _, ranks, starts in _runs(batch[0], own.rank):
@@ -293,12 +307,12 @@ def score_texts(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
     by add-one word counts; score: that of the model. Null texts count as empty. doc_id must tell
     rows apart; rows that share one are scored as one text would be that holds them all.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = docs.sparkSession.sparkContext.broadcast(model.packed())
     base = float(np.log10(model.tokens + model.types + 1))
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
+        own = unpacked(shared.value)
         plain = np.log10(own.counts + 1.0) - base
         other = np.zeros(len(own.words))
         if len(own.words) > _OTHER:

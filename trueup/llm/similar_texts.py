@@ -88,11 +88,12 @@ def _small_links(docs: DataFrame, words: int, percent: int, limit: int) -> DataF
             .where("a is not null and a <> b"))
 
 
-def _shared_counts(docs: DataFrame, words: int, least: int, ranges: int) -> DataFrame:
-    """set_key and `shared`: how many shingles of a set of `least` or more occur in another such set.
+def _with_shared_shingles(docs: DataFrame, words: int, percent: int, least: int, ranges: int) -> DataFrame:
+    """set_key of each set of `least` shingles or more that has `percent` per cent of them in common with others.
 
     Shingles go to ranges by their upper bits; within one, 32 more bits tell them apart, so a count
-    may be too high by a few in a million, which only costs a comparison later.
+    may be too high by a few in a million, which only costs a comparison later. Counts return to
+    the batch of texts that the sets came from and are added up there, packed.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,6 +101,7 @@ def _shared_counts(docs: DataFrame, words: int, least: int, ranges: int) -> Data
             if not sets:
                 continue
             keys = np.array([_set_key(s) for s in sets], np.int64)
+            name = int(mix(keys.view(np.uint64) + np.arange(len(keys), dtype=np.uint64)).sum(dtype=np.uint64).view(np.int64))
             shingles, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), list(map(len, sets)))
             part = ((shingles >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int32)
             order = np.argsort(part, kind="stable")
@@ -110,24 +112,35 @@ def _shared_counts(docs: DataFrame, words: int, least: int, ranges: int) -> Data
                 own, sizes = np.unique(owner[inside], return_counts=True)
                 if len(own):
                     yield pa.RecordBatch.from_pydict({
-                        "part": pa.array([r], pa.int32()), "keys": [keys[own].tobytes()],
+                        "part": pa.array([r], pa.int32()), "batch": [name], "keys": [keys[own].tobytes()],
                         "sizes": [sizes.astype(np.uint32).tobytes()], "shingles": [low[inside].tobytes()]})
 
     def count(table: pa.Table) -> pa.Table:
         keys, sizes, shingles = (np.concatenate([np.frombuffer(b.as_py(), t) for b in table[c]])
                                  for c, t in (("keys", np.int64), ("sizes", np.uint32), ("shingles", np.uint32)))
-        unique, first, owner = np.unique(keys, return_index=True, return_inverse=True)
+        sizes = sizes.astype(np.int64)
+        # copies of a set count once
+        _, first = np.unique(keys, return_index=True)
         once = np.zeros(len(keys), bool)
         once[first] = True
-        kept = np.repeat(once, sizes)
-        shingles, owner = shingles[kept], np.repeat(owner, sizes)[kept]
-        _, which, times = np.unique(shingles, return_inverse=True, return_counts=True)
-        shared = np.bincount(owner[times[which] > 1], minlength=len(unique))
-        return pa.table({"set_key": unique[shared > 0], "shared": shared[shared > 0]})
-
-    index = docs.select("text").mapInArrow(scan, "part int, keys binary, sizes binary, shingles binary")
-    return (index.groupBy("part").applyInArrow(count, "set_key long, shared long")
-            .groupBy("set_key").agg(F.sum("shared").alias("shared")))
+        found, which = np.unique(shingles, return_inverse=True)
+        times = np.bincount(which[np.repeat(once, sizes)], minlength=len(found))
+        shared = np.add.reduceat((times[which] > 1).astype(np.uint32), np.r_[0, np.cumsum(sizes)[:-1]])
+        ends = np.cumsum([0, *[len(k.as_py()) // 8 for k in table["keys"]]])
+        return pa.table({"batch": table["batch"], "keys": table["keys"], "sizes": table["sizes"],
+                         "shared": [shared[a:b].astype(np.uint32).tobytes() for a, b in zip(ends, ends[1:])]})
+
+    def add(table: pa.Table) -> pa.Table:
+        keys, sizes, shared = (np.concatenate([np.frombuffer(b.as_py(), t) for b in table[c]])
+                               for c, t in (("keys", np.int64), ("sizes", np.uint32), ("shared", np.uint32)))
+        found, which = np.unique(keys, return_inverse=True)
+        # copies within the batch add to both sums alike
+        enough = 100 * np.bincount(which, shared) >= percent * np.bincount(which, sizes)
+        return pa.table({"set_key": found[enough]})
+
+    index = docs.select("text").mapInArrow(scan, "part int, batch long, keys binary, sizes binary, shingles binary")
+    counted = index.groupBy("part").applyInArrow(count, "batch long, keys binary, sizes binary, shared binary")
+    return counted.groupBy("batch").applyInArrow(add, "set_key long").distinct()
 
 
 def _clusters(sets: DataFrame, percent: int) -> DataFrame:
@@ -214,9 +227,8 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     least = -(-percent * (limit + 1) // 100)  # smaller sets have no partner above the limit
     total = own.agg(F.sum("n_shingles")).first()[0] or 0
     texts = docs.select("doc_id", "text")
-    shared = _shared_counts(texts, words, least, max(1, -(-total // RANGE_SHINGLES)))
-    candidates = materialize(sets.join(shared, "set_key").where(100 * F.col("shared") >= percent * F.col("n"))
-                             .select("doc_id", "set_key", "n"))
+    shared = _with_shared_shingles(texts, words, percent, least, max(1, -(-total // RANGE_SHINGLES)))
+    candidates = materialize(sets.join(shared, "set_key").select("doc_id", "set_key", "n"))
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
