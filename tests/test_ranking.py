@@ -50,3 +50,27 @@ def test_pairs_match_plain_lead_with_a_hot_and_a_null_group(spark):
     plain = df.select("id", F.lead("id").over(w).alias("next_id"), F.lead("t").over(w).alias("next_t"))
     got = pair_with_next(df, "g", order, ["id", "t"]).select("id", "next_id", "next_t")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, plain.collect()))
+
+
+def test_numbers_do_not_depend_on_sampled_range_boundaries(spark):
+    """Boundaries from very small samples, one group with a third of the rows, and a carried column."""
+    from pyspark.sql import Window
+
+    key = "spark.sql.execution.rangeExchange.sampleSizePerPartition"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "1")
+    try:
+        rows = spark.range(0, 200_000, 1, 16).select(
+            F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 997).alias("g"),
+            F.xxhash64("id").alias("o"), F.concat(F.lit("row "), F.col("id").cast("string")).alias("carried"))
+        got = row_number_within(rows, "g", [F.col("o")], "n")
+        right = got.withColumn("m", F.row_number().over(Window.partitionBy("g").orderBy("o")))
+        assert right.where("n <> m").count() == 0
+        assert got.count() == 200_000
+
+        paired = pair_with_next(rows, "g", [F.col("o")], ["carried"])
+        ahead = F.lead("carried").over(Window.partitionBy("g").orderBy("o"))
+        wrong = paired.withColumn("m", ahead).where(~F.col("m").eqNullSafe(F.col("next_carried")))
+        assert wrong.count() == 0
+    finally:
+        spark.conf.set(key, before)

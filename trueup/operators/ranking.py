@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trueup.operators.lineage import materialize
+
 
 def row_number_within(df: DataFrame, group: str, order, name: str,
                       slices: int | None = None) -> DataFrame:
@@ -29,8 +31,10 @@ def row_number_within(df: DataFrame, group: str, order, name: str,
     """
     spark = df.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sliced = (df.repartitionByRange(n, F.col(group), *order)
-              .withColumn("_slice", F.spark_partition_id()))
+    # Range boundaries come from a sample, which Spark may draw anew for each branch of a plan;
+    # rows are stored with their slice so that counts and numbers refer to the same slices.
+    sliced = materialize(df.repartitionByRange(n, F.col(group), *order)
+                         .withColumn("_slice", F.spark_partition_id()))
 
     # First and last group of each slice; the null group, when present, sorts first.
     ends = sliced.groupBy("_slice").agg(
