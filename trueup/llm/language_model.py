@@ -156,11 +156,11 @@ def _learn(model: Model, codes: np.ndarray, contexts: list[np.ndarray], hits: np
     """One online step of every weight set, and counts for the refinement."""
     for bit in range(CODE_BITS):
         inputs, target = _predictions(model, codes, contexts, bit, 1)
-        p, bucket = _mixed(model, inputs, bit)
-        hits[bit] += np.bincount(2 * bucket + target, minlength=2 * _BUCKETS).reshape(_BUCKETS, 2)
-        for part in np.array_split(np.arange(len(codes)), max(1, len(codes) >> 14)):
-            x = inputs[part]
-            error = target[part] - 1 / (1 + np.exp(-np.clip(x @ model.weights[bit], -12, 12)))
+        steps = max(1, len(codes) >> 14)
+        for x, found in zip(np.array_split(inputs, steps), np.array_split(target, steps), strict=True):
+            p, bucket = _mixed(model, x, bit)
+            hits[bit] += np.bincount(2 * bucket + found, minlength=2 * _BUCKETS).reshape(_BUCKETS, 2)
+            error = found - p
             scale = 1 + (x * x).mean(0)
             model.weights[bit] += (_RATE * 10 * (error[:, None] * x).mean(0) / scale).astype(np.float32)
 
@@ -216,7 +216,7 @@ def _summed(arrays: DataFrame, names: list[str]) -> dict[str, np.ndarray]:
         for batch in batches:
             name = batch.column("name")[:1]
             for data in batch.column("data"):
-                total = total + np.frombuffer(data.as_py(), np.float32).astype(np.float64)
+                total = total + np.frombuffer(zstandard.decompress(data.as_py()), np.float32).astype(np.float64)
         yield pa.RecordBatch.from_arrays([name, pa.array([total.astype(np.float32).tobytes()])], ["name", "data"])
 
     rows = arrays.groupBy("name").applyInArrow(add, "name string, data binary").collect()
@@ -225,7 +225,8 @@ def _summed(arrays: DataFrame, names: list[str]) -> dict[str, np.ndarray]:
 
 
 def _batches_of(name_arrays: dict[str, np.ndarray]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict({"name": list(name_arrays), "data": [a.astype(np.float32).tobytes() for a in name_arrays.values()]})
+    return pa.RecordBatch.from_pydict({"name": list(name_arrays), "data": [
+        zstandard.compress(a.astype(np.float32).tobytes(), 1) for a in name_arrays.values()]})
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
