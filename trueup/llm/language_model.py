@@ -1,42 +1,50 @@
 """Scoring texts with a language model that mixes bit predictors in the logistic domain.
 
-The most frequent words have codes of CODE_BITS bits. Each bit is predicted from counts in several
-contexts: none, the last very frequent word, the last two of them, and the last word. The
-predictions are mixed by weights that the bit's depth selects, learned online over the training
-texts, and the result is refined by a table of how often such predictions came true. Counts for
-contexts go to tables of fixed size by hashes. All other words share one code and follow it by
-their own count or, mostly if they were never seen, letter by letter.
-
-Word counts cover all training texts and stay distributed: only the LEXICON_WORDS most frequent
-words go to every task, the others are joined.
+The most frequent words have codes of a few bits or more, the shorter the more frequent. Each bit is
+predicted from counts in several contexts: none, the last very frequent word, the last two of them,
+and the last word. The predictions are mixed by weights that the bit's depth selects, learned online
+over the training texts, and the result is refined by a table of how often such predictions came
+true. Counts for contexts go to tables of fixed size by hashes. All other words share one code and
+follow it by their own count or, if they are rare, letter by letter.
+
+Sentences that training texts held before are predicted as a whole by how often they did, which
+suits quotations and copies. The counts of words and sentences cover all training texts, grow with
+them and stay distributed: only the LEXICON_WORDS most frequent words go to every task.
 """
 
 from __future__ import annotations
 
+import hashlib
+import heapq
 import pickle
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trueup.llm.tables import load
 from trueup.operators.lineage import materialize
 
 LEXICON_WORDS = 1 << 17
-CODE_BITS = 12
+#: Words with a code of their own, and one code for all others.
+CODES = 1 << 12
+#: Least words of a sentence that is counted as a whole.
+SENTENCE_WORDS = 4
 #: Words that serve as contexts, with one place for "none yet".
 MARKS = 64
 #: Contexts per predictor; pairs of marks and last words are hashed to that many.
 CONTEXTS = (1, MARKS, 256, 256)
 
-_CODES = 1 << CODE_BITS
-_OTHER = _CODES - 1
+_OTHER = CODES - 1
+#: Depths of the code tree that have weights of their own; deeper ones share the last.
+_DEPTHS = 16
 #: Contexts of one, two and three letters; those of three are hashed.
 _SPELL = (1 << 8, 1 << 12, 1 << 14)
 _DISCOUNT = 0.5
@@ -47,25 +55,24 @@ _RATE = 0.02
 
 @dataclass
 class Model:
-    """What tasks need to score: counts of frequent words, tables by context, weights, refinement, spelling."""
+    """What tasks need to score: counts of frequent words, counts by context, weights, refinement, spelling."""
 
     words: list[bytes]
     counts: np.ndarray
     tokens: int
     types: int
     once: int
-    rank: dict[bytes, int] = field(default_factory=dict)
-    tables: list[np.ndarray] = field(default_factory=list)
+    #: Sentences in training texts, different ones, and those seen once.
+    sentences: tuple[int, int, int] = (0, 0, 0)
+    #: How often each code followed each context, by predictor.
+    followers: list[np.ndarray] = field(default_factory=list)
     weights: np.ndarray | None = None
     refined: np.ndarray | None = None
     letters: list[tuple[np.ndarray, np.ndarray]] | None = None
 
     def packed(self) -> bytes:
         """The model for other processes; its tables are mostly empty and pack well."""
-        return zstandard.compress(pickle.dumps({**self.__dict__, "rank": {}}))
-
-    def __post_init__(self):
-        self.rank = {w: i for i, w in enumerate(self.words)}
+        return zstandard.compress(pickle.dumps(self.__dict__))
 
     @property
     def other_tokens(self) -> int:
@@ -73,9 +80,22 @@ class Model:
         return max(1, self.tokens - int(self.counts[:_OTHER].sum()))
 
     @property
-    def seen_share(self) -> float:
-        """How likely a word without a code is one that was seen before (by words seen once)."""
-        return 1 - min(0.5, (self.once + 1) / (self.other_tokens + 2))
+    def listed_share(self) -> float:
+        """How likely a word without a code is one of the lexicon; words seen once tell how many are new."""
+        listed = int(self.counts[_OTHER:].sum())
+        return min(0.99, listed / self.other_tokens, 1 - min(0.5, (self.once + 1) / (self.other_tokens + 2)))
+
+    @property
+    def discount(self) -> float:
+        """What each sentence's count gives up to new sentences."""
+        _, types, once = self.sentences
+        return min(0.95, max(0.05, once / max(1, types)))
+
+    @property
+    def new_sentence(self) -> float:
+        """log10 probability that a sentence is told word by word."""
+        total, types, _ = self.sentences
+        return float(np.log10(self.discount * types / total)) if total else 0.0
 
 
 @lru_cache(maxsize=1)
@@ -84,11 +104,80 @@ def unpacked(model: bytes) -> Model:
     return Model(**pickle.loads(zstandard.decompress(model)))
 
 
+class CodeTree:
+    """Huffman codes: the inner nodes and bits on each code's way, and counts at nodes by context."""
+
+    def __init__(self, model: Model):
+        coded = model.counts[:_OTHER]
+        sizes = np.ones(CODES, np.int64)
+        sizes[:len(coded)] += coded
+        sizes[_OTHER] = model.other_tokens
+        heap = [(int(n), i) for i, n in enumerate(sizes)]
+        heapq.heapify(heap)
+        self.children: list[tuple[int, int]] = []
+        while len(heap) > 1:
+            (n, zero), (m, one) = heapq.heappop(heap), heapq.heappop(heap)
+            heapq.heappush(heap, (n + m, CODES + len(self.children)))
+            self.children.append((zero, one))
+        ways: dict[int, list[int]] = {CODES + len(self.children) - 1: []}
+        for i in range(len(self.children) - 1, -1, -1):
+            way = ways.pop(CODES + i)
+            for bit, child in enumerate(self.children[i]):
+                ways[child] = [*way, 2 * i + bit]
+        self.length = np.array([len(ways[i]) for i in range(CODES)])
+        steps = np.zeros((self.length.max(), CODES), np.int32)
+        for i in range(CODES):
+            steps[:len(ways[i]), i] = ways[i]
+        self.nodes, self.bits = steps >> 1, (steps & 1).astype(np.int8)
+        self.branches = [self._branches(f) for f in model.followers]
+
+    def _branches(self, followers: np.ndarray) -> np.ndarray:
+        """How often bit 0 and bit 1 followed, by node and context."""
+        sums = np.zeros((2 * CODES - 1, len(followers)), np.float32)
+        sums[:CODES] = followers.T
+        for i, (zero, one) in enumerate(self.children):
+            sums[CODES + i] = sums[zero] + sums[one]
+        zero, one = np.array(self.children).T
+        return np.stack([sums[zero], sums[one]], 2)
+
+
+@lru_cache(maxsize=1)
+def _frequent(model: bytes) -> dict[bytes, int]:
+    return {w: i for i, w in enumerate(unpacked(model).words[:_OTHER])}
+
+
+@lru_cache(maxsize=1)
+def _lexicon(model: bytes) -> dict[bytes, int]:
+    return {w: i for i, w in enumerate(unpacked(model).words)}
+
+
+@lru_cache(maxsize=1)
+def _tree(model: bytes) -> CodeTree:
+    return CodeTree(unpacked(model))
+
+
+@lru_cache(maxsize=1)
+def _odds(model: bytes) -> list[np.ndarray]:
+    """Each predictor's logarithm of odds for bit 1, by node and context."""
+    return [_stretched(b[..., 0], b[..., 1]) for b in _tree(model).branches]
+
+
 def words_of(text: str | None) -> list[bytes]:
     """Words with A-Z lower-cased, then the end mark, which is the empty word."""
     return [*(text or "").encode().lower().split(), b""]
 
 
+def sentences_of(text: str | None) -> list[list[bytes]]:
+    """The words of words_of by sentence, which a full stop and white space end; last, the end mark."""
+    *ended, rest = (text or "").encode().lower().replace(b"\n", b" ").split(b". ")
+    return [*[(s + b".").split() for s in ended], rest.split(), [b""]]
+
+
+def sentence_key(words: list[bytes]) -> bytes:
+    """What counts a sentence in the table of word counts; no word begins with a blank."""
+    return b" " + hashlib.blake2b(b" ".join(words), digest_size=8).digest()
+
+
 def _runs(texts: pa.Array, rank: dict[bytes, int]) -> Iterator[tuple[int, list[list[bytes]], np.ndarray, np.ndarray]]:
     """(first row, words by text, ranks of all words or -1, start of each text) of about _RUN_TOKENS words."""
     first, run, size = 0, [], 0
@@ -96,83 +185,81 @@ def _runs(texts: pa.Array, rank: dict[bytes, int]) -> Iterator[tuple[int, list[l
         run.append(words_of(texts[i].as_py()))
         size += len(run[-1])
         if size >= _RUN_TOKENS or i == len(texts) - 1:
-            ranks = np.fromiter((rank.get(w, -1) for words in run for w in words), np.int32, size)
+            ranks = np.fromiter(map(rank.get, chain.from_iterable(run), repeat(-1)), np.int32, size)
             yield first, run, ranks, np.cumsum([0, *map(len, run)])
             first, run, size = i + 1, [], 0
 
 
-def _contexts(ranks: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+def _codes(ranks: np.ndarray) -> np.ndarray:
+    return np.where((ranks < 0) | (ranks > _OTHER), _OTHER, ranks).astype(np.int64)
+
+
+def _contexts(codes: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
     """The context number of each word for each predictor."""
-    n = len(ranks)
+    n = len(codes)
     begin = np.repeat(starts[:-1], np.diff(starts))
-    mark = (ranks >= 0) & (ranks < MARKS - 1)
-    latest = np.maximum.accumulate(np.where(mark, np.arange(n), -1))
+    latest = np.maximum.accumulate(np.where(codes < MARKS - 1, np.arange(n), -1))
     last = np.r_[-1, latest[:-1]]
     last[last < begin] = -1
     second = np.where(last >= 0, np.r_[-1, latest[:-1]][last], -1)
     second[second < begin] = -1
-    a = np.where(last >= 0, ranks[last], MARKS - 1)
-    b = np.where(second >= 0, ranks[second], MARKS - 1)
-    before = np.r_[-2, ranks[:-1]]
-    before[starts[:-1]] = -2
+    a = np.where(last >= 0, codes[last], MARKS - 1)
+    b = np.where(second >= 0, codes[second], MARKS - 1)
+    before = np.r_[CODES, codes[:-1]]
+    before[starts[:-1]] = CODES
 
     def hashed(x: np.ndarray, size: int) -> np.ndarray:
-        return ((x.astype(np.uint32) * np.uint32(2654435769)) >> np.uint32(16)) % np.uint32(size)
-
-    return [np.zeros(n, np.int64), a.astype(np.int64), hashed(a * MARKS + b, CONTEXTS[2]).astype(np.int64),
-            hashed(before + 2, CONTEXTS[3]).astype(np.int64)]
-
-
-def _nodes(leaves: np.ndarray) -> np.ndarray:
-    """Counts of every node of each context's code tree (1: root) from those of its leaves."""
-    out = np.zeros((len(leaves), 2 * _CODES), np.float32)
-    out[:, _CODES:] = leaves
-    for level in range(CODE_BITS - 1, -1, -1):
-        own = slice(1 << level, 2 << level)
-        out[:, own] = out[:, 2 << level:4 << level].reshape(len(leaves), -1, 2).sum(2)
-    return out
-
-
-def _predictions(model: Model, codes: np.ndarray, contexts: list[np.ndarray], bit: int, own: int) -> tuple[np.ndarray, np.ndarray]:
-    """Inputs of the mixer for one bit of each code, and the bit itself; own: occurrences to leave out."""
-    node = (codes | _CODES) >> (CODE_BITS - bit)
-    target = (codes >> (CODE_BITS - 1 - bit)) & 1
-    inputs = np.ones((len(codes), len(contexts) + 1), np.float32)
-    for i, (table, context) in enumerate(zip(model.tables, contexts, strict=True)):
-        flat, at = table.ravel(), context * (2 * _CODES) + 2 * node
-        zero, one = flat[at], flat[at + 1]
-        if own:
-            zero, one = zero - (1 - target), one - target
-        inputs[:, i] = np.log((one + 0.05) / (zero + 0.05))
-    return inputs, target
-
-
-def _mixed(model: Model, inputs: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray]:
-    stretched = np.clip(inputs @ model.weights[bit], -12, 12)
+        return (((x.astype(np.uint32) * np.uint32(2654435769)) >> np.uint32(16)) % np.uint32(size)).astype(np.int64)
+
+    return [np.zeros(n, np.int64), a, hashed(a * MARKS + b, CONTEXTS[2]), hashed(before, CONTEXTS[3])]
+
+
+def _stretched(zero: np.ndarray, one: np.ndarray) -> np.ndarray:
+    return np.log((one + np.float32(0.05)) / (zero + np.float32(0.05)))
+
+
+def _mixed(weights: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Mixed probability of bit 1, and its place in the refinement; inputs: a row per predictor."""
+    stretched = np.clip(weights @ inputs, -12, 12)
     return 1 / (1 + np.exp(-stretched)), np.rint((stretched + 12) * ((_BUCKETS - 1) / 24)).astype(np.int64)
 
 
-def _learn(model: Model, codes: np.ndarray, contexts: list[np.ndarray], hits: np.ndarray) -> None:
-    """One online step of every weight set, and counts for the refinement."""
-    for bit in range(CODE_BITS):
-        inputs, target = _predictions(model, codes, contexts, bit, 1)
+def _learn(tree: CodeTree, weights: np.ndarray, codes: np.ndarray, contexts: list[np.ndarray], hits: np.ndarray) -> None:
+    """One online step of every weight set, and counts for the refinement; each word's own count is left out."""
+    for depth in range(len(tree.nodes)):
+        more = tree.length[codes] > depth
+        if not more.all():
+            codes, contexts = codes[more], [c[more] for c in contexts]
+        if not len(codes):
+            break
+        node, target, gate = tree.nodes[depth][codes], tree.bits[depth][codes], min(depth, _DEPTHS - 1)
+        inputs = np.ones((len(contexts) + 1, len(codes)), np.float32)
+        for i, (table, context) in enumerate(zip(tree.branches, contexts, strict=True)):
+            found = table.reshape(-1, 2)[node * table.shape[1] + context]
+            inputs[i] = _stretched(found[:, 0] - (1 - target), found[:, 1] - target)
         steps = max(1, len(codes) >> 14)
-        for x, found in zip(np.array_split(inputs, steps), np.array_split(target, steps), strict=True):
-            p, bucket = _mixed(model, x, bit)
-            hits[bit] += np.bincount(2 * bucket + found, minlength=2 * _BUCKETS).reshape(_BUCKETS, 2)
-            error = found - p
-            scale = 1 + (x * x).mean(0)
-            model.weights[bit] += (_RATE * 10 * (error[:, None] * x).mean(0) / scale).astype(np.float32)
+        for x, bit in zip(np.array_split(inputs, steps, 1), np.array_split(target, steps), strict=True):
+            p, bucket = _mixed(weights[gate], x)
+            hits[gate] += np.bincount(2 * bucket + bit, minlength=2 * _BUCKETS).reshape(_BUCKETS, 2)
+            weights[gate] += (_RATE * 10 * (x @ (bit - p)) / len(bit) / (1 + (x * x).mean(1))).astype(np.float32)
 
 
-def code_scores(model: Model, codes: np.ndarray, contexts: list[np.ndarray]) -> np.ndarray:
+def code_scores(model: Model, tree: CodeTree, odds: list[np.ndarray], codes: np.ndarray, contexts: list[np.ndarray]) -> np.ndarray:
     """log10 probability of each code in its contexts."""
-    total = np.zeros(len(codes))
-    for bit in range(CODE_BITS):
-        inputs, target = _predictions(model, codes, contexts, bit, 0)
-        p, bucket = _mixed(model, inputs, bit)
-        p = np.clip((p + model.refined[bit][bucket]) / 2, 1e-6, 1 - 1e-6)
-        total += np.log10(np.where(target == 1, p, 1 - p))
+    total, at = np.zeros(len(codes)), np.arange(len(codes))
+    for depth in range(len(tree.nodes)):
+        more = tree.length[codes] > depth
+        if not more.all():
+            codes, at, contexts = codes[more], at[more], [c[more] for c in contexts]
+        if not len(codes):
+            break
+        node, gate = tree.nodes[depth][codes], min(depth, _DEPTHS - 1)
+        inputs = np.ones((len(contexts) + 1, len(codes)), np.float32)
+        for i, (table, context) in enumerate(zip(odds, contexts, strict=True)):
+            inputs[i] = table.ravel()[node * table.shape[1] + context]
+        p, bucket = _mixed(model.weights[gate], inputs)
+        p = np.clip((p + model.refined[gate][bucket]) / 2, 1e-6, 1 - 1e-6)
+        total[at] += np.log10(np.where(tree.bits[depth][codes] == 1, p, 1 - p))
     return total
 
 
@@ -230,25 +317,34 @@ def _batches_of(name_arrays: dict[str, np.ndarray]) -> pa.RecordBatch:
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
-    """word (bytes) and `times` over all texts; the end mark is the empty word."""
+    """word (bytes) and `times` over all texts: of words, of the end mark (empty), and of sentences (sentence_key)."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: Counter[bytes] = Counter()
             for text in batch[0]:
-                found.update(words_of(text.as_py()))
+                sentences = sentences_of(text.as_py())
+                found.update(chain.from_iterable(sentences))
+                found.update([sentence_key(s) for s in sentences if len(s) >= SENTENCE_WORDS])
             yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], ["word", "times"])
 
     return (docs.select("text").mapInArrow(scan, "word binary, times long")
             .groupBy("word").agg(F.sum("times").alias("times")))
 
 
+def _is_sentence() -> Column:
+    return F.expr("substring(word, 1, 1) = X'20'")
+
+
 def train(docs: DataFrame) -> tuple[Model, DataFrame]:
-    """Learn from all texts of `docs`; returns the model and all word counts. An empty table gives an untrained model."""
+    """Learn from all texts of `docs`; returns the model and all counts. An empty table gives an untrained model."""
     spark = docs.sparkSession
     counts = materialize(word_counts(docs))
-    total = counts.agg(F.sum("times"), F.count(F.lit(1)), F.count(F.when(F.col("times") == 1, 1))).first()
-    top = counts.orderBy(F.desc("times"), "word").limit(LEXICON_WORDS).toArrow()
-    model = Model(top["word"].to_pylist(), top["times"].to_numpy().astype(np.int64), total[0] or 0, total[1], total[2])
+    totals = {r.sentence: (r.total, r.types, r.once) for r in counts.groupBy(_is_sentence().alias("sentence")).agg(
+        F.sum("times").alias("total"), F.count(F.lit(1)).alias("types"), F.count(F.when(F.col("times") == 1, 1)).alias("once")).collect()}
+    words = counts.where(~_is_sentence())
+    top = words.orderBy(F.desc("times"), "word").limit(LEXICON_WORDS).toArrow()
+    model = Model(top["word"].to_pylist(), top["times"].to_numpy().astype(np.int64), *totals.get(False, (0, 0, 0)),
+                  sentences=totals.get(True, (0, 0, 0)))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [np.zeros(size * 256) for size in _SPELL]
@@ -259,40 +355,39 @@ def train(docs: DataFrame) -> tuple[Model, DataFrame]:
         yield _batches_of({str(i): t for i, t in enumerate(found)})
 
     orders = list(map(str, range(len(_SPELL))))
-    found = _summed(counts.select("word").mapInArrow(spell, "name string, data binary"), orders)
+    found = _summed(words.select("word").mapInArrow(spell, "name string, data binary"), orders)
     model.letters = [_letter_shares(found.get(i, np.zeros(size * 256)).reshape(size, 256))
                      for i, size in zip(orders, _SPELL, strict=True)]
 
     shared = spark.sparkContext.broadcast(model.packed())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rank, tables = unpacked(shared.value).rank, [np.zeros(c * _CODES) for c in CONTEXTS]
+        tables = [np.zeros(c * CODES) for c in CONTEXTS]
         for batch in batches:
-            for _, _, ranks, starts in _runs(batch[0], rank):
-                codes = np.where((ranks < 0) | (ranks > _OTHER), _OTHER, ranks)
-                for table, context in zip(tables, _contexts(ranks, starts), strict=True):
-                    table += np.bincount(context * _CODES + codes, minlength=len(table))
+            for _, _, ranks, starts in _runs(batch[0], _frequent(shared.value)):
+                codes = _codes(ranks)
+                for table, context in zip(tables, _contexts(codes, starts), strict=True):
+                    table += np.bincount(context * CODES + codes, minlength=len(table))
         yield _batches_of({str(i): t for i, t in enumerate(tables)})
 
     found = _summed(docs.select("text").mapInArrow(count, "name string, data binary"), list(map(str, range(len(CONTEXTS)))))
-    model.tables = [_nodes(found.get(str(i), np.zeros(c * _CODES)).reshape(c, _CODES)) for i, c in enumerate(CONTEXTS)]
-    model.weights = np.full((CODE_BITS, len(CONTEXTS) + 1), 0.3, np.float32)
+    model.followers = [found.get(str(i), np.zeros(c * CODES, np.float32)).reshape(c, CODES) for i, c in enumerate(CONTEXTS)]
+    model.weights = np.full((_DEPTHS, len(CONTEXTS) + 1), 0.3, np.float32)
     model.weights[:, -1] = 0
     counted = spark.sparkContext.broadcast(model.packed())
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = unpacked(counted.value)
-        own = replace(own, weights=own.weights.copy())
-        hits, tokens = np.zeros((CODE_BITS, _BUCKETS, 2)), 0
+        weights, tree = unpacked(counted.value).weights.copy(), _tree(counted.value)
+        hits, tokens = np.zeros((_DEPTHS, _BUCKETS, 2)), 0
         for batch in batches:
-            for _, _, ranks, starts in _runs(batch[0], own.rank):
-                codes = np.where((ranks < 0) | (ranks > _OTHER), _OTHER, ranks).astype(np.int64)
-                _learn(own, codes, _contexts(ranks, starts), hits)
+            for _, _, ranks, starts in _runs(batch[0], _frequent(counted.value)):
+                codes = _codes(ranks)
+                _learn(tree, weights, codes, _contexts(codes, starts), hits)
                 tokens += len(ranks)
-        yield _batches_of({"weights": own.weights.ravel() * float(tokens), "tokens": np.array([tokens]), "hits": hits.ravel()})
+        yield _batches_of({"weights": weights.ravel() * float(tokens), "tokens": np.array([tokens]), "hits": hits.ravel()})
 
     found = _summed(docs.select("text").mapInArrow(learn, "name string, data binary"), ["weights", "tokens", "hits"])
-    hits = np.zeros((CODE_BITS, _BUCKETS, 2))
+    hits = np.zeros((_DEPTHS, _BUCKETS, 2))
     if found and found["tokens"][0]:
         model.weights = (found["weights"] / found["tokens"][0]).reshape(model.weights.shape).astype(np.float32)
         hits = found["hits"].reshape(hits.shape)
@@ -301,59 +396,87 @@ def train(docs: DataFrame) -> tuple[Model, DataFrame]:
     return model, counts
 
 
-def score_texts(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
+def _other_scores(model: Model) -> np.ndarray:
+    """log10 probability, after the code for others, of each word of the lexicon; 0 for those with codes."""
+    scores = np.zeros(len(model.words) + 1)
+    rare = model.words[_OTHER:]
+    if rare:
+        share, counts = model.listed_share, model.counts[_OTHER:]
+        scores[_OTHER:-1] = np.log10(share * counts / counts.sum() + (1 - share) * 10 ** spelling_scores(model.letters, rare))
+    return scores
+
+
+def score_texts(docs: DataFrame, model: Model, counts: DataFrame, learned: Column | None = None) -> DataFrame:
     """doc_id, n_tokens, n_known, base_score and score of every row of `docs` (doc_id, text).
 
     Tokens are words and one end mark. n_known: tokens seen in training; base_score: log10 probability
-    by add-one word counts; score: that of the model. Null texts count as empty. doc_id must tell
-    rows apart; rows that share one are scored as one text would be that holds them all.
+    by add-one word counts; score: that of the model. learned: true for rows that training included,
+    whose sentences then count only if they were seen elsewhere, too. Null texts count as empty.
+    doc_id must tell rows apart; rows that share one are scored as one text would be that holds them all.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model.packed())
     base = float(np.log10(model.tokens + model.types + 1))
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = unpacked(shared.value)
-        plain = np.log10(own.counts + 1.0) - base
-        other = np.zeros(len(own.words))
-        if len(own.words) > _OTHER:
-            spelled = 10 ** spelling_scores(own.letters, own.words[_OTHER:])
-            other[_OTHER:] = np.log10(own.seen_share * own.counts[_OTHER:] / own.other_tokens + (1 - own.seen_share) * spelled)
+        own, tree, odds = unpacked(shared.value), _tree(shared.value), _odds(shared.value)
+        plain, other = np.r_[np.log10(own.counts + 1.0) - base, 0], _other_scores(own)
+        unlisted = np.log10(1 - own.listed_share)
         names = ["doc_id", "word", "times", "n_tokens", "n_known", "base_score", "score"]
+
+        def rows_of(ids: pa.Array, words: list[bytes], times: list[int], scores: np.ndarray | None) -> pa.RecordBatch:
+            none = pa.nulls(len(ids), pa.int64())
+            return pa.RecordBatch.from_arrays([
+                ids, pa.array(words, pa.binary()), pa.array(times, pa.int64()), none, none, pa.nulls(len(ids), pa.float64()),
+                pa.nulls(len(ids), pa.float64()) if scores is None else pa.array(scores)], names)
+
         for batch in batches:
-            for first, texts, ranks, starts in _runs(batch[1], own.rank):
-                known = ranks >= 0
-                codes = np.where(~known | (ranks > _OTHER), _OTHER, ranks).astype(np.int64)
-                scores = code_scores(own, codes, _contexts(ranks, starts))
-                scores += np.where(known, other[ranks] if len(other) else 0, 0)
-                cut = starts[:-1]
-                rows = pa.array(np.arange(first, first + len(texts)))
+            for first, texts, ranks, starts in _runs(batch[1], _lexicon(shared.value)):
+                known, codes, cut = ranks >= 0, _codes(ranks), starts[:-1]
+                scores = code_scores(own, tree, odds, codes, _contexts(codes, starts)) + other[ranks]
+                away = np.flatnonzero(~known)
+                rows = np.searchsorted(starts, away, "right") - 1
+                words = [texts[r][i] for r, i in zip(rows.tolist(), (away - starts[rows]).tolist(), strict=True)]
+                scores[away] += unlisted + spelling_scores(own.letters, words)
+                rare = Counter(zip(rows.tolist(), words, strict=True))
+                yield rows_of(batch[0].take(pa.array([first + r for r, _ in rare], pa.int64())), [w for _, w in rare], list(rare.values()), None)
+
+                # where sentences begin, their keys, and the texts they are from
+                begin, keys, home, plainly = [], [], [], np.zeros(len(texts))
+                for r in range(len(texts)):
+                    at = starts[r]
+                    for sentence in sentences_of(batch[1][first + r].as_py()):
+                        if len(sentence) >= SENTENCE_WORDS:
+                            begin += [at, at + len(sentence)]
+                            keys.append(sentence_key(sentence))
+                            home.append(first + r)
+                        elif sentence:
+                            plainly[r] += own.new_sentence
+                        at += len(sentence)
                 yield pa.RecordBatch.from_arrays([
-                    batch[0].take(rows), pa.nulls(len(texts), pa.binary()), pa.nulls(len(texts), pa.int64()),
+                    batch[0].slice(first, len(texts)), pa.nulls(len(texts), pa.binary()), pa.nulls(len(texts), pa.int64()),
                     pa.array(np.diff(starts)), pa.array(np.add.reduceat(known.astype(np.int64), cut)),
-                    pa.array(np.add.reduceat(np.where(known, plain[ranks] if len(plain) else 0, 0.0), cut)),
-                    pa.array(np.add.reduceat(scores, cut))], names)
-                rare = Counter()
-                for i in np.flatnonzero(~known):
-                    row = int(np.searchsorted(starts, i, "right")) - 1
-                    rare[row, texts[row][i - starts[row]]] += 1
-                words = [w for _, w in rare]
-                none = pa.nulls(len(rare), pa.int64())
-                yield pa.RecordBatch.from_arrays([
-                    batch[0].take(pa.array([first + r for r, _ in rare], pa.int64())), pa.array(words, pa.binary()),
-                    pa.array(rare.values(), pa.int64()), none, none, pa.nulls(len(rare), pa.float64()),
-                    pa.array(spelling_scores(own.letters, words), pa.float64())], names)
-
-    parts = materialize(docs.select("doc_id", "text").mapInArrow(
+                    pa.array(np.add.reduceat(np.where(known, plain[ranks], 0.0), cut)),
+                    pa.array(np.add.reduceat(scores, cut) + plainly)], names)
+                if keys:
+                    at_home = pa.array(home, pa.int64())
+                    yield rows_of(batch[0].take(at_home), keys, batch[2].take(at_home).cast(pa.int64()),
+                                  np.add.reduceat(scores, begin)[::2])
+
+    rows = docs.select("doc_id", "text", F.coalesce(F.lit(False) if learned is None else learned, F.lit(False)).alias("learned"))
+    parts = materialize(rows.mapInArrow(
         scan, f"doc_id {id_type}, word binary, times long, n_tokens long, n_known long, base_score double, score double"))
+    # `times` of a sentence is how many of its occurrences in training are the row's own
     seen = F.coalesce(F.col("seen"), F.lit(0))
-    share, others = float(model.seen_share), float(model.other_tokens)
-    rare = (parts.where("word is not null").join(counts.withColumnRenamed("times", "seen"), "word", "left").select(
-        "doc_id", F.lit(0).cast("long").alias("n_tokens"), F.when(seen > 0, F.col("times")).otherwise(0).alias("n_known"),
-        (F.col("times") * (F.log10(seen + 1) - base)).alias("base_score"),
-        (F.col("times") * F.log10(share * seen / others + (1 - share) * F.pow(F.lit(10.0), "score"))).alias("score")))
-    whole = parts.where("word is null").select(*rare.columns)
-    return whole.unionByName(rare).groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in rare.columns[1:]])
+    elsewhere = seen - F.col("times")
+    whole_sentence = F.log10((elsewhere - model.discount) / max(1, model.sentences[0])) - F.col("score")
+    counted = (parts.where("word is not null").join(counts.withColumnRenamed("times", "seen"), "word", "left").select(
+        "doc_id", F.lit(0).cast("long").alias("n_tokens"),
+        F.when(~_is_sentence() & (seen > 0), F.col("times")).otherwise(0).alias("n_known"),
+        F.when(~_is_sentence(), F.col("times") * (F.log10(seen + 1) - base)).otherwise(0.0).alias("base_score"),
+        F.when(~_is_sentence(), 0.0).when(elsewhere > 0, whole_sentence).otherwise(model.new_sentence).alias("score")))
+    whole = parts.where("word is null").select(*counted.columns)
+    return whole.unionByName(counted).groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in counted.columns[1:]])
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -361,6 +484,6 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = load(spark, tables_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     model, counts = train(docs.where(~held_out))
-    return score_texts(docs, model, counts).select(
+    return score_texts(docs, model, counts, ~held_out).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
