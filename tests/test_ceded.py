@@ -74,3 +74,10 @@ def test_month_labels_to_period_keys(spark):
     df = spark.createDataFrame([(x,) for x in labels], "label string")
     got = [r[0] for r in df.select(month_label_period_key(F.col("label"))).collect()]
     assert got == [20221031, 20240229, 20230228, None, None, None, None, None]
+
+
+def test_result_stays_when_a_later_run_replaces_the_report(spark, sf001, odd, out_dir):
+    first = ceded.ceded_audit(spark, sf001, report_dir=out_dir)
+    rows = sorted(map(str, first.collect()))
+    ceded.ceded_audit(spark, odd, report_dir=out_dir)
+    assert sorted(map(str, first.collect())) == rows

@@ -50,7 +50,7 @@ def financial_month(period_key: int) -> str:
 
 def month_label_period_key(label: Column) -> Column:
     """The month-end period key of a staging `yyyy/MM` month label; null for any other text."""
-    ok = label.rlike("^[0-9]{4}/(0[1-9]|1[0-2])$")
+    ok = label.rlike("^[0-9]{4}/(0[1-9]|1[0-2])\\z")
     month_end = F.last_day(F.make_date(F.substring(label, 1, 4).cast("int"),
                                        F.substring(label, 6, 2).cast("int"), F.lit(1)))
     return F.when(ok, F.date_format(month_end, "yyyyMMdd").cast("int"))

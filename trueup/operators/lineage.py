@@ -2,7 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The folder for intermediates that every executor can reach.
+
+    The setting `spark.checkpoint.dir`, else the folder set on the context. Where neither is set, a
+    session on one machine (local master) gets a fresh temporary folder; on a cluster this is an error.
+    """
+    sc = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not folder:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        folder = tempfile.mkdtemp(prefix="trueup-")
+        sc.setCheckpointDir(folder)
+    return folder
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -10,15 +28,9 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Later uses (a size check, then a join) read the stored rows instead of
     recomputing the whole plan, and a lost executor costs a re-read rather
-    than a recomputation. The folder is the session's `spark.checkpoint.dir`,
-    which must name storage every executor can reach.
+    than a recomputation. The folder is that of `checkpoint_dir`.
     """
-    spark = df.sparkSession
-    sc = spark.sparkContext
+    folder, sc = checkpoint_dir(df.sparkSession), df.sparkSession.sparkContext
     if sc.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            raise RuntimeError("set spark.checkpoint.dir (or the context's checkpoint folder) "
-                               "to a folder shared by the cluster")
         sc.setCheckpointDir(folder)
     return df.checkpoint(eager=True)

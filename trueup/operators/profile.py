@@ -48,11 +48,11 @@ def rows_with_null(df: DataFrame, table: str) -> DataFrame:
 
 
 def key_cardinality(df: DataFrame, table: str, columns, approx: bool = False,
-                    rsd: float = 0.02) -> DataFrame:
+                    rsd: float = 0.01) -> DataFrame:
     """Distinct non-null values of key columns, exact or by HyperLogLog++ sketch.
 
     The approximate form merges fixed-size sketches and never shuffles the
-    keys; with rsd 0.02 it stays well inside a 5% relative error.
+    keys; with rsd 0.01 an error of 5% is five standard errors away.
     """
     if approx:
         aggs = [F.approx_count_distinct(c, rsd).cast("double").alias(f"d{i}")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from trueup.functions import zero, concat_null_as_empty, financial_month, money_sum
 from trueup.functions.periods import month_label_period_key
 from trueup.operators import reconcile, semi_join_on, sized_broadcast
+from trueup.operators.lineage import materialize
 from trueup.plans.publish import publish_period_report
 from trueup.sources import read_table
 
@@ -105,8 +106,8 @@ def ceded_audit(spark: SparkSession, tables_dir: str, period: int = PERIOD,
     The source and target totals are taken from the per-policy aggregates,
     which are computed once and shared by all three report parts.
     """
-    source = ceded_source_by_policy(spark, tables_dir, period)
-    target = ceded_target_by_policy(spark, tables_dir, period)
+    source = materialize(ceded_source_by_policy(spark, tables_dir, period))
+    target = materialize(ceded_target_by_policy(spark, tables_dir, period))
     parts = {
         "source_totals": source.agg(
             money_sum("source_written_premium").alias("source_written_premium"),
@@ -117,7 +118,7 @@ def ceded_audit(spark: SparkSession, tables_dir: str, period: int = PERIOD,
         "exceptions": ceded_exceptions(source, target, period),
     }
     return publish_period_report(spark, "ceded", period, parts, "exceptions",
-                                 report_dir, persist=(source, target))
+                                 report_dir)
 
 
 def ceded_control_totals_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:

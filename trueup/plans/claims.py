@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trueup.functions import any_nonzero, money_sum, period_start_ts, truncate
@@ -29,7 +29,6 @@ PERIOD = 20230131
 CLAIMS_SYSTEM = 82
 TOLERANCE = Decimal("0.5")
 SWEEP_TOLERANCES = ("0.01", "0.10", "0.50", "1.00", "10.00", "100.00", "1000.00")
-MAX_PERIODS = 10_000
 
 # Ledger labels the buckets test for, spelled exactly as the feed delivers them.
 RESERVE = "Reserve"
@@ -192,14 +191,13 @@ def claims_control_totals(spark: SparkSession, tables_dir: str, period: int = PE
 def claims_audit(spark: SparkSession, tables_dir: str, period: int = PERIOD,
                  report_dir: str | None = None, tolerance=TOLERANCE) -> DataFrame:
     """Run the claims audit for a period: publish control totals and exceptions, return the exceptions."""
-    source = claims_source_buckets(spark, tables_dir, period)
-    target = claims_target_rollup(spark, tables_dir, period)
+    source = materialize(claims_source_buckets(spark, tables_dir, period))
+    target = materialize(claims_target_rollup(spark, tables_dir, period))
     parts = {
         "control_totals": _control_totals(source, target, period),
         "exceptions": _claims_pairs(source, target, tolerance).select(*_exception_columns(period)),
     }
-    return publish_period_report(spark, "claims", period, parts, "exceptions", report_dir,
-                                 persist=(source, target))
+    return publish_period_report(spark, "claims", period, parts, "exceptions", report_dir)
 
 
 def tolerance_sweep(spark: SparkSession, tables_dir: str, period: int = PERIOD,
@@ -255,7 +253,6 @@ def claim_reserve_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
     shuffle) ahead of the window, so a window partition holds at most one
     row per accounting period however many facts a claim has.
     """
-    from pyspark.sql import Window
     facts = read_table(spark, tables_dir, "claim_facts").where(
         F.col("source_system_key") == CLAIMS_SYSTEM)
     zero = F.lit(Decimal("0"))
@@ -277,43 +274,40 @@ def _claim_periods(spark, tables_dir):
             .select("accounting_period_key").distinct())
 
 
-def _period_arrays(spark, tables_dir):
-    """(midnight of each period date, period key) as sorted array literals of the claims system's periods.
+def _ledger_by_last_period(spark, tables_dir):
+    """(ledger rows with the latest period they count for, periods that each latest period stands for).
 
-    Period keys are month ends, so their number is bounded by the calendar
-    (checked against MAX_PERIODS) and they can be read to the driver.
+    A row counts for every period whose date starts before its process time, so for its latest
+    period (`last_period`) and all earlier ones. That is looked up by process day in a calendar of
+    the ledger's days, which the calendar bounds, as it does the periods.
     """
-    import datetime as dt
-    from trueup.functions.periods import period_to_date
-
-    keys = sorted(r[0] for r in _claim_periods(spark, tables_dir).collect())
-    if len(keys) > MAX_PERIODS:
-        raise ValueError(f"more than {MAX_PERIODS} accounting periods")
-    period_times = F.array(*[F.lit(dt.datetime.combine(period_to_date(k), dt.time())) for k in keys]) \
-        if keys else F.array().cast("array<timestamp_ntz>")
-    period_keys = F.array(*[F.lit(k) for k in keys]) if keys else F.array().cast("array<int>")
-    return period_times, period_keys
+    ledger = read_table(spark, tables_dir, "claim_ledger").withColumn(
+        "_day", F.to_date(F.col("process_date") - F.expr("interval 1 microsecond")))
+    key = F.col("accounting_period_key")
+    periods = materialize(_claim_periods(spark, tables_dir).where(key.isNotNull()))
+    dated = periods.select(F.to_date(key.cast("string"), "yyyyMMdd").alias("_day"), key.alias("last_period"))
+    days = ledger.select("_day").distinct().withColumn("last_period", F.lit(None).cast("int"))
+    so_far = Window.orderBy("_day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    calendar = (days.unionByName(dated).select("_day", F.max("last_period").over(so_far).alias("last_period"))
+                .where("_day is not null and last_period is not null").distinct())
+    upto = Window.orderBy("accounting_period_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    served = periods.select(key.alias("last_period"), F.collect_list(key).over(upto).alias("_served")).select(
+        "last_period", F.explode("_served").alias("accounting_period_key"))
+    return ledger.join(F.broadcast(calendar), "_day"), served
 
 
 def claims_control_totals_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The claims audit's six source and six target totals for every warehouse period at once.
 
-    A ledger row counts for every period whose date is before its process
-    time, a prefix of the sorted periods; rows are summed per prefix length
-    (a handful of values, combined map-side) and only those sums are spread
-    over the periods. The target side rolls up all periods in one
+    Ledger rows are summed by the latest period they count for, and only
+    those sums are spread over the earlier periods. The target side rolls up all periods in one
     point-in-time join. A period with no ledger row after its date shows null
     source totals.
     """
-    period_times, period_keys = _period_arrays(spark, tables_dir)
+    ledger, served = _ledger_by_last_period(spark, tables_dir)
     buckets = bucket_amounts()
-    counted = F.size(F.filter(period_times, lambda t: t < F.col("process_date")))
-    rows = read_table(spark, tables_dir, "claim_ledger").select(
-        *[buckets[m].alias(m) for m in MEASURES], counted.alias("_periods")).where(F.col("_periods") > 0)
-    per_prefix = rows.groupBy("_periods").agg(*[F.sum(m).alias(m) for m in MEASURES])
-    spread = per_prefix.select(
-        *MEASURES, F.explode(F.slice(period_keys, 1, F.col("_periods"))).alias("accounting_period_key"))
-    source = spread.groupBy("accounting_period_key").agg(
+    sums = ledger.groupBy("last_period").agg(*[F.sum(buckets[m]).alias(m) for m in MEASURES])
+    source = sums.join(served, "last_period").groupBy("accounting_period_key").agg(
         *[money_sum(m).alias(f"source_{m}") for m in MEASURES])
     target = _target_groups(spark, tables_dir, None).groupBy("accounting_period_key").agg(
         *[money_sum(m).alias(f"target_{m}") for m in MEASURES])
@@ -327,23 +321,15 @@ def claims_exception_counts_by_period(spark: SparkSession, tables_dir: str,
                                       tolerance=TOLERANCE) -> DataFrame:
     """The claims audit for every warehouse period at once: group and exception counts per period.
 
-    The period keys (one per month) are read first and used as literals. Each
-    ledger row counts for every period whose date is before its process time,
-    which is a prefix of the sorted periods; rows are summed per group and
-    prefix length first, and only those sums are spread over the periods.
+    Ledger rows are summed by group and the latest period they count for, and
+    only those sums are spread over the earlier periods.
     The target side rolls up all periods in one point-in-time join.
     """
-    period_times, period_keys = _period_arrays(spark, tables_dir)
-    ledger = read_table(spark, tables_dir, "claim_ledger")
+    ledger, served = _ledger_by_last_period(spark, tables_dir)
     buckets = bucket_amounts()
-    counted = F.size(F.filter(period_times, lambda t: t < F.col("process_date")))
-    rows = ledger.select(*_source_key_cols(), *[buckets[m].alias(m) for m in MEASURES],
-                         counted.alias("_periods")).where(F.col("_periods") > 0)
-    prefix_sums = rows.groupBy(*SOURCE_KEYS, "_periods").agg(*[F.sum(m).alias(m) for m in MEASURES])
-    spread = prefix_sums.select(
-        *SOURCE_KEYS, *MEASURES,
-        F.explode(F.slice(period_keys, 1, F.col("_periods"))).alias("accounting_period_key"))
-    source = spread.groupBy("accounting_period_key", *SOURCE_KEYS).agg(
+    sums = (ledger.select(*_source_key_cols(), *[buckets[m].alias(m) for m in MEASURES], "last_period")
+            .groupBy(*SOURCE_KEYS, "last_period").agg(*[F.sum(m).alias(m) for m in MEASURES]))
+    source = sums.join(served, "last_period").groupBy("accounting_period_key", *SOURCE_KEYS).agg(
         *[money_sum(m).alias(m) for m in MEASURES]).withColumn("business_type", F.lit("Direct"))
     target = _target_groups(spark, tables_dir, None)
 

@@ -14,6 +14,7 @@ from trueup.functions import financial_month, money_sum
 from trueup.functions.periods import month_label_period_key
 from trueup.operators import reconcile
 from trueup.plans.ceded import CEDED_MEDICAL_SYSTEM, staging_policy_key, warehouse_rows
+from trueup.operators.lineage import materialize
 from trueup.plans.publish import publish_period_report
 from trueup.sources import read_table
 
@@ -74,15 +75,14 @@ def fees_exceptions(source: DataFrame, target: DataFrame, period: int) -> DataFr
 def fees_audit(spark: SparkSession, tables_dir: str, period: int = PERIOD,
                report_dir: str | None = None) -> DataFrame:
     """Run the fees audit for a period: publish totals and exceptions, return the exceptions."""
-    source = fees_source_by_policy(spark, tables_dir, period)
-    target = fees_target_by_policy(spark, tables_dir, period)
+    source = materialize(fees_source_by_policy(spark, tables_dir, period))
+    target = materialize(fees_target_by_policy(spark, tables_dir, period))
     parts = {
         "source_totals": source.agg(*[money_sum(f"source_{m}").alias(f"source_{m}") for m in MEASURES]),
         "target_totals": target.agg(*[money_sum(f"target_{m}").alias(f"target_{m}") for m in MEASURES]),
         "exceptions": fees_exceptions(source, target, period),
     }
-    return publish_period_report(spark, "fees", period, parts, "exceptions", report_dir,
-                                 persist=(source, target))
+    return publish_period_report(spark, "fees", period, parts, "exceptions", report_dir)
 
 
 def fees_control_totals_by_period(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trueup.operators.lineage import materialize
 from trueup.plans import ceded, claims, fees, premium, xol
 from trueup.sources.sinks import read_period_part, report_root
 
@@ -63,11 +64,25 @@ def _totals_long(spark, root, audit, period, parts):
     return reduce(DataFrame.unionByName, frames)
 
 
-def summarize_published(spark: SparkSession, report_dir: str | None = None) -> DataFrame:
+def closing_periods(periods: dict[str, int] | None = None) -> dict[str, int]:
+    """The period that each audit closes: as given by audit name, else its usual one."""
+    usual = {audit: period for audit, period, _, _ in AUDITS}
+    if unknown := set(periods or {}) - set(usual):
+        raise ValueError(f"no such audit: {', '.join(sorted(unknown))}")
+    return usual | (periods or {})
+
+
+def summary_folder(periods: dict[str, int] | None = None) -> str:
+    """Folder of a close's summary within the reports, named for the periods it closes."""
+    return f"{SUMMARY_FOLDER}/close=" + "-".join(str(p) for p in closing_periods(periods).values())
+
+
+def summarize_published(spark: SparkSession, report_dir: str | None = None,
+                        periods: dict[str, int] | None = None) -> DataFrame:
     """Summary of the published period reports of the five audits, one row per audit."""
-    root = report_root(spark, report_dir)
+    root, closing = report_root(spark, report_dir), closing_periods(periods)
     totals = reduce(DataFrame.unionByName, [
-        _totals_long(spark, root, audit, period, parts) for audit, period, _, parts in AUDITS])
+        _totals_long(spark, root, audit, closing[audit], parts) for audit, _, _, parts in AUDITS])
     per_measure = totals.groupBy("audit", "measure").agg(
         F.coalesce(F.sum(F.when(F.col("side") == "source", F.col("amount"))), F.lit(0)).alias("s"),
         F.coalesce(F.sum(F.when(F.col("side") == "target", F.col("amount"))), F.lit(0)).alias("t"))
@@ -82,27 +97,30 @@ def summarize_published(spark: SparkSession, report_dir: str | None = None) -> D
     counts = reduce(DataFrame.unionByName, [
         read_period_part(spark, root, audit, "exceptions", period).select(
             F.lit(audit).alias("audit"), F.lit(period).cast("int").alias("accounting_period_key"))
-        for audit, period, _, _ in AUDITS
+        for audit, period in closing.items()
     ]).groupBy("audit").agg(F.count(F.lit(1)).alias("exceptions"))
     periods = reduce(DataFrame.unionByName, [
         spark.range(1).select(F.lit(audit).alias("audit"),
                               F.lit(period).cast("int").alias("accounting_period_key"))
-        for audit, period, _, _ in AUDITS])
+        for audit, period in closing.items()])
     return (periods.join(counts, "audit", "left").join(agreement, "audit", "left")
             .select("audit", "accounting_period_key",
                     F.coalesce(F.col("exceptions"), F.lit(0)).cast("bigint").alias("exceptions"),
                     "totals_agree"))
 
 
-def period_close_audit_summary(spark: SparkSession, tables_dir: str,
-                               report_dir: str | None = None) -> DataFrame:
-    """Run all five audits at their periods, publish their reports and a summary; return the summary."""
-    for audit, period, _, _ in AUDITS:
+def period_close_audit_summary(spark: SparkSession, tables_dir: str, report_dir: str | None = None,
+                               periods: dict[str, int] | None = None) -> DataFrame:
+    """Run all five audits, publish their reports and a summary; return the summary.
+
+    periods: the period to close by audit name, for those that don't close their usual one. Each
+    close has its own summary, which a re-run replaces.
+    """
+    for audit, period in closing_periods(periods).items():
         RUNNERS[audit](spark, tables_dir, period, report_dir=report_dir)
-    summary = summarize_published(spark, report_dir)
-    path = f"{report_root(spark, report_dir)}/{SUMMARY_FOLDER}"
-    summary.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*summary.columns)
+    summary = materialize(summarize_published(spark, report_dir, periods))
+    summary.write.mode("overwrite").parquet(f"{report_root(spark, report_dir)}/{summary_folder(periods)}")
+    return summary
 
 
 # Reference SQL (DuckDB) for the summary.

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from trueup.functions import money_sum, period_date
 from trueup.functions.periods import period_to_date
 from trueup.operators import reconcile, sized_broadcast
+from trueup.operators.lineage import materialize
 from trueup.plans.publish import publish_period_report
 from trueup.sources import read_table
 
@@ -187,15 +188,13 @@ def _exception_rows(target: DataFrame, source: DataFrame, tolerance) -> DataFram
 def premium_audit(spark: SparkSession, tables_dir: str, period: int = PERIOD,
                   report_dir: str | None = None, tolerance=TOLERANCE) -> DataFrame:
     """Run the premium audit for a period: publish control totals and exceptions, return the exceptions."""
-    target = premium_target_rollup(spark, tables_dir, period)
-    source = premium_earned_rollforward(spark, tables_dir, period)
+    target = materialize(premium_target_rollup(spark, tables_dir, period))
+    source = materialize(premium_earned_rollforward(spark, tables_dir, period))
     parts = {
         "control_totals": _control_totals(source, target, period),
         "exceptions": premium_exceptions(target, source, tolerance),
     }
-    result = publish_period_report(spark, "premium", period, parts, "exceptions", report_dir,
-                                   persist=(source, target))
-    return result.orderBy(F.col("policy_number").asc_nulls_first())
+    return publish_period_report(spark, "premium", period, parts, "exceptions", report_dir)
 
 
 def _previous_dates(dates: DataFrame, date_col: str, prev_col: str) -> DataFrame:

@@ -1,36 +1,24 @@
-"""Publishing an audit's period report and reading it back."""
+"""Publishing an audit's period report."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from trueup.sources.sinks import read_period_part, report_root, write_period_part
+from trueup.operators.lineage import materialize
+from trueup.sources.sinks import report_root, write_period_part
 
 
 def publish_period_report(spark: SparkSession, audit: str, period_key: int,
                           parts: dict[str, DataFrame], result: str,
-                          report_dir: str | None = None, persist=()) -> DataFrame:
-    """Write each report part into the audit's folder for the period and return `result`.
+                          report_dir: str | None = None) -> DataFrame:
+    """Write each report part into the audit's folder for the period and return the `result` part.
 
-    Each part replaces that period's earlier output. `persist` lists frames
-    shared by several parts (the per-key aggregates); they are kept for the
-    duration of the writes so the inputs are scanned once, then released.
-    The returned frame is the published `result` part read back, with the
-    period column restored in its original position.
+    Each part replaces that period's earlier output. The returned frame is
+    stored apart from the report, so it stays as it is when a later run
+    replaces the report.
     """
     root = report_root(spark, report_dir)
-    for df in persist:
-        df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for name, df in parts.items():
-            write_period_part(df, root, audit, name, period_key)
-    finally:
-        for df in persist:
-            df.unpersist()
-    columns = parts[result].columns
-    back = read_period_part(spark, root, audit, result, period_key)
-    if "accounting_period_key" in columns:
-        back = back.withColumn("accounting_period_key", F.lit(period_key).cast("int"))
-    return back.select(*columns)
+    kept = materialize(parts[result])
+    for name, df in parts.items():
+        write_period_part(kept if name == result else df, root, audit, name, period_key)
+    return kept

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from trueup.functions import day_key_text, money_sum
 from trueup.functions.periods import period_to_date
 from trueup.operators import reconcile, semi_join_on, sized_broadcast
+from trueup.operators.lineage import materialize
 from trueup.plans.publish import publish_period_report
 from trueup.sources import read_table
 
@@ -113,8 +114,8 @@ def xol_exceptions(source: DataFrame, target: DataFrame, period: int) -> DataFra
 def xol_audit(spark: SparkSession, tables_dir: str, period: int = PERIOD,
               report_dir: str | None = None) -> DataFrame:
     """Run the XOL audit for a period: publish totals and exceptions, return the exceptions."""
-    source = xol_source_by_line(spark, tables_dir, period)
-    target = xol_target_by_line(spark, tables_dir, period)
+    source = materialize(xol_source_by_line(spark, tables_dir, period))
+    target = materialize(xol_target_by_line(spark, tables_dir, period))
     parts = {
         "source_totals": source.groupBy("transaction_date").agg(
             money_sum("source_written_premium").alias("source_written_premium"),
@@ -124,8 +125,7 @@ def xol_audit(spark: SparkSession, tables_dir: str, period: int = PERIOD,
             money_sum("target_earned_premium").alias("target_earned_premium")),
         "exceptions": xol_exceptions(source, target, period),
     }
-    return publish_period_report(spark, "xol", period, parts, "exceptions", report_dir,
-                                 persist=(source, target))
+    return publish_period_report(spark, "xol", period, parts, "exceptions", report_dir)
 
 
 def xol_transaction_rollup(spark: SparkSession, tables_dir: str,

@@ -11,42 +11,24 @@ periods untouched; the folders read back as one partitioned table.
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trueup.operators.lineage import checkpoint_dir
+
 REPORT_DIR_CONF = "trueup.report.dir"
 STATE_DIR_CONF = "trueup.state.dir"
 TABLES_DIR_CONF = "trueup.tables.dir"
 
 
-def _checkpoint_dir(spark: SparkSession) -> str | None:
-    """The session's shared checkpoint folder: the setting, else the one set on the context."""
-    return (spark.conf.get("spark.checkpoint.dir", None)
-            or spark.sparkContext.getCheckpointDir() or None)
-
-
 def shared_dir(spark: SparkSession, conf_key: str, leaf: str) -> str:
     """A folder every executor can reach, for reports, tables and stream state.
 
-    Uses the session setting `conf_key`, else `<spark.checkpoint.dir>/trueup/<leaf>`.
-    With neither set, a single-machine (local master) session gets a fresh
-    temporary folder, recorded in the session so later calls reuse it; on a
-    cluster this is an error, since a machine-local folder is not shared.
+    Uses the session setting `conf_key`, else `trueup/<leaf>` in the folder for intermediates.
     """
     configured = spark.conf.get(conf_key, None)
-    if configured:
-        return configured.rstrip("/")
-    ck = _checkpoint_dir(spark)
-    if ck:
-        return f"{ck.rstrip('/')}/trueup/{leaf}"
-    if spark.sparkContext.master.startswith("local"):
-        path = tempfile.mkdtemp(prefix=f"trueup-{leaf}-")
-        spark.conf.set(conf_key, path)
-        return path
-    raise RuntimeError(
-        f"set {conf_key} or spark.checkpoint.dir to a folder shared by the cluster")
+    return configured.rstrip("/") if configured else f"{checkpoint_dir(spark).rstrip('/')}/trueup/{leaf}"
 
 
 def report_root(spark: SparkSession, report_dir: str | None = None) -> str:
