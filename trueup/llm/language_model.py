@@ -49,6 +49,8 @@ _DEPTHS = 16
 _SPELL = (1 << 8, 1 << 12, 1 << 14)
 _DISCOUNT = 0.5
 _BUCKETS = 33
+#: A-Z lower-cased, white space as blanks.
+_PLAIN = bytes(range(256)).lower().translate(bytes.maketrans(b"\t\n\v\f\r", b" " * 5))
 _RUN_TOKENS = 1 << 18
 _RATE = 0.02
 
@@ -169,7 +171,7 @@ def words_of(text: str | None) -> list[bytes]:
 
 def sentences_of(text: str | None) -> list[list[bytes]]:
     """The words of words_of by sentence, which a full stop and white space end; last, the end mark."""
-    *ended, rest = (text or "").encode().lower().replace(b"\n", b" ").split(b". ")
+    *ended, rest = (text or "").encode().translate(_PLAIN).split(b". ")
     return [*[(s + b".").split() for s in ended], rest.split(), [b""]]
 
 
@@ -224,21 +226,28 @@ def _mixed(weights: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, np.ndar
     return 1 / (1 + np.exp(-stretched)), np.rint((stretched + 12) * ((_BUCKETS - 1) / 24)).astype(np.int64)
 
 
+def _longest_first(tree: CodeTree, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of the codes by falling length, and how many have a bit at each depth."""
+    length = tree.length[codes]
+    more = len(codes) - np.cumsum(np.bincount(length, minlength=len(tree.nodes) + 1))
+    return np.argsort(-length, kind="stable"), more[:len(tree.nodes)]
+
+
 def _learn(tree: CodeTree, weights: np.ndarray, codes: np.ndarray, contexts: list[np.ndarray], hits: np.ndarray) -> None:
     """One online step of every weight set, and counts for the refinement; each word's own count is left out."""
-    for depth in range(len(tree.nodes)):
-        more = tree.length[codes] > depth
-        if not more.all():
-            codes, contexts = codes[more], [c[more] for c in contexts]
-        if not len(codes):
+    order, more = _longest_first(tree, codes)
+    codes, contexts = codes[order], [c[order] for c in contexts]
+    for depth, n in enumerate(more.tolist()):
+        if not n:
             break
-        node, target, gate = tree.nodes[depth][codes], tree.bits[depth][codes], min(depth, _DEPTHS - 1)
-        inputs = np.ones((len(contexts) + 1, len(codes)), np.float32)
+        node, target, gate = tree.nodes[depth].take(codes[:n]), tree.bits[depth].take(codes[:n]), min(depth, _DEPTHS - 1)
+        inputs = np.ones((len(contexts) + 1, n), np.float32)
         for i, (table, context) in enumerate(zip(tree.branches, contexts, strict=True)):
-            found = table.reshape(-1, 2)[node * table.shape[1] + context]
-            inputs[i] = _stretched(found[:, 0] - (1 - target), found[:, 1] - target)
-        steps = max(1, len(codes) >> 14)
-        for x, bit in zip(np.array_split(inputs, steps, 1), np.array_split(target, steps), strict=True):
+            at = 2 * (node * table.shape[1] + context[:n])
+            inputs[i] = _stretched(table.take(at) - (1 - target), table.take(at + 1) - target)
+        steps = max(1, n >> 14)
+        for step in range(steps):
+            x, bit = inputs[:, step::steps], target[step::steps]
             p, bucket = _mixed(weights[gate], x)
             hits[gate] += np.bincount(2 * bucket + bit, minlength=2 * _BUCKETS).reshape(_BUCKETS, 2)
             weights[gate] += (_RATE * 10 * (x @ (bit - p)) / len(bit) / (1 + (x * x).mean(1))).astype(np.float32)
@@ -246,21 +255,21 @@ def _learn(tree: CodeTree, weights: np.ndarray, codes: np.ndarray, contexts: lis
 
 def code_scores(model: Model, tree: CodeTree, odds: list[np.ndarray], codes: np.ndarray, contexts: list[np.ndarray]) -> np.ndarray:
     """log10 probability of each code in its contexts."""
-    total, at = np.zeros(len(codes)), np.arange(len(codes))
-    for depth in range(len(tree.nodes)):
-        more = tree.length[codes] > depth
-        if not more.all():
-            codes, at, contexts = codes[more], at[more], [c[more] for c in contexts]
-        if not len(codes):
+    order, more = _longest_first(tree, codes)
+    codes, contexts, total = codes[order], [c[order] for c in contexts], np.zeros(len(codes))
+    for depth, n in enumerate(more.tolist()):
+        if not n:
             break
-        node, gate = tree.nodes[depth][codes], min(depth, _DEPTHS - 1)
-        inputs = np.ones((len(contexts) + 1, len(codes)), np.float32)
+        node, gate = tree.nodes[depth].take(codes[:n]), min(depth, _DEPTHS - 1)
+        inputs = np.ones((len(contexts) + 1, n), np.float32)
         for i, (table, context) in enumerate(zip(odds, contexts, strict=True)):
-            inputs[i] = table.ravel()[node * table.shape[1] + context]
+            inputs[i] = table.take(node * table.shape[1] + context[:n])
         p, bucket = _mixed(model.weights[gate], inputs)
         p = np.clip((p + model.refined[gate][bucket]) / 2, 1e-6, 1 - 1e-6)
-        total[at] += np.log10(np.where(tree.bits[depth][codes] == 1, p, 1 - p))
-    return total
+        total[:n] += np.log10(np.where(tree.bits[depth].take(codes[:n]) == 1, p, 1 - p))
+    scores = np.empty(len(total))
+    scores[order] = total
+    return scores
 
 
 def _letter_contexts(words: list[bytes]) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
@@ -421,7 +430,7 @@ def score_texts(docs: DataFrame, model: Model, counts: DataFrame, learned: Colum
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, tree, odds = unpacked(shared.value), _tree(shared.value), _odds(shared.value)
         plain, other = np.r_[np.log10(own.counts + 1.0) - base, 0], _other_scores(own)
-        unlisted = np.log10(1 - own.listed_share)
+        unlisted, full_stop = np.log10(1 - own.listed_share), np.array([*[w.endswith(b".") for w in own.words], False])
         names = ["doc_id", "word", "times", "n_tokens", "n_known", "base_score", "score"]
 
         def rows_of(ids: pa.Array, words: list[bytes], times: list[int], scores: np.ndarray | None) -> pa.RecordBatch:
@@ -441,27 +450,26 @@ def score_texts(docs: DataFrame, model: Model, counts: DataFrame, learned: Colum
                 rare = Counter(zip(rows.tolist(), words, strict=True))
                 yield rows_of(batch[0].take(pa.array([first + r for r, _ in rare], pa.int64())), [w for _, w in rare], list(rare.values()), None)
 
-                # where sentences begin, their keys, and the texts they are from
-                begin, keys, home, plainly = [], [], [], np.zeros(len(texts))
-                for r in range(len(texts)):
-                    at = starts[r]
-                    for sentence in sentences_of(batch[1][first + r].as_py()):
-                        if len(sentence) >= SENTENCE_WORDS:
-                            begin += [at, at + len(sentence)]
-                            keys.append(sentence_key(sentence))
-                            home.append(first + r)
-                        elif sentence:
-                            plainly[r] += own.new_sentence
-                        at += len(sentence)
+                # the same sentences as in sentences_of
+                stop = full_stop[ranks]
+                stop[away] = [w.endswith(b".") for w in words]
+                begins = np.zeros(len(ranks) + 1, bool)
+                begins[1:] = stop
+                begins[starts] = begins[starts[1:] - 1] = True
+                begin = np.flatnonzero(begins)
+                long = np.diff(begin) >= SENTENCE_WORDS
+                home = np.searchsorted(starts, begin[:-1], "right") - 1
+                flat = list(chain.from_iterable(texts))
+                keys = [sentence_key(flat[i:j]) for i, j in zip(begin[:-1][long].tolist(), begin[1:][long].tolist(), strict=True)]
+                at_home = pa.array(first + home[long])
+                yield rows_of(batch[0].take(at_home), keys, batch[2].take(at_home).cast(pa.int64()),
+                              np.add.reduceat(scores, begin[:-1])[long])
+                plainly = own.new_sentence * np.bincount(home[~long], minlength=len(texts))
                 yield pa.RecordBatch.from_arrays([
                     batch[0].slice(first, len(texts)), pa.nulls(len(texts), pa.binary()), pa.nulls(len(texts), pa.int64()),
                     pa.array(np.diff(starts)), pa.array(np.add.reduceat(known.astype(np.int64), cut)),
                     pa.array(np.add.reduceat(np.where(known, plain[ranks], 0.0), cut)),
                     pa.array(np.add.reduceat(scores, cut) + plainly)], names)
-                if keys:
-                    at_home = pa.array(home, pa.int64())
-                    yield rows_of(batch[0].take(at_home), keys, batch[2].take(at_home).cast(pa.int64()),
-                                  np.add.reduceat(scores, begin)[::2])
 
     rows = docs.select("doc_id", "text", F.coalesce(F.lit(False) if learned is None else learned, F.lit(False)).alias("learned"))
     parts = materialize(rows.mapInArrow(
