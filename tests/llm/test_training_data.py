@@ -54,7 +54,7 @@ def test_empty_tables(spark):
     assert mixing.mix_documents(none).count() == 0
     model, counts = language_model.train(none)
     assert language_model.score_texts(none, model, counts).count() == 0
-    assert fingerprints.fingerprints(none, fingerprints.lexicon(none), ["doc_id"]).count() == 0
+    assert fingerprints.fingerprints(none, fingerprints.lexicon(none)).count() == 0
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.toxicity_scores(none, toxicity.fit(none, labels)).count() == 0
 
@@ -163,5 +163,25 @@ def test_toxicity_and_language_model_on_held_out_texts(spark):
 
 def test_equal_texts_have_equal_fingerprints(spark):
     docs = _docs(spark, ODD_TEXTS)
-    found = {r.doc_id: r.text_fingerprint for r in fingerprints.fingerprints(docs, fingerprints.lexicon(docs), ["doc_id"]).collect()}
+    found = {r.doc_id: r.text_fingerprint for r in fingerprints.fingerprints(docs, fingerprints.lexicon(docs)).collect()}
     assert len(found) == len(ODD_TEXTS) and found[0] == found[1] and found[8] == found[9] != found[7]
+
+
+def test_fingerprints_depend_on_the_terms_of_the_lexicon_alone(spark):
+    rng = random.Random(5)
+    words = [f"term{i}" for i in range(1500)]
+    texts = [" ".join(rng.sample(words, 100)) for _ in range(40)]
+    texts += [texts[0].upper() + " once-only", texts[1].replace(" ", "\n"), texts[2] + " " + texts[2]]
+    docs = _docs(spark, texts)
+    counts = {w: sum(w in t.lower().split() for t in texts) for w in words + ["once-only"]}
+    terms = fingerprints.lexicon(docs)
+    kept = {h for slot in terms.first().slots for h in slot}
+    hashes = spark.createDataFrame([(w,) for w in counts], "w string").select("w", F.xxhash64("w").alias("h")).collect()
+    assert kept == {r.h for r in hashes if 2 <= counts[r.w] <= max(2, fingerprints.MOST_SHARE * len(texts))}
+    marked = fingerprints.fingerprints(docs, terms)
+    assert marked.columns == [*docs.columns, "text_fingerprint"]
+    # the lexicon stays a subquery and is never a column of the rows
+    assert "_lexicon" not in marked._jdf.queryExecution().executedPlan().toString()
+    found = {r.doc_id: r.text_fingerprint for r in marked.collect()}
+    assert found[40] == found[0] and found[41] == found[1] and found[42] == found[2]
+    assert len({found[i] for i in range(40)}) == 40

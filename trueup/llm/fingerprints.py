@@ -20,57 +20,61 @@ LEAST_SHARE, MOST_SHARE = 0.0005, 0.1
 SUBSETS = 16
 _LEVELS = 3
 _HEX = 6
+#: The lexicon is a table of this many slots; the highest bits of a term's hash name its slot.
+_SLOT_BITS = 16
 
 
 def _terms(text: str) -> Column:
-    return F.array_distinct(F.split(F.lower(text), r"[\x20\x09-\x0D]+"))
+    """64-bit hashes of the distinct lower-cased words of a text."""
+    words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\x20\x09-\x0D]+")
+    return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
+
+
+def _slot(term: Column) -> Column:
+    return F.shiftrightunsigned(term, 64 - _SLOT_BITS).cast("int")
 
 
 def lexicon(texts: DataFrame) -> DataFrame:
-    """term (64-bit hash) and code (32-bit hash) of every term in the frequency band of `texts` (text).
+    """The terms in the frequency band of `texts` (text), as one row: `slots`, an array of arrays of hashes.
 
     Counts cover all texts. In small collections a term must appear in two texts at least.
     """
-    counts = (texts.select(F.explode(_terms("text")).alias("word")).where("word <> ''")
-              .groupBy(F.xxhash64("word").alias("term")).agg(F.count(F.lit(1)).alias("texts"), F.min(F.hash("word")).alias("code")))
     total = texts.count()
-    return materialize(counts.where((F.col("texts") >= max(2, LEAST_SHARE * total)) & (F.col("texts") <= max(2, MOST_SHARE * total)))
-                       .select("term", "code"))
-
-
-def fingerprints(texts: DataFrame, terms: DataFrame, keys: list[str], columns: tuple[str, ...] = ("text",)) -> DataFrame:
-    """`keys` and, for each of the text `columns`, `<column>_fingerprint`, for every row of `texts`.
-
-    terms: as from lexicon. Keys must tell rows apart. Null counts as the empty text. Equal texts
-    have equal fingerprints; a text without any term of the lexicon is fingerprinted as a whole.
+    terms = (texts.select(F.explode(_terms("text")).alias("term")).where(F.col("term") != F.xxhash64(F.lit("")))
+             .groupBy("term").agg(F.count(F.lit(1)).alias("texts"))
+             .where((F.col("texts") >= max(2, LEAST_SHARE * total)) & (F.col("texts") <= max(2, MOST_SHARE * total))))
+    slots = terms.groupBy(_slot(F.col("term")).alias("slot")).agg(F.collect_list("term").alias("terms"))
+    every_slot = texts.sparkSession.range(1 << _SLOT_BITS).select(F.col("id").cast("int").alias("slot"))
+    slots = every_slot.join(slots, "slot", "left").select(
+        "slot", F.coalesce("terms", F.array().cast("array<bigint>")).alias("terms"))
+    return materialize(slots.agg(F.sort_array(F.collect_list(F.struct("slot", "terms")))["terms"].alias("slots")))
+
+
+def fingerprints(texts: DataFrame, terms: DataFrame, columns: tuple[str, ...] = ("text",)) -> DataFrame:
+    """`texts` and, for each of its text `columns`, `<column>_fingerprint`.
+
+    terms: as from lexicon. Null counts as the empty text. Equal texts have equal fingerprints; a
+    text without any term of the lexicon is fingerprinted as a whole. Rows stay where they are:
+    the lexicon is bounded (see LEAST_SHARE) and comes to them as a scalar subquery.
     """
-    # The empty term has no code but a place in the lexicon, and so keeps a row for every text.
-    known = terms.unionByName(terms.sparkSession.range(1).select(
-        F.xxhash64(F.lit("")).alias("term"), F.lit(None).cast("int").alias("code")))
-    none = F.array(F.lit(""))
-    words = texts.select(*keys, *[F.xxhash64(F.coalesce(c, F.lit(""))).alias(f"_whole{i}") for i, c in enumerate(columns)],
-                         F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.array_union(none, F.coalesce(_terms(c), none)).alias("words"))
-                                             for i, c in enumerate(columns)])).alias("_version"))
-    wholes = [f"_whole{i}" for i in range(len(columns))]
-    # The lexicon is bounded (see LEAST_SHARE); terms outside it go before anything is shuffled.
-    marks = (words.select(*keys, *wholes, F.col("_version.i").alias("_i"), F.explode("_version.words").alias("_word"))
-             .withColumn("term", F.xxhash64("_word")).join(F.broadcast(known), "term").groupBy(*keys, *wholes)
-             .agg(*[F.array_sort(F.collect_set(F.when(F.col("_i") == i, F.col("code")))).alias(f"_codes{i}")
-                    for i in range(len(columns))]))
-    for i in range(len(columns)):
-        # Each level keeps an eighth of the terms of the level before.
-        marks = marks.withColumn("_level0", F.expr(
-            f"transform(sequence(0, {SUBSETS - 1}), i -> filter(_codes{i}, c -> pmod(hash(c, i, 0), 8) = 0))"))
+    for column in columns:
+        # Each of these steps uses the lexicon's column once, so that the optimizer puts the subquery
+        # in its place and no row carries a copy.
+        found = texts.withColumns({"_terms": _terms(column), "_lexicon": terms.scalar()}).withColumn(
+            "_terms", F.sort_array(F.filter("_terms", lambda t: F.array_contains(F.get("_lexicon", _slot(t)), t)))).drop("_lexicon")
+        # Three bits of a term's hash say whether it is in a subset; each further level keeps an eighth of the terms.
+        found = found.withColumn("_level0", F.array(*[
+            F.expr(f"filter(_terms, t -> (t & {7 << 3 * i}L) = 0)") for i in range(SUBSETS)]))
         for n in range(1, _LEVELS):
-            marks = marks.withColumn(f"_level{n}", F.expr(
-                f"transform(_level{n - 1}, (codes, i) -> filter(codes, c -> pmod(hash(c, i, {n}), 8) = 0))"))
-        hashed = " || ".join(
-            f"array_join(transform(_level{n}, codes -> if(size(codes) = 0, repeat('-', {_HEX}), "
-            f"right(hex(xxhash64(codes)), {_HEX}))), '')" for n in range(_LEVELS))
-        marks = marks.withColumn(f"_marks{i}", F.expr(hashed))
-    return marks.select(*keys, *[
-        F.when(F.regexp_like(f"_marks{i}", F.lit("[^-]")), F.col(f"_marks{i}")).otherwise(F.hex(f"_whole{i}"))
-        .alias(f"{c}_fingerprint") for i, c in enumerate(columns)])
+            found = found.withColumn(f"_level{n}", F.expr(
+                f"transform(_level{n - 1}, (terms, i) -> filter(terms, t -> pmod(hash(t, i, {n}), 8) = 0))"))
+        found = found.withColumn("_marks", F.expr(" || ".join(
+            f"array_join(transform(_level{n}, terms -> if(size(terms) = 0, repeat('-', {_HEX}), "
+            f"right(hex(xxhash64(terms)), {_HEX}))), '')" for n in range(_LEVELS))))
+        whole = F.hex(F.xxhash64(F.coalesce(column, F.lit(""))))
+        texts = found.withColumn(f"{column}_fingerprint", F.when(F.regexp_like("_marks", F.lit("[^-]")), F.col("_marks")).otherwise(whole)
+                                 ).drop("_terms", "_marks", *[f"_level{n}" for n in range(_LEVELS)])
+    return texts
 
 
 def likeness(a: str, b: str) -> Column:
