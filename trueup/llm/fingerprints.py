@@ -62,18 +62,20 @@ def fingerprints(texts: DataFrame, terms: DataFrame, columns: tuple[str, ...] =
         # in its place and no row carries a copy.
         found = texts.withColumns({"_terms": _terms(column), "_lexicon": terms.scalar()}).withColumn(
             "_terms", F.sort_array(F.filter("_terms", lambda t: F.array_contains(F.get("_lexicon", _slot(t)), t)))).drop("_lexicon")
-        # Three bits of a term's hash say whether it is in a subset; each further level keeps an eighth of the terms.
+        # Bits of a term's hash say which subsets it is in: two name a quarter of the lexicon, and a further one halves
+        # that for each of the quarter's four subsets. Each later level keeps an eighth of the terms by bits of its own.
+        found = found.withColumn("_quarters", F.array(*[F.expr(f"filter(_terms, t -> (t & 3L) = {q}L)") for q in range(4)]))
         found = found.withColumn("_level0", F.array(*[
-            F.expr(f"filter(_terms, t -> (t & {7 << 3 * i}L) = 0)") for i in range(SUBSETS)]))
+            F.expr(f"filter(_quarters[{i // 4}], t -> (t & {4 << i % 4}L) = 0)") for i in range(SUBSETS)]))
         for n in range(1, _LEVELS):
-            found = found.withColumn(f"_level{n}", F.expr(
-                f"transform(_level{n - 1}, (terms, i) -> filter(terms, t -> pmod(hash(t, i, {n}), 8) = 0))"))
+            found = found.withColumn(f"_level{n}", F.array(*[
+                F.expr(f"filter(_level{n - 1}[{i}], t -> (t & {7 << 12 * n - 6 + 3 * (i % 4)}L) = 0)") for i in range(SUBSETS)]))
         found = found.withColumn("_marks", F.expr(" || ".join(
             f"array_join(transform(_level{n}, terms -> if(size(terms) = 0, repeat('-', {_HEX}), "
             f"right(hex(xxhash64(terms)), {_HEX}))), '')" for n in range(_LEVELS))))
         whole = F.hex(F.xxhash64(F.coalesce(column, F.lit(""))))
         texts = found.withColumn(f"{column}_fingerprint", F.when(F.regexp_like("_marks", F.lit("[^-]")), F.col("_marks")).otherwise(whole)
-                                 ).drop("_terms", "_marks", *[f"_level{n}" for n in range(_LEVELS)])
+                                 ).drop("_terms", "_quarters", "_marks", *[f"_level{n}" for n in range(_LEVELS)])
     return texts
 
 
