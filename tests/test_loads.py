@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 
 from trueup.plans import ingest
+from trueup.sources.loads import append_new_keys, replace_partitions
 from trueup.sources.schemas import SCHEMAS
 from tests.oracle import assert_matches_sql, rows_of_spark
 
@@ -91,3 +92,16 @@ def test_snapshot_period_replace_matches_sql(spark, request, tables, out_dir):
     # A second full delivery replaces every partition with the same rows.
     assert_matches_sql(ingest.snapshot_period_replace(spark, tables_dir, wh), tables_dir,
                        ingest.SNAPSHOT_PERIOD_REPLACE_SQL)
+
+
+def test_partitioned_loads_write_few_files(spark, out_dir):
+    rows = spark.range(4000, numPartitions=40).selectExpr("id", "id % 5 AS part")
+    for path, load in [("appended", lambda p: append_new_keys(spark, rows, p, "id", ("part",))),
+                       ("replaced", lambda p: replace_partitions(rows, p, ("part",)))]:
+        path = os.path.join(out_dir, path)
+        for _ in range(2):
+            load(path)
+            assert spark.read.parquet(path).count() == 4000
+        for part in range(5):
+            files = [f for f in os.listdir(f"{path}/part={part}") if f.endswith(".parquet")]
+            assert len(files) <= 2

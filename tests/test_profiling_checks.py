@@ -3,6 +3,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from trueup.operators.profile import column_null_counts
 from trueup.plans import ledger, profiling
 from tests.oracle import assert_matches_sql
 
@@ -53,3 +54,9 @@ def test_quantiles_are_members_within_rank_error(spark, request, tables):
             ranks = [i + 1 for i, v in enumerate(amounts) if v == row[name]]
             assert ranks, (key, name)
             assert min(abs(r - q * n) for r in ranks) <= 0.01 * n + 1, (key, name)
+
+
+def test_unicode_white_space_counts_as_blank(spark):
+    df = spark.createDataFrame([("",), (" \t\n",), ("\u00a0\u2003",), ("\u3000x",), ("a",), (None,)], "name string")
+    row = column_null_counts(df, "t").first()
+    assert (row.null_count, row.blank_count) == (1, 3)

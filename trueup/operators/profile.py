@@ -24,13 +24,13 @@ def union_all(frames) -> DataFrame:
 
 
 def column_null_counts(df: DataFrame, table: str) -> DataFrame:
-    """Null and blank counts of every column (blank: string that is empty or only white space)."""
+    """Null and blank counts of every column (blank: string that is empty or only Unicode white space)."""
     aggs, entries = [], []
     for i, field in enumerate(df.schema.fields):
         c = F.col(f"`{field.name}`")
         aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
         if isinstance(field.dataType, T.StringType):
-            aggs.append(F.count_if(c.rlike("^[ \\t\\n\\r\\f\\x0B]*$")).alias(f"b{i}"))
+            aggs.append(F.count_if(c.rlike("^(?U)\\s*$")).alias(f"b{i}"))
             blank = F.col(f"b{i}")
         else:
             blank = F.lit(None).cast("bigint")

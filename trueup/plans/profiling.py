@@ -168,7 +168,7 @@ PROFILE_NULL_ROWS_SQL = _sql_union([
 PROFILE_COLUMN_NULLS_SQL = _sql_union([
     f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, "
     f"count(*) FILTER (WHERE {f.name} IS NULL) AS null_count, "
-    + (f"count(*) FILTER (WHERE regexp_matches({f.name}, '^[ \\t\\n\\r\\f\\v]*$')) AS blank_count "
+    + (f"count(*) FILTER (WHERE regexp_matches({f.name}, '^[\\s\\v\\x85\\p{{Z}}]*$')) AS blank_count "
        if f.dataType.typeName() == "string" else "CAST(NULL AS BIGINT) AS blank_count ")
     + f"FROM {t}" for t in AUDIT_TABLES for f in _columns(t)])
 

@@ -33,6 +33,14 @@ def read_if_exists(spark: SparkSession, path: str, schema: T.StructType) -> Data
         raise
 
 
+def _gathered(rows: DataFrame, partition_by) -> DataFrame:
+    """`rows` with those of a partition brought together, so that each partition gets few files.
+
+    Adaptive execution still splits a large partition over several tasks.
+    """
+    return rows.hint("rebalance", *partition_by)
+
+
 def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, key: str,
                     partition_by=()) -> None:
     """Append the rows of `rows` whose `key` is not yet in the table at `path`.
@@ -44,7 +52,7 @@ def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, key: str,
     existing = read_if_exists(spark, path, rows.schema)
     if existing is not None:
         rows = rows.join(existing.select(key), key, "left_anti")
-    writer = rows.write.mode("append")
+    writer = (_gathered(rows, partition_by) if partition_by else rows).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -52,5 +60,5 @@ def append_new_keys(spark: SparkSession, rows: DataFrame, path: str, key: str,
 
 def replace_partitions(rows: DataFrame, path: str, partition_by) -> None:
     """Write `rows` into the table at `path`, replacing only the partitions they have rows for."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_gathered(rows, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by).parquet(path))
