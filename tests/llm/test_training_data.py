@@ -185,3 +185,27 @@ def test_fingerprints_depend_on_the_terms_of_the_lexicon_alone(spark):
     found = {r.doc_id: r.text_fingerprint for r in marked.collect()}
     assert found[40] == found[0] and found[41] == found[1] and found[42] == found[2]
     assert len({found[i] for i in range(40)}) == 40
+
+
+@pytest.mark.parametrize("edits", [0, 1])
+def test_large_groups_of_copies_keep_their_terms(spark, edits):
+    rng = random.Random(6)
+    words = [f"term{i}" for i in range(3000)]
+    texts = [" ".join(["the", *rng.sample(words, 100)]) for _ in range(200)]
+    copied = [f"copied{i}" for i in range(100)]
+    for i in range(100):
+        text = list(copied)
+        for _ in range(edits):
+            text[rng.randrange(100)] = rng.choice(words)
+        texts.append(" ".join(text))
+    texts.append(" ".join([*copied[:90], "edited"]))
+    docs = _docs(spark, texts)
+    terms = fingerprints.lexicon(docs)
+    kept = {h for slot in terms.first().slots for h in slot}
+    the, first = spark.range(1).select(F.xxhash64(F.lit("the")), F.xxhash64(F.lit("copied0"))).first()
+    assert the not in kept and first in kept
+    found = fingerprints.fingerprints(docs, terms)
+    last = found.where("doc_id = 300").select(F.col("text_fingerprint").alias("last"))
+    likeness = [r.likeness for r in found.where("doc_id between 200 and 299").crossJoin(last).select(
+        fingerprints.likeness("text_fingerprint", "last").alias("likeness")).collect()]
+    assert min(likeness) > 0.2

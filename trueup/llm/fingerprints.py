@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from trueup.operators.lineage import materialize
 
-#: Share of all texts that a kept term appears in, at least and at most. The least share bounds the
+#: Share of all different texts that a kept term appears in, at least and at most. The least share bounds the
 #: lexicon: it has no more terms than an average text has distinct ones, divided by that share.
 LEAST_SHARE, MOST_SHARE = 0.0005, 0.1
 #: Random subsets of each size; a term is in one of them with probability 1/8, 1/64 and 1/512.
@@ -22,27 +22,51 @@ _LEVELS = 3
 _HEX = 6
 #: The lexicon is a table of this many slots; the highest bits of a term's hash name its slot.
 _SLOT_BITS = 16
+#: Words behind a term that tell whether it stands in a copied passage.
+_PASSAGE = 4
+
+
+def _words(text: str) -> Column:
+    return F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\x20\x09-\x0D]+")
 
 
 def _terms(text: str) -> Column:
     """64-bit hashes of the distinct lower-cased words of a text."""
-    words = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\x20\x09-\x0D]+")
-    return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
+    return F.array_distinct(F.transform(_words(text), lambda word: F.xxhash64(word)))
 
 
 def _slot(term: Column) -> Column:
     return F.shiftrightunsigned(term, 64 - _SLOT_BITS).cast("int")
 
 
+def _copied(texts: DataFrame, common: DataFrame, most: float) -> DataFrame:
+    """Those of the `common` terms (term, texts) that are common only because near copies repeat them.
+
+    A term of the language stands before other words in each text; in near copies, the same words
+    follow it. So the different passages behind a term tell in how many independent texts it is.
+    """
+    words = texts.select(F.transform(_words("text"), lambda word: F.xxhash64(word)).alias("words"))
+    behind = ", ".join(f"get(words, i + {n})" for n in range(1, _PASSAGE + 1))
+    places = words.select(F.explode(F.expr(
+        f"transform(words, (w, i) -> struct(w as term, xxhash64({behind}) as passage))")).alias("place"))
+    return (places.select("place.*").join(F.broadcast(common), "term")
+            .groupBy("term").agg(F.approx_count_distinct("passage", 0.02).alias("passages"), F.first("texts").alias("texts"))
+            .where((F.col("passages") <= most) & (2 * F.col("passages") < F.col("texts"))).select("term"))
+
+
 def lexicon(texts: DataFrame) -> DataFrame:
     """The terms in the frequency band of `texts` (text), as one row: `slots`, an array of arrays of hashes.
 
-    Counts cover all texts. In small collections a term must appear in two texts at least.
+    Equal texts count once, and near copies do not make a term too common, so that large groups of
+    copies keep their terms. In small collections a term must appear in two different texts at least.
     """
-    total = texts.count()
-    terms = (texts.select(F.explode(_terms("text")).alias("term")).where(F.col("term") != F.xxhash64(F.lit("")))
-             .groupBy("term").agg(F.count(F.lit(1)).alias("texts"))
-             .where((F.col("texts") >= max(2, LEAST_SHARE * total)) & (F.col("texts") <= max(2, MOST_SHARE * total))))
+    total = texts.select(F.xxhash64("text").alias("text")).distinct().count()
+    most = max(2, MOST_SHARE * total)
+    terms = materialize(
+        texts.select("text").distinct().select(F.explode(_terms("text")).alias("term")).where(F.col("term") != F.xxhash64(F.lit("")))
+        .groupBy("term").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") >= max(2, LEAST_SHARE * total)))
+    common = terms.where(F.col("texts") > most)
+    terms = terms.where(F.col("texts") <= most).select("term").unionByName(_copied(texts, common, most))
     slots = terms.groupBy(_slot(F.col("term")).alias("slot")).agg(F.collect_list("term").alias("terms"))
     every_slot = texts.sparkSession.range(1 << _SLOT_BITS).select(F.col("id").cast("int").alias("slot"))
     slots = every_slot.join(slots, "slot", "left").select(
