@@ -84,6 +84,23 @@ def test_personal_data_plain_and_disguised():
     assert personal_data.find_spans("the dot is at the end, one or two") == []
 
 
+@pytest.mark.parametrize("text, kind, plain", [
+    ("j\u043ehn@example.com", "email", (2, 16)),  # a Cyrillic letter in the local part
+    ("john@example.c\u043em", "email", (0, 14)),
+    ("+1 555 555 01\uff10\uff10", "phone", (0, 13)),  # full-width digits at the end
+    ("+1 555 \uff15\uff15\uff15 0100", "phone", None),
+    ("10.0.0.1\uff12", "ip", (0, 8))])
+def test_disguised_identifiers_around_plain_fragments(spark, out_dir, text, kind, plain):
+    # the identifiers are made up for this test
+    whole = (kind, 4, 4 + len(text), False)
+    fragment = [(kind, 4 + plain[0], 4 + plain[1], True)] if plain else []
+    line = f"to: {text}; bye"
+    assert sorted(personal_data.find_spans(line)) == sorted([whole, *fragment])
+    assert personal_data.mask(line) == f"to: [{kind}]; bye"
+    _docs(spark, [line]).write.parquet(f"{out_dir}/documents.parquet")
+    assert personal_data.document_personal_data(spark, out_dir).first()[f"n_{kind}"] == 1
+
+
 def test_archives_round_trip_from_any_split(spark, out_dir):
     long = "".join(random.Random(2).choice("abcdefgh<> ") for _ in range(300_000))
     pages = [(1, "http://a/", long), (2, None, long), (3, "http://b/\r\nX: y", None), (4, "", "short"), (5, "u", "short"), (0, "z", long + "é")]

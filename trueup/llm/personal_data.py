@@ -115,11 +115,18 @@ def normalise(text: str) -> tuple[str, list[int], list[tuple[int, int, bool]]]:
 def find_spans(text: str) -> list[tuple[str, int, int, bool]]:
     """(kind, start, end, plain?) of every identifier, ordered by kind, then start.
 
-    Disguised ones count if undoing a disguise changed them and no plain one overlaps them.
+    Disguised ones count if undoing a disguise changed them and they reach beyond the plain ones they
+    overlap: those are then fragments of them, and are reported, too.
     """
     plain = plain_spans(text)
     found = [(*span, True) for span in plain]
     if _HINT.search(text):
+        covered: list[list[int]] = []
+        for start, end in sorted(span[1:] for span in plain):
+            if covered and start <= covered[-1][1]:
+                covered[-1][1] = max(covered[-1][1], end)
+            else:
+                covered.append([start, end])
         new, starts, sources = normalise(text)
         for kind, a, b in plain_spans(new):
             first, last = bisect_right(starts, a) - 1, bisect_right(starts, b - 1) - 1
@@ -129,13 +136,14 @@ def find_spans(text: str) -> list[tuple[str, int, int, bool]]:
             start = start if changed else start + a - starts[first]
             _, end, changed = sources[last]
             end = end if changed else sources[last][0] + b - starts[last]
-            if all(end <= s or e <= start for _, s, e in plain):
+            before = bisect_right(covered, start, key=lambda c: c[0])
+            if not before or covered[before - 1][1] < end:
                 found.append((kind, start, end, False))
     return sorted(found, key=lambda s: (KINDS.index(s[0]), s[1], s[2]))
 
 
 def mask(text: str) -> str:
-    """The text with every identifier replaced by its kind in square brackets."""
+    """The text with every identifier replaced by its kind in square brackets; overlapping ones are replaced as one."""
     out, done = [], 0
     for kind, start, end, _ in sorted(find_spans(text), key=lambda s: (s[1], -s[2])):
         if start >= done:
@@ -179,11 +187,16 @@ def mask_documents(docs: DataFrame) -> DataFrame:
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per document: identifiers by kind, a digest of the plainly written ones, and all spans as text."""
+    """Per document: identifiers by kind, a digest of the plainly written ones, and all spans as text.
+
+    A plain fragment and the disguised identifier around it count as one.
+    """
     spans = personal_data_spans(load(spark, tables_dir, "documents"))
     joined = "concat_ws(',', transform({}, s -> concat_ws(':', s.kind, s.start, s.end)))"
     return spans.select(
         "doc_id",
-        *[F.expr(f"cast(size(filter(spans, s -> s.kind = '{k}')) as bigint)").alias(f"n_{k}") for k in KINDS],
+        *[F.expr(f"aggregate(filter(spans, s -> s.kind = '{k}'), struct(0L as n, 0 as done), (found, s) -> struct("
+                 "found.n + if(s.start >= found.done, 1L, 0L) as n, greatest(found.done, s.end) as done), found -> found.n)"
+                 ).alias(f"n_{k}") for k in KINDS],
         F.sha2(F.expr(joined.format("filter(spans, s -> s.plain)")), 256).alias("base_sha256"),
         F.expr(joined.format("spans")).alias("spans"))
