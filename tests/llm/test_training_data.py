@@ -226,3 +226,24 @@ def test_large_groups_of_copies_keep_their_terms(spark, edits):
     likeness = [r.likeness for r in found.where("doc_id between 200 and 299").crossJoin(last).select(
         fingerprints.likeness("text_fingerprint", "last").alias("likeness")).collect()]
     assert min(likeness) > 0.2
+
+
+def test_words_beyond_the_lexicon_are_scored_by_their_counts(spark, monkeypatch):
+    rng = random.Random(7)
+    words = ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(9)) for _ in range(6000)]
+    docs = _docs(spark, [" ".join(rng.sample(words, 500)) for _ in range(60)] + ["Kept as a whole here. " + words[0]] * 2)
+    held_out = _docs(spark, [" ".join(rng.sample(words, 500)), "kept as a whole here. " + words[0], "unheardof " + words[1]])
+
+    def scores():
+        model, counts = language_model.train(docs)
+        return [r.score for r in language_model.score_texts(held_out, model, counts).orderBy("doc_id").collect()]
+
+    listed = scores()
+    # the most frequent words still have codes; all others are looked up in the table of counts
+    monkeypatch.setattr(language_model, "LEXICON_WORDS", language_model.CODES - 1)
+    assert scores() == pytest.approx(listed, rel=1e-6)
+
+
+def test_contexts_grow_with_the_training_texts():
+    sizes = [language_model.Model([], np.zeros(0, np.int64), tokens, 0, 0).contexts[-1] for tokens in (0, 10**6, 10**8, 10**10)]
+    assert sizes[0] == sizes[1] == language_model.CONTEXTS < sizes[2] < sizes[3]

@@ -4,8 +4,9 @@ The most frequent words have codes of a few bits or more, the shorter the more f
 predicted from counts in several contexts: none, the last very frequent word, the last two of them,
 and the last word. The predictions are mixed by weights that the bit's depth selects, learned online
 over the training texts, and the result is refined by a table of how often such predictions came
-true. Counts for contexts go to tables of fixed size by hashes. All other words share one code and
-follow it by their own count or, if they are rare, letter by letter.
+true. Counts for contexts go to tables by hashes, which have more places the more there is to learn
+from. All other words share one code and follow it by their own count or, if they are new, letter by
+letter.
 
 Sentences that training texts held before are predicted as a whole by how often they did, which
 suits quotations and copies. The counts of words and sentences cover all training texts, grow with
@@ -39,8 +40,8 @@ CODES = 1 << 12
 SENTENCE_WORDS = 4
 #: Words that serve as contexts, with one place for "none yet".
 MARKS = 64
-#: Contexts per predictor; pairs of marks and last words are hashed to that many.
-CONTEXTS = (1, MARKS, 256, 256)
+#: Least places for pairs of marks and for last words, which are hashed to them.
+CONTEXTS = 256
 
 _OTHER = CODES - 1
 #: Depths of the code tree that have weights of their own; deeper ones share the last.
@@ -82,10 +83,15 @@ class Model:
         return max(1, self.tokens - int(self.counts[:_OTHER].sum()))
 
     @property
-    def listed_share(self) -> float:
-        """How likely a word without a code is one of the lexicon; words seen once tell how many are new."""
-        listed = int(self.counts[_OTHER:].sum())
-        return min(0.99, listed / self.other_tokens, 1 - min(0.5, (self.once + 1) / (self.other_tokens + 2)))
+    def known_share(self) -> float:
+        """How likely a word without a code is in training texts; words seen once tell how many are new."""
+        return min(0.99, 1 - min(0.5, (self.once + 1) / (self.other_tokens + 2)))
+
+    @property
+    def contexts(self) -> tuple[int, ...]:
+        """Contexts per predictor. Hashed ones double whenever training tokens grow fourfold, as the tables must fit a task."""
+        hashed = max(CONTEXTS, 1 << max(0, round(np.log2(max(1, self.tokens)) / 2) - 4))
+        return 1, MARKS, hashed, hashed
 
     @property
     def discount(self) -> float:
@@ -196,7 +202,7 @@ def _codes(ranks: np.ndarray) -> np.ndarray:
     return np.where((ranks < 0) | (ranks > _OTHER), _OTHER, ranks).astype(np.int64)
 
 
-def _contexts(codes: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
+def _contexts(codes: np.ndarray, starts: np.ndarray, sizes: tuple[int, ...]) -> list[np.ndarray]:
     """The context number of each word for each predictor."""
     n = len(codes)
     begin = np.repeat(starts[:-1], np.diff(starts))
@@ -213,7 +219,7 @@ def _contexts(codes: np.ndarray, starts: np.ndarray) -> list[np.ndarray]:
     def hashed(x: np.ndarray, size: int) -> np.ndarray:
         return (((x.astype(np.uint32) * np.uint32(2654435769)) >> np.uint32(16)) % np.uint32(size)).astype(np.int64)
 
-    return [np.zeros(n, np.int64), a, hashed(a * MARKS + b, CONTEXTS[2]), hashed(before, CONTEXTS[3])]
+    return [np.zeros(n, np.int64), a, hashed(a * MARKS + b, sizes[2]), hashed(before, sizes[3])]
 
 
 def _stretched(zero: np.ndarray, one: np.ndarray) -> np.ndarray:
@@ -371,27 +377,29 @@ def train(docs: DataFrame) -> tuple[Model, DataFrame]:
     shared = spark.sparkContext.broadcast(model.packed())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = [np.zeros(c * CODES) for c in CONTEXTS]
+        sizes = unpacked(shared.value).contexts
+        tables = [np.zeros(c * CODES) for c in sizes]
         for batch in batches:
             for _, _, ranks, starts in _runs(batch[0], _frequent(shared.value)):
                 codes = _codes(ranks)
-                for table, context in zip(tables, _contexts(codes, starts), strict=True):
+                for table, context in zip(tables, _contexts(codes, starts, sizes), strict=True):
                     table += np.bincount(context * CODES + codes, minlength=len(table))
         yield _batches_of({str(i): t for i, t in enumerate(tables)})
 
-    found = _summed(docs.select("text").mapInArrow(count, "name string, data binary"), list(map(str, range(len(CONTEXTS)))))
-    model.followers = [found.get(str(i), np.zeros(c * CODES, np.float32)).reshape(c, CODES) for i, c in enumerate(CONTEXTS)]
-    model.weights = np.full((_DEPTHS, len(CONTEXTS) + 1), 0.3, np.float32)
+    found = _summed(docs.select("text").mapInArrow(count, "name string, data binary"), list(map(str, range(len(model.contexts)))))
+    model.followers = [found.get(str(i), np.zeros(c * CODES, np.float32)).reshape(c, CODES) for i, c in enumerate(model.contexts)]
+    model.weights = np.full((_DEPTHS, len(model.contexts) + 1), 0.3, np.float32)
     model.weights[:, -1] = 0
     counted = spark.sparkContext.broadcast(model.packed())
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, tree = unpacked(counted.value).weights.copy(), _tree(counted.value)
+        own, tree = unpacked(counted.value), _tree(counted.value)
+        weights = own.weights.copy()
         hits, tokens = np.zeros((_DEPTHS, _BUCKETS, 2)), 0
         for batch in batches:
             for _, _, ranks, starts in _runs(batch[0], _frequent(counted.value)):
                 codes = _codes(ranks)
-                _learn(tree, weights, codes, _contexts(codes, starts), hits)
+                _learn(tree, weights, codes, _contexts(codes, starts, own.contexts), hits)
                 tokens += len(ranks)
         yield _batches_of({"weights": weights.ravel() * float(tokens), "tokens": np.array([tokens]), "hits": hits.ravel()})
 
@@ -410,8 +418,8 @@ def _other_scores(model: Model) -> np.ndarray:
     scores = np.zeros(len(model.words) + 1)
     rare = model.words[_OTHER:]
     if rare:
-        share, counts = model.listed_share, model.counts[_OTHER:]
-        scores[_OTHER:-1] = np.log10(share * counts / counts.sum() + (1 - share) * 10 ** spelling_scores(model.letters, rare))
+        share, counts = model.known_share, model.counts[_OTHER:]
+        scores[_OTHER:-1] = np.log10(share * counts / model.other_tokens + (1 - share) * 10 ** spelling_scores(model.letters, rare))
     return scores
 
 
@@ -430,25 +438,24 @@ def score_texts(docs: DataFrame, model: Model, counts: DataFrame, learned: Colum
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, tree, odds = unpacked(shared.value), _tree(shared.value), _odds(shared.value)
         plain, other = np.r_[np.log10(own.counts + 1.0) - base, 0], _other_scores(own)
-        unlisted, full_stop = np.log10(1 - own.listed_share), np.array([*[w.endswith(b".") for w in own.words], False])
-        names = ["doc_id", "word", "times", "n_tokens", "n_known", "base_score", "score"]
+        unlisted, full_stop = np.log10(1 - own.known_share), np.array([*[w.endswith(b".") for w in own.words], False])
+        names = ["doc_id", "word", "sentence", "times", "n_tokens", "n_known", "base_score", "score"]
 
-        def rows_of(ids: pa.Array, words: list[bytes], times: list[int], scores: np.ndarray | None) -> pa.RecordBatch:
+        def rows_of(ids: pa.Array, words: list[bytes], sentences: list[int], times: list[int], scores: np.ndarray) -> pa.RecordBatch:
             none = pa.nulls(len(ids), pa.int64())
             return pa.RecordBatch.from_arrays([
-                ids, pa.array(words, pa.binary()), pa.array(times, pa.int64()), none, none, pa.nulls(len(ids), pa.float64()),
-                pa.nulls(len(ids), pa.float64()) if scores is None else pa.array(scores)], names)
+                ids, pa.array(words, pa.binary()), pa.array(sentences, pa.int64()), pa.array(times, pa.int64()), none, none,
+                pa.nulls(len(ids), pa.float64()), pa.array(scores, pa.float64())], names)
 
         for batch in batches:
             for first, texts, ranks, starts in _runs(batch[1], _lexicon(shared.value)):
                 known, codes, cut = ranks >= 0, _codes(ranks), starts[:-1]
-                scores = code_scores(own, tree, odds, codes, _contexts(codes, starts)) + other[ranks]
+                scores = code_scores(own, tree, odds, codes, _contexts(codes, starts, own.contexts)) + other[ranks]
                 away = np.flatnonzero(~known)
                 rows = np.searchsorted(starts, away, "right") - 1
                 words = [texts[r][i] for r, i in zip(rows.tolist(), (away - starts[rows]).tolist(), strict=True)]
-                scores[away] += unlisted + spelling_scores(own.letters, words)
-                rare = Counter(zip(rows.tolist(), words, strict=True))
-                yield rows_of(batch[0].take(pa.array([first + r for r, _ in rare], pa.int64())), [w for _, w in rare], list(rare.values()), None)
+                spelled = spelling_scores(own.letters, words)
+                scores[away] += unlisted + spelled
 
                 # the same sentences as in sentences_of
                 stop = full_stop[ranks]
@@ -461,28 +468,46 @@ def score_texts(docs: DataFrame, model: Model, counts: DataFrame, learned: Colum
                 home = np.searchsorted(starts, begin[:-1], "right") - 1
                 flat = list(chain.from_iterable(texts))
                 keys = [sentence_key(flat[i:j]) for i, j in zip(begin[:-1][long].tolist(), begin[1:][long].tolist(), strict=True)]
+                names_of = np.zeros(len(long), np.int64)
+                names_of[long] = np.frombuffer(b"".join(k[1:] for k in keys), np.int64)
                 at_home = pa.array(first + home[long])
-                yield rows_of(batch[0].take(at_home), keys, batch[2].take(at_home).cast(pa.int64()),
+                yield rows_of(batch[0].take(at_home), keys, names_of[long], batch[2].take(at_home).cast(pa.int64()),
                               np.add.reduceat(scores, begin[:-1])[long])
+                inside = names_of[np.searchsorted(begin, away, "right") - 1].tolist()
+                rare = Counter(zip(rows.tolist(), words, inside, strict=True))
+                spelling = dict(zip(words, spelled.tolist(), strict=True))
+                yield rows_of(batch[0].take(pa.array([first + r for r, _, _ in rare], pa.int64())), [w for _, w, _ in rare],
+                              [s for _, _, s in rare], list(rare.values()), [spelling[w] for _, w, _ in rare])
                 plainly = own.new_sentence * np.bincount(home[~long], minlength=len(texts))
                 yield pa.RecordBatch.from_arrays([
-                    batch[0].slice(first, len(texts)), pa.nulls(len(texts), pa.binary()), pa.nulls(len(texts), pa.int64()),
+                    batch[0].slice(first, len(texts)), pa.nulls(len(texts), pa.binary()), pa.nulls(len(texts), pa.int64()), pa.nulls(len(texts), pa.int64()),
                     pa.array(np.diff(starts)), pa.array(np.add.reduceat(known.astype(np.int64), cut)),
                     pa.array(np.add.reduceat(np.where(known, plain[ranks], 0.0), cut)),
                     pa.array(np.add.reduceat(scores, cut) + plainly)], names)
 
     rows = docs.select("doc_id", "text", F.coalesce(F.lit(False) if learned is None else learned, F.lit(False)).alias("learned"))
     parts = materialize(rows.mapInArrow(
-        scan, f"doc_id {id_type}, word binary, times long, n_tokens long, n_known long, base_score double, score double"))
+        scan, f"doc_id {id_type}, word binary, sentence long, times long, n_tokens long, n_known long, base_score double, score double"))
     # `times` of a sentence is how many of its occurrences in training are the row's own
     seen = F.coalesce(F.col("seen"), F.lit(0))
     elsewhere = seen - F.col("times")
     whole_sentence = F.log10((elsewhere - model.discount) / max(1, model.sentences[0])) - F.col("score")
+    # words outside the lexicon were spelled as if new; those that training texts hold have their count's share, too
+    share = model.known_share
+    by_count = F.log10(share * seen / model.other_tokens + (1 - share) * F.pow(F.lit(10.0), F.col("score")))
+    known_word = F.col("times") * (by_count - float(np.log10(1 - share)) - F.col("score"))
     counted = (parts.where("word is not null").join(counts.withColumnRenamed("times", "seen"), "word", "left").select(
-        "doc_id", F.lit(0).cast("long").alias("n_tokens"),
+        "doc_id", "sentence",
         F.when(~_is_sentence() & (seen > 0), F.col("times")).otherwise(0).alias("n_known"),
         F.when(~_is_sentence(), F.col("times") * (F.log10(seen + 1) - base)).otherwise(0.0).alias("base_score"),
-        F.when(~_is_sentence(), 0.0).when(elsewhere > 0, whole_sentence).otherwise(model.new_sentence).alias("score")))
+        F.when(~_is_sentence() & (seen > 0), known_word).otherwise(0.0).alias("words"),
+        F.when(~_is_sentence(), 0.0).when(elsewhere > 0, whole_sentence).otherwise(model.new_sentence).alias("score"),
+        (_is_sentence() & (elsewhere > 0)).alias("copied")))
+    # what is predicted as a whole sentence does not depend on its words
+    counted = counted.groupBy("doc_id", "sentence").agg(
+        F.sum("n_known").alias("n_known"), F.sum("base_score").alias("base_score"),
+        (F.sum("score") + F.when(F.max("copied"), 0.0).otherwise(F.sum("words"))).alias("score")).select(
+        "doc_id", F.lit(0).cast("long").alias("n_tokens"), "n_known", "base_score", "score")
     whole = parts.where("word is null").select(*counted.columns)
     return whole.unionByName(counted).groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in counted.columns[1:]])
 
