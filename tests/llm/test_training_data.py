@@ -27,13 +27,15 @@ def _groups(texts, words, percent):
     for t in texts:
         w = (t or "").encode().lower().split()
         sets.append({tuple(w[i:i + words]) for i in range(max(1, len(w) - words + 1))} if w else set())
-    root = list(range(len(sets)))
+    root, links = list(range(len(sets))), [0] * len(sets)
     for i, a in enumerate(sets):
         for j in range(i):
-            if a and 100 * len(a & sets[j]) >= percent * len(a | sets[j]) and root[i] != root[j]:
+            if a and 100 * len(a & sets[j]) >= percent * len(a | sets[j]):
+                links[i] += 1
+                links[j] += 1
                 old, new = max(root[i], root[j]), min(root[i], root[j])
                 root = [new if r == old else r for r in root]
-    return {(i, len(s), r) for i, (s, r) in enumerate(zip(sets, root))}
+    return {(i, len(s), r, n) for i, (s, r, n) in enumerate(zip(sets, root, links))}
 
 
 @pytest.mark.parametrize("words, percent", [(3, 90), (5, 80)])

@@ -62,7 +62,11 @@ def _sets(docs: DataFrame, words: int, key: str = "doc_id") -> DataFrame:
 
 
 def _small_links(docs: DataFrame, words: int, percent: int, limit: int) -> DataFrame:
-    """a, b: set keys of similar sets of at most `limit` shingles, by shared subsets."""
+    """a, b, partners: links that connect similar sets of at most `limit` shingles, by shared subsets.
+
+    partners: how many texts are similar to b by this subset; a is null where b needs no link. Two
+    similar sets share exactly one of the subsets, so the sum over b's rows counts each text once.
+    """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
@@ -76,16 +80,22 @@ def _small_links(docs: DataFrame, words: int, percent: int, limit: int) -> DataF
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in range(4)],
                                              ["set_key", "n", "common", "part"])
 
-    parts = docs.select("text").mapInArrow(scan, "set_key long, n long, common long, part long").distinct()
+    parts = docs.select("text").mapInArrow(scan, "set_key long, n long, common long, part long")
+    parts = parts.groupBy("set_key", "n", "common", "part").agg(F.count(F.lit(1)).alias("copies"))
     # of the sets with a common subset, at most one is that subset itself
     hubs = parts.groupBy("common", "part").agg(
         F.count(F.lit(1)).alias("sets"), F.min("set_key").alias("first"),
-        F.min(F.when(F.col("n") == F.col("common"), F.col("set_key"))).alias("itself")).where("sets > 1")
+        F.min(F.when(F.col("n") == F.col("common"), F.col("set_key"))).alias("itself"),
+        F.sum(F.when(F.col("n") == F.col("common"), F.col("copies")).otherwise(0)).alias("equal"),
+        F.sum(F.when(F.col("n") > F.col("common"), F.col("copies")).otherwise(0)).alias("larger")).where("sets > 1")
     all_similar = 100 * F.col("common") >= percent * (F.col("common") + 2)
     one_similar = 100 * F.col("common") >= percent * (F.col("common") + 1)
+    partners = F.when(F.col("n") == F.col("common"), F.when(one_similar, F.col("larger")).otherwise(0)).otherwise(
+        F.when(one_similar, F.col("equal")).otherwise(0) + F.when(all_similar, F.col("larger") - F.col("copies")).otherwise(0))
     return (parts.join(hubs, ["common", "part"])
-            .select(F.when(all_similar, F.col("first")).when(one_similar, F.col("itself")).alias("a"), F.col("set_key").alias("b"))
-            .where("a is not null and a <> b"))
+            .select(F.when(all_similar, F.col("first")).when(one_similar, F.col("itself")).alias("a"), F.col("set_key").alias("b"),
+                    partners.alias("partners"))
+            .where("partners > 0"))
 
 
 def _with_shared_shingles(docs: DataFrame, words: int, percent: int, least: int, ranges: int) -> DataFrame:
@@ -171,8 +181,11 @@ def _clusters(sets: DataFrame, percent: int) -> DataFrame:
         .select(F.col("node").alias("set_key"), F.col("component").alias("cluster"))
 
 
-def _compare(table: pa.Table, percent: int) -> pa.Table:
-    """Links among the sets of one block, or between two: enough of them to connect all that are similar."""
+def _compare(table: pa.Table, percent: int, limit: int) -> pa.Table:
+    """Links among the sets of one block, or between two: enough of them to connect all that are similar.
+
+    Rows without `a` say how many texts are similar to b; pairs of at most `limit` shingles are left to _small_links.
+    """
     keys, sides = table["set_key"].to_numpy(), table["side"].to_numpy()
     sets = [np.frombuffer(s.as_py(), np.uint64) for s in table["shingles"]]
     sizes = np.array(list(map(len, sets)))
@@ -181,6 +194,7 @@ def _compare(table: pa.Table, percent: int) -> pa.Table:
     order = np.argsort(names, kind="stable")
     lists, starts = owner[order], np.searchsorted(names[order], np.arange(names.max() + 2))
     root = np.arange(len(sets))
+    copies, partners = table["copies"].to_numpy(), np.zeros(len(sets), np.int64)
     links = []
     ends = np.cumsum(sizes)
     across = len(np.unique(sides)) > 1
@@ -191,15 +205,22 @@ def _compare(table: pa.Table, percent: int) -> pa.Table:
         similar[:i + 1] = False
         if across:
             similar &= sides != sides[i]
+        counted = similar & (np.maximum(sizes, sizes[i]) > limit)
+        partners[i] += copies[counted].sum()
+        partners[counted] += copies[i]
         for j in np.flatnonzero(similar):
             if root[i] != root[j]:
                 links.append((keys[i], keys[j]))
                 root[root == root[j]] = root[i]
-    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+    some = np.flatnonzero(partners)
+    return pa.table({
+        "a": pa.array([*[a for a, _ in links], *[None] * len(some)], pa.int64()),
+        "b": pa.array([*[b for _, b in links], *keys[some]], pa.int64()),
+        "partners": pa.array([*[0] * len(links), *partners[some]], pa.int64())})
 
 
-def _large_links(sets: DataFrame, percent: int) -> DataFrame:
-    """a, b: set keys of similar sets, from comparing all pairs of each cluster.
+def _large_links(sets: DataFrame, percent: int, limit: int) -> DataFrame:
+    """a, b, partners: as from _compare, for all pairs of each cluster.
 
     A cluster of m sets is dealt into about half the square root of m blocks, and each pair of blocks
     is a task of its own, so no task holds a cluster that grows with the data.
@@ -208,44 +229,47 @@ def _large_links(sets: DataFrame, percent: int) -> DataFrame:
     blocks = clusters.groupBy("cluster").agg(F.ceil(F.sqrt(F.count(F.lit(1))) / 2).cast("int").alias("blocks"))
     dealt = (clusters.join(blocks, "cluster").withColumn("side", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-             .join(sets.select("set_key", "shingles"), "set_key")
-             .select("cluster", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"), "side", "set_key", "shingles"))
-    return dealt.groupBy("cluster", "i", "j").applyInArrow(lambda t: _compare(t, percent), "a long, b long")
+             .join(sets.select("set_key", "copies", "shingles"), "set_key")
+             .select("cluster", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"), "side", "set_key", "copies", "shingles"))
+    return dealt.groupBy("cluster", "i", "j").applyInArrow(lambda t: _compare(t, percent, limit), "a long, b long, partners long")
 
 
 def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
-    """doc_id, n_shingles and component_id for every row of `docs` (doc_id, text).
+    """doc_id, n_shingles, component_id and n_links for every row of `docs` (doc_id, text).
 
     Two documents are linked if their sets of word shingles have `percent` per cent of their union in
-    common; component_id is the smallest doc_id that links lead to. A text with fewer words than a
+    common; component_id is the smallest doc_id that links lead to, and n_links how many rows a document is linked to. A text with fewer words than a
     shingle has one shingle, all its words; texts without words (null ones too) have none and are
     linked to nothing. Repeated ids count as copies where texts agree.
     """
     own = materialize(_sets(docs, words))
-    sets = own.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"))
+    sets = own.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"), F.count(F.lit(1)).alias("copies"))
     limit = small_set_limit(percent)
     least = -(-percent * (limit + 1) // 100)  # smaller sets have no partner above the limit
     total = own.agg(F.sum("n_shingles")).first()[0] or 0
     texts = docs.select("doc_id", "text")
     shared = _with_shared_shingles(texts, words, percent, least, max(1, -(-total // RANGE_SHINGLES)))
-    candidates = materialize(sets.join(shared, "set_key").select("doc_id", "set_key", "n"))
+    candidates = materialize(sets.join(shared, "set_key").select("doc_id", "set_key", "n", "copies"))
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [s.tobytes() for _, s in shingle_sets(batch[2], words)]
-            yield pa.RecordBatch.from_arrays([batch[0], batch[1], pa.array(found, pa.binary())], ["set_key", "n", "shingles"])
+            found = [s.tobytes() for _, s in shingle_sets(batch[3], words)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(found, pa.binary())], ["set_key", "n", "copies", "shingles"])
 
-    full = (texts.join(sized_broadcast(candidates), "doc_id").select("set_key", "n", "text")
-            .mapInArrow(shingles, "set_key long, n long, shingles binary"))
+    full = (texts.join(sized_broadcast(candidates), "doc_id").select("set_key", "n", "copies", "text")
+            .mapInArrow(shingles, "set_key long, n long, copies long, shingles binary"))
     full = materialize(full.dropDuplicates(["set_key"]))
-    links = _large_links(full, percent).unionByName(_small_links(texts, words, percent, limit))
-    joined = connected_components(materialize(links)).withColumnRenamed("node", "set_key")
-    named = sets.join(joined, "set_key", "left").select(
-        "set_key", F.coalesce("component", "set_key").alias("component"), "doc_id")
+    links = materialize(_large_links(full, percent, limit).unionByName(_small_links(texts, words, percent, limit)))
+    joined = connected_components(links.where("a is not null")).withColumnRenamed("node", "set_key")
+    partners = links.groupBy(F.col("b").alias("set_key")).agg(F.sum("partners").alias("partners"))
+    named = sets.join(joined, "set_key", "left").join(partners, "set_key", "left").select(
+        "set_key", F.coalesce("component", "set_key").alias("component"), "doc_id",
+        (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links"))
     first = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    named = named.join(first, "component").select("set_key", "component_id")
+    named = named.join(first, "component").select("set_key", "component_id", "n_links")
     return own.join(named, "set_key", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+        "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
