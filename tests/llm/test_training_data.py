@@ -161,6 +161,13 @@ def test_url_rules_and_distrust_against_links(spark):
     assert got[7][2:] == (None, "allow")
 
 
+def test_trust_reaches_the_end_of_long_chains(spark):
+    links = spark.createDataFrame([(f"h{i}", f"h{i + 1}", 1) for i in range(30)], "src string, dst string, links long")
+    seeds = spark.createDataFrame([("h0", 1.0, 0.0)], "host string, trust double, distrust double")
+    trust = {r.host: r.trust for r in url_trust.spread(links, seeds).collect()}
+    assert trust == pytest.approx({f"h{i}": (1 - url_trust.DAMPING) * url_trust.DAMPING ** i for i in range(31)})
+
+
 def test_toxicity_and_language_model_on_held_out_texts(spark):
     rng = random.Random(4)
     words = [f"{a}{b}" for a in ("ka", "lo", "mi", "nu") for b in ("ra", "se", "ti", "vo", "zu", "")]

@@ -24,7 +24,6 @@ RULES = (
     ("block", "com", "/de/"),
 )
 DAMPING = 0.85
-ROUNDS = 24
 #: Rounds between writing the ranks down, which also checks whether they still change.
 ROUNDS_PER_CHECK = 6
 TOLERANCE = 1e-6
@@ -54,7 +53,7 @@ def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """host, trust and distrust after spreading both over host links.
 
     links: src, dst, links; seeds: host, trust, distrust (not negative). Trust flows from src to
-    dst in proportion to links, distrust from dst to src. Hosts that nothing reaches are left out.
+    dst in proportion to links, distrust from dst to src, until ranks settle and no more hosts are reached. Hosts that nothing reaches are left out.
     """
     flows = {"trust": ("src", "dst"), "distrust": ("dst", "src")}
     steps = None
@@ -69,16 +68,17 @@ def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
     base = materialize(seeds.where("seed > 0").join(total, "kind")
                        .select("host", "kind", ((1 - DAMPING) * F.col("seed") / F.col("all")).alias("rank")))
     ranks = base
-    for done in range(ROUNDS_PER_CHECK, ROUNDS + 1, ROUNDS_PER_CHECK):
+    while True:
         earlier = ranks
         for _ in range(ROUNDS_PER_CHECK):
             moved = (steps.join(ranks.withColumnRenamed("host", "start"), ["start", "kind"])
                      .select("host", "kind", (DAMPING * F.col("part") * F.col("rank")).alias("rank")))
             ranks = base.unionByName(moved).groupBy("host", "kind").agg(F.sum("rank").alias("rank"))
         ranks = materialize(ranks)
-        change = (ranks.unionByName(earlier.withColumn("rank", -F.col("rank"))).groupBy("host", "kind")
-                  .agg(F.abs(F.sum("rank")).alias("change")).agg(F.sum("change")).first()[0])
-        if done == ROUNDS or (change or 0) < TOLERANCE:
+        change, reached = (ranks.unionByName(earlier.withColumn("rank", -F.col("rank"))).groupBy("host", "kind")
+                           .agg(F.abs(F.sum("rank")).alias("change"), F.count(F.lit(1)).alias("times"))
+                           .agg(F.sum("change"), F.count(F.when(F.col("times") == 1, 1))).first())
+        if (change or 0) < TOLERANCE and not reached:
             break
     return ranks.groupBy("host").agg(*[
         F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("rank"))), F.lit(0.0)).alias(k) for k in flows])
