@@ -35,6 +35,11 @@ def _norm(v):
     return v
 
 
+def _same(a, b):
+    """Equal, but for the last digits of a binary fraction."""
+    return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6) if isinstance(a, float) and isinstance(b, float) else a == b
+
+
 def _key(row):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
 
@@ -58,5 +63,5 @@ def assert_matches_sql(df, tables_dir, sql, ordered=False):
         got, expected = sorted(got, key=_key), sorted(expected, key=_key)
     assert len(got) == len(expected), (len(got), len(expected))
     for g, e in zip(got, expected):
-        assert g == e, (g, e)
+        assert all(map(_same, g, e)), (g, e)
     return original

@@ -29,7 +29,7 @@ def _land(table_path, folder, first, last, seed=7, extra_copies=0):
 
 
 def _run(spark, stream, folder, state_dir):
-    table_dir, checkpoint = run_folders(spark, "test", state_dir)
+    table_dir, checkpoint = run_folders(spark, "test", folder, state_dir)
     start_complete(stream, table_dir, checkpoint).awaitTermination()
     return spark.read.parquet(table_dir).select(*stream.columns)
 

@@ -37,20 +37,22 @@ def _source_rows(spark, tables_dir, period):
                     (F.col("ceded_earned_premium") - refund).alias("net_earned")))
 
 
-def warehouse_rows(spark, tables_dir, fact_table, period, system):
-    """Fact rows of one period (every period when None) and system that have an ASLOB and a policy dimension row.
+def warehouse_sums(spark, tables_dir, fact_table, period, system, keys, measures):
+    """Sums of `measures` by `keys` over facts of one period (None: all) and system that have an ASLOB and a policy.
 
-    Both dimension keys are unique, so keeping rows whose key exists equals
-    the inner join on them; the small fixed ASLOB table is broadcast after a
-    size check, the policy dimension (which grows with the data) is left to
-    the planner.
+    Both dimension keys are unique, so keeping rows whose key exists equals the inner join on them;
+    the small fixed ASLOB table is broadcast after a size check, the policy dimension is not.
+    Facts are summed per policy key before they meet the policy dimension, so that the many rows of
+    a large policy arrive there as one.
     """
     facts = read_table(spark, tables_dir, fact_table).where(F.col("source_system_key") == system)
     if period is not None:
         facts = facts.where(F.col("accounting_period_key") == period)
     aslob = sized_broadcast(read_table(spark, tables_dir, "aslob_dim").select("aslob_key"))
     policy = read_table(spark, tables_dir, "policy_dim").select("policy_key")
-    return semi_join_on(semi_join_on(facts, aslob, "aslob_key"), policy, "policy_key")
+    sums = lambda rows, by: rows.groupBy(*by).agg(*[money_sum(m).alias(m) for m in measures])
+    per_policy = sums(semi_join_on(facts, aslob, "aslob_key"), [*keys, "policy_key"])
+    return sums(semi_join_on(per_policy, policy, "policy_key"), keys)
 
 
 def ceded_source_totals(spark: SparkSession, tables_dir: str, period: int = PERIOD) -> DataFrame:
@@ -68,22 +70,21 @@ def ceded_source_by_policy(spark: SparkSession, tables_dir: str, period: int = P
         money_sum("net_earned").alias("source_earned_premium"))
 
 
-def _target_rows(spark, tables_dir, period):
-    return warehouse_rows(spark, tables_dir, "premium_facts", period, CEDED_MEDICAL_SYSTEM)
+def _target_sums(spark, tables_dir, period, keys):
+    sums = warehouse_sums(spark, tables_dir, "premium_facts", period, CEDED_MEDICAL_SYSTEM, keys,
+                          ["written_premium_amount", "earned_premium_amount"])
+    return sums.select(*keys, F.col("written_premium_amount").alias("target_written_premium"),
+                       F.col("earned_premium_amount").alias("target_earned_premium"))
 
 
 def ceded_target_totals(spark: SparkSession, tables_dir: str, period: int = PERIOD) -> DataFrame:
     """Warehouse ceded written and earned premium of the ceded medical system, one row."""
-    return _target_rows(spark, tables_dir, period).agg(
-        money_sum("written_premium_amount").alias("target_written_premium"),
-        money_sum("earned_premium_amount").alias("target_earned_premium"))
+    return _target_sums(spark, tables_dir, period, [])
 
 
 def ceded_target_by_policy(spark: SparkSession, tables_dir: str, period: int = PERIOD) -> DataFrame:
     """Warehouse ceded written and earned premium per fact policy number."""
-    return _target_rows(spark, tables_dir, period).groupBy("policy_number").agg(
-        money_sum("written_premium_amount").alias("target_written_premium"),
-        money_sum("earned_premium_amount").alias("target_earned_premium"))
+    return _target_sums(spark, tables_dir, period, ["policy_number"])
 
 
 def ceded_exceptions(source: DataFrame, target: DataFrame, period: int) -> DataFrame:
@@ -139,10 +140,7 @@ def ceded_control_totals_by_period(spark: SparkSession, tables_dir: str) -> Data
     source = (per_month.select(month_label_period_key(F.col("financial_date")).alias("accounting_period_key"),
                                "source_written_premium", "source_earned_premium")
               .where(F.col("accounting_period_key").isNotNull()))
-    target = warehouse_rows(spark, tables_dir, "premium_facts", None, CEDED_MEDICAL_SYSTEM).groupBy(
-        "accounting_period_key").agg(
-        money_sum("written_premium_amount").alias("target_written_premium"),
-        money_sum("earned_premium_amount").alias("target_earned_premium"))
+    target = _target_sums(spark, tables_dir, None, ["accounting_period_key"])
     return source.join(target, "accounting_period_key", "full").select(
         "accounting_period_key", "source_written_premium", "source_earned_premium",
         "target_written_premium", "target_earned_premium")

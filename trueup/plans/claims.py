@@ -102,20 +102,27 @@ def _target_groups(spark, tables_dir, period=None):
 
     With a period the version test uses a literal bound, which is applied to
     the versions before the join; without one, every period of the system is
-    rolled up and each fact's bound comes from its own period.
+    rolled up and each fact's bound comes from its own period. Facts are summed
+    per claim and dimension keys first, so that a claim with a large share of
+    them reaches the joins as a few rows.
     """
+    def per_claim(rows):
+        return rows.groupBy("accounting_period_key", "claim_number", "policy_key", "coverage_key",
+                            "reporting_company", "premium_state_code").agg(
+            *[money_sum(FACT_AMOUNTS[m]).alias(FACT_AMOUNTS[m]) for m in MEASURES])
+
     facts = read_table(spark, tables_dir, "claim_facts").where(
         F.col("source_system_key") == CLAIMS_SYSTEM)
     versions = read_table(spark, tables_dir, "claim_versions").where(
         F.col("loss_date_key").isNotNull()).select(
         "claim_number", key_year("loss_date_key").alias("accident_year"), "valid_from", "valid_to")
     if period is not None:
-        facts = facts.where(F.col("accounting_period_key") == period)
+        facts = per_claim(facts.where(F.col("accounting_period_key") == period))
         bound = F.lit(first_day_after_month_of(period))
         versions = versions.where((F.col("valid_from") < bound) & (bound <= F.col("valid_to")))
         joined = facts.join(versions.select("claim_number", "accident_year"), "claim_number")
     else:
-        facts = facts.withColumn("_bound", first_day_after_month("accounting_period_key"))
+        facts = per_claim(facts).withColumn("_bound", first_day_after_month("accounting_period_key"))
         joined = point_in_time_join(facts, versions, "claim_number", "_bound")
     coverage = sized_broadcast(read_table(spark, tables_dir, "coverage_dim")
                                .select("coverage_key", "product_code", "experience_product"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from trueup.functions import financial_month, money_sum
 from trueup.functions.periods import month_label_period_key
 from trueup.operators import reconcile
-from trueup.plans.ceded import CEDED_MEDICAL_SYSTEM, staging_policy_key, warehouse_rows
+from trueup.plans.ceded import CEDED_MEDICAL_SYSTEM, staging_policy_key, warehouse_sums
 from trueup.operators.lineage import materialize
 from trueup.plans.publish import publish_period_report
 from trueup.sources import read_table
@@ -46,22 +46,20 @@ def fees_source_by_policy(spark: SparkSession, tables_dir: str, period: int = PE
     return _source_rows(spark, tables_dir, period).groupBy("policy_number").agg(*_sums("source"))
 
 
-def _target_rows(spark, tables_dir, period):
-    return warehouse_rows(spark, tables_dir, "fee_facts", period, CEDED_MEDICAL_SYSTEM).select(
-        "policy_number",
-        F.col("commission_paid_amount").alias("commission"),
-        F.col("fees_amount").alias("fees"),
-        F.col("taxes_amount").alias("taxes"))
+def _target_sums(spark, tables_dir, period, keys):
+    amounts = ["commission_paid_amount", "fees_amount", "taxes_amount"]
+    sums = warehouse_sums(spark, tables_dir, "fee_facts", period, CEDED_MEDICAL_SYSTEM, keys, amounts)
+    return sums.select(*keys, *[F.col(a).alias(f"target_{m}") for a, m in zip(amounts, MEASURES)])
 
 
 def fees_target_totals(spark: SparkSession, tables_dir: str, period: int = PERIOD) -> DataFrame:
     """Warehouse commission, fees and taxes of the ceded medical system, one row."""
-    return _target_rows(spark, tables_dir, period).agg(*_sums("target"))
+    return _target_sums(spark, tables_dir, period, [])
 
 
 def fees_target_by_policy(spark: SparkSession, tables_dir: str, period: int = PERIOD) -> DataFrame:
     """Warehouse commission, fees and taxes per fact policy number."""
-    return _target_rows(spark, tables_dir, period).groupBy("policy_number").agg(*_sums("target"))
+    return _target_sums(spark, tables_dir, period, ["policy_number"])
 
 
 def fees_exceptions(source: DataFrame, target: DataFrame, period: int) -> DataFrame:
@@ -106,10 +104,7 @@ def fees_control_totals_by_period(spark: SparkSession, tables_dir: str) -> DataF
                         .select(month_label_period_key(F.col("financial_date")).alias("accounting_period_key"),
                                 *[f"source_{m}" for m in MEASURES])
                         .where(F.col("accounting_period_key").isNotNull()))
-    target = warehouse_rows(spark, tables_dir, "fee_facts", None, CEDED_MEDICAL_SYSTEM).select(
-        "accounting_period_key", F.col("commission_paid_amount").alias("commission"),
-        F.col("fees_amount").alias("fees"), F.col("taxes_amount").alias("taxes"))
-    by_target_period = target.groupBy("accounting_period_key").agg(*_sums("target"))
+    by_target_period = _target_sums(spark, tables_dir, None, ["accounting_period_key"])
     return by_source_period.join(by_target_period, "accounting_period_key", "full").select(
         "accounting_period_key", *[f"source_{m}" for m in MEASURES],
         *[f"target_{m}" for m in MEASURES])

@@ -23,15 +23,15 @@ from trueup.functions import month_text
 from trueup.sources import read_table
 from trueup.sources.loads import append_new_keys, read_if_exists, replace_partitions
 from trueup.sources.schemas import SCHEMAS
-from trueup.sources.sinks import new_run_folder, tables_root
+from trueup.sources.sinks import TABLES_DIR_CONF, job_folder
 
 NULL_AMOUNT = "null transaction_amount"
 FACT_TABLES = ("premium_facts", "claim_facts", "fee_facts")
 SNAPSHOT_KEYS = ("accounting_period_key", "source_system_key")
 
 
-def _folder(spark, table_dir, name):
-    return table_dir.rstrip("/") if table_dir else new_run_folder(tables_root(spark), name)
+def _folder(spark, table_dir, name, tables_dir):
+    return table_dir.rstrip("/") if table_dir else job_folder(spark, TABLES_DIR_CONF, "tables", name, tables_dir)
 
 
 def ingest_claim_feed(spark: SparkSession, feed: DataFrame, ledger_dir: str) -> DataFrame:
@@ -72,11 +72,11 @@ def claim_ledger_ingest(spark: SparkSession, tables_dir: str,
                         ledger_dir: str | None = None) -> DataFrame:
     """Ingest the `claim_ledger` feed of `tables_dir` into a staging ledger and return the accepted rows.
 
-    Without `ledger_dir` the ledger is written to a new folder under the
-    shared tables root, so the result holds exactly this feed.
+    Without `ledger_dir`, the session setting `trueup.tables.dir` names the folder that holds the
+    ledger, and loading again adds nothing twice. Without either, every call starts a new ledger.
     """
     feed = read_table(spark, tables_dir, "claim_ledger")
-    return ingest_claim_feed(spark, feed, _folder(spark, ledger_dir, "claim_ledger"))
+    return ingest_claim_feed(spark, feed, _folder(spark, ledger_dir, "claim_ledger", tables_dir))
 
 
 def load_premium_snapshots(spark: SparkSession, loads: DataFrame, archive_dir: str) -> DataFrame:
@@ -95,7 +95,7 @@ def premium_archive_load(spark: SparkSession, tables_dir: str,
                          archive_dir: str | None = None) -> DataFrame:
     """Load every report date of `premium_archive` into a staging archive and return the archive."""
     loads = read_table(spark, tables_dir, "premium_archive")
-    return load_premium_snapshots(spark, loads, _folder(spark, archive_dir, "premium_archive"))
+    return load_premium_snapshots(spark, loads, _folder(spark, archive_dir, "premium_archive", tables_dir))
 
 
 def replace_fact_snapshot(spark: SparkSession, table: str, snapshot: DataFrame,
@@ -130,7 +130,7 @@ def snapshot_period_replace(spark: SparkSession, tables_dir: str, warehouse_dir:
     source systems. Returns rows per table, period and source system after
     the merge.
     """
-    warehouse_dir = _folder(spark, warehouse_dir, "warehouse")
+    warehouse_dir = _folder(spark, warehouse_dir, "warehouse", tables_dir)
     for t in tables:
         replace_fact_snapshot(spark, t, read_table(spark, tables_dir, t), warehouse_dir)
     return snapshot_summary(spark, warehouse_dir, tables)

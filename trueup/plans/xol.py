@@ -71,6 +71,7 @@ def xol_source_by_line(spark: SparkSession, tables_dir: str, period: int = PERIO
 
 
 def _target_rows(spark, tables_dir, period):
+    """Warehouse XOL premium per period, company, line and policy, for policies that have a dimension row."""
     facts = read_table(spark, tables_dir, "premium_facts").where(F.col("source_system_key") == XOL_SYSTEM)
     if period is not None:
         facts = facts.where(F.col("accounting_period_key") == period)
@@ -78,8 +79,11 @@ def _target_rows(spark, tables_dir, period):
                                .select("coverage_key", "lob_type_code"))
     aslob = sized_broadcast(read_table(spark, tables_dir, "aslob_dim").select("aslob_key", "aslob_code"))
     policy = read_table(spark, tables_dir, "policy_dim").select("policy_key")
-    facts = semi_join_on(facts, policy, "policy_key")
-    return facts.join(coverage, "coverage_key").join(aslob, "aslob_key")
+    # summed per policy key first, so that the many rows of a large policy meet the policy dimension as one
+    sums = (facts.join(coverage, "coverage_key").join(aslob, "aslob_key")
+            .groupBy("accounting_period_key", "reporting_company", "aslob_code", "lob_type_code", "policy_key")
+            .agg(*[money_sum(m).alias(m) for m in ("written_premium_amount", "earned_premium_amount")]))
+    return semi_join_on(sums, policy, "policy_key")
 
 
 def _target_sums():

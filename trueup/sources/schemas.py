@@ -42,6 +42,15 @@ SCHEMAS = {
         ("ceded_exp_ref_premium", MONEY), ("ceded_producer_commission", MONEY),
         ("ceded_front_fee", MONEY), ("ceded_mgmt_fee", MONEY), ("ceded_tax", MONEY),
     ),
+    "ceded_deliveries": _schema(
+        ("delivery_row_id", _L), ("line_id", _L), ("delivered_at", _TS), ("action", _S),
+        ("financial_date", _S), ("policy_number", _S), ("ceded_written_premium", MONEY),
+        ("ceded_earned_premium", MONEY), ("ceded_exp_ref_premium", MONEY),
+    ),
+    "xol_map_deliveries": _schema(
+        ("delivered_on", _D), ("aslob_code", _S), ("common_lob_description", _S),
+        ("lob_type_code", _S),
+    ),
     "xol_premium": _schema(
         ("transaction_date", _TS), ("company_code", _S), ("aslob_code", _S),
         ("common_lob_description", _S), ("total_premium_amount", MONEY),
@@ -86,6 +95,15 @@ SCHEMAS = {
         ("coverage_key", _I), ("product_code", _S), ("experience_product", _S),
         ("lob_type_code", _S), ("subline_code", _S),
     ),
+    # business reviews
+    "businesses": _schema(
+        ("business_id", _L), ("name", _S), ("city", _S), ("postal_code", _S),
+        ("categories", T.ArrayType(_S)), ("weekly_hours", _I), ("is_open", _I), ("stars", _DBL),
+    ),
+    "reviews": _schema(
+        ("review_id", _L), ("business_id", _L), ("user_id", _L), ("review_date", _D),
+        ("stars", _I), ("text", _S),
+    ),
     # general tables used as stand-ins for the review and event data sets
     "customer": _schema(
         ("c_custkey", _L), ("c_name", _S), ("c_nationkey", _I), ("c_acctbal", _DBL),

@@ -10,6 +10,7 @@ periods untouched; the folders read back as one partitioned table.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -46,6 +47,18 @@ def tables_root(spark: SparkSession, tables_dir: str | None = None) -> str:
     return tables_dir.rstrip("/") if tables_dir else shared_dir(spark, TABLES_DIR_CONF, "tables")
 
 
+def job_folder(spark: SparkSession, conf_key: str, leaf: str, job: str, tables_dir: str) -> str:
+    """Folder of a job that keeps what it has written.
+
+    With the session setting `conf_key`, it is named for the job and the tables it reads, so that
+    running the job again goes on from there. Without it, every run starts in a folder of its own.
+    """
+    root = shared_dir(spark, conf_key, leaf)
+    if spark.conf.get(conf_key, None) is None:
+        return new_run_folder(root, job)
+    return f"{root}/{job}-{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def new_run_folder(root: str, prefix: str) -> str:
     """A folder name under `root` that no earlier run used."""
     return f"{root}/{prefix}-{uuid.uuid4().hex[:12]}"

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trueup.functions import money_sum, month_text
+from trueup.functions import money_sum, month_text, period_start_ts
 from trueup.plans.claims import PERIOD, ledger_buckets, source_buckets_sql
 from trueup.streaming.runner import run_until_caught_up, stream_table
 
@@ -31,7 +31,8 @@ def unique_transactions(ledger: DataFrame) -> DataFrame:
 
 def bucket_stream(ledger: DataFrame, period: int = PERIOD) -> DataFrame:
     """Running claims source buckets of a streaming (or batch) ledger."""
-    return ledger_buckets(unique_transactions(ledger), period)
+    in_period = ledger.where(F.col("process_date") > period_start_ts(period))
+    return ledger_buckets(unique_transactions(in_period), period)
 
 
 def claim_ledger_stream_buckets(spark: SparkSession, tables_dir: str, period: int = PERIOD,
@@ -39,7 +40,7 @@ def claim_ledger_stream_buckets(spark: SparkSession, tables_dir: str, period: in
     """Stream `claim_ledger` into running source buckets; return the buckets once caught up."""
     ledger = stream_table(spark, tables_dir, "claim_ledger")
     return run_until_caught_up(spark, bucket_stream(ledger, period), "claim_ledger_buckets",
-                               state_dir)
+                               tables_dir, state_dir)
 
 
 def paid_by_month(ledger: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ def monthly_paid_stream(spark: SparkSession, tables_dir: str,
                         state_dir: str | None = None) -> DataFrame:
     """Stream `claim_ledger` into on-time and late paid totals per month; return them once caught up."""
     ledger = stream_table(spark, tables_dir, "claim_ledger")
-    return run_until_caught_up(spark, paid_by_month(ledger), "monthly_paid", state_dir)
+    return run_until_caught_up(spark, paid_by_month(ledger), "monthly_paid", tables_dir, state_dir)
 
 
 # Reference SQL (DuckDB) for the streams' final results.

@@ -27,7 +27,7 @@ def xol_premium_stream_totals(spark: SparkSession, tables_dir: str,
                               state_dir: str | None = None) -> DataFrame:
     """Stream `xol_premium` into running totals per day and company; return them once caught up."""
     feed = stream_table(spark, tables_dir, "xol_premium")
-    return run_until_caught_up(spark, premium_by_day(feed), "xol_premium_totals", state_dir)
+    return run_until_caught_up(spark, premium_by_day(feed), "xol_premium_totals", tables_dir, state_dir)
 
 
 # Reference SQL (DuckDB) for the stream's final result.
