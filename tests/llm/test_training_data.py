@@ -187,6 +187,24 @@ def test_toxicity_and_language_model_on_held_out_texts(spark):
     assert sum(r.score for r in scored) > 1.1 * sum(r.base_score for r in scored)
 
 
+def test_toxic_texts_are_found_by_new_forms_of_known_insults(spark):
+    # insults and all other words are made up for this test
+    rng = random.Random(8)
+    endings = ["ra", "seti", "tivo", "vora", "zu", "lomi", "nuka"]
+    plain = [f"{a}{b}" for a in ("kara", "lose", "miti", "nuvo") for b in endings]
+    texts = [" ".join(rng.choice(plain) for _ in range(60)) for _ in range(600)]
+    for i in range(0, 600, 4):  # forms from 400 on are not in any labelled text
+        texts[i] += " " + rng.choice(["grumb", "snarf"]) + (rng.choice(endings) if i < 400 else "elwitz")
+    docs = _docs(spark, texts)
+    labels = docs.where("doc_id < 400").select("doc_id", (F.col("doc_id") % 4 == 0).cast("int").alias("toxic"))
+    model = toxicity.fit(docs, labels)
+    scores = {r.doc_id: r.score for r in toxicity.toxicity_scores(docs, model).collect()}
+    assert all((scores[i] >= toxicity.THRESHOLD) == (i % 4 == 0) for i in range(400, 600))
+    kept = toxicity.remove_toxic(docs.unionByName(docs.where("doc_id = 401")), model)
+    assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.where("doc_id >= 400").collect()) == sorted(
+        [401, *(i for i in range(400, 600) if i % 4)])
+
+
 def test_equal_texts_have_equal_fingerprints(spark):
     docs = _docs(spark, ODD_TEXTS)
     found = {r.doc_id: r.text_fingerprint for r in fingerprints.fingerprints(docs, fingerprints.lexicon(docs)).collect()}
