@@ -2,10 +2,10 @@
 
 Equal sets are joined first and count as one. Small sets are linked by enumerating subsets: two of
 them are similar exactly when they share a subset of a fixed size. For large sets that would be too
-many, and inverted lists are scanned instead. First an index of all shingles, cut into ranges,
-counts how many shingles of each set occur in any other set; a set with too few of them has no
-partner and is done. Among the rest, two similar sets share one of their rarest shingles, so the
-lists of these put candidates together, and all pairs of such a cluster are compared in blocks.
+many, and inverted lists are scanned instead. Whatever order shingles are put in, two similar sets
+share one of their first few; so only these are listed, in an order that puts frequent shingles
+last. Sets on one list, directly or through others, form a cluster, and its pairs are compared in
+blocks. Most texts share none of their rare shingles with another one and are never compared.
 
 Shingles and sets are told apart by 64-bit hashes.
 """
@@ -17,7 +17,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trueup.llm.components import connected_components
@@ -28,8 +28,11 @@ from trueup.operators.lineage import materialize
 
 #: Near copies, unless asked otherwise: five-word shingles, 80 per cent in common.
 WORDS, PERCENT = 5, 80
-#: Shingles in one range of the index, which one task holds.
-RANGE_SHINGLES = 1 << 21
+#: Shingles are counted together with those whose hashes begin with the same bits. The counts only
+#: order the lists, so results don't depend on them.
+COUNTED_BITS = 20
+#: Most sets in a block, but for clusters so large that copying their sets would cost more.
+BLOCK_SETS = 1024
 
 
 def small_set_limit(percent: int) -> int:
@@ -98,87 +101,72 @@ def _small_links(docs: DataFrame, words: int, percent: int, limit: int) -> DataF
             .where("partners > 0"))
 
 
-def _with_shared_shingles(docs: DataFrame, words: int, percent: int, least: int, ranges: int) -> DataFrame:
-    """set_key of each set of `least` shingles or more that has `percent` per cent of them in common with others.
+def _frequencies(texts: DataFrame, words: int) -> np.ndarray:
+    """For each group of shingles (by the first COUNTED_BITS bits), how frequent it is, on a logarithmic scale."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNTED_BITS, np.int64)
+        for batch in batches:
+            for _, shingles in shingle_sets(batch[0], words):
+                np.add.at(total, shingles >> np.uint64(64 - COUNTED_BITS), 1)
+        seen = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen])], ["part", "n"])
+
+    found = texts.select("text").mapInArrow(count, "part int, n long").groupBy("part").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(1 << COUNTED_BITS, np.uint16)
+    out[found["part"].to_numpy()] = 64 * np.log2(1 + found["n"].to_numpy())
+    return out
+
+
+def _rare_shingles(texts: DataFrame, words: int, percent: int, least: int, frequencies: np.ndarray) -> DataFrame:
+    """shingle, set_key: the first shingles of every set of at least `least`, one of which similar sets share."""
+    rest = np.uint64(64 - COUNTED_BITS)
 
-    Shingles go to ranges by their upper bits; within one, 32 more bits tell them apart, so a count
-    may be too high by a few in a million, which only costs a comparison later. Counts return to
-    the batch of texts that the sets came from and are added up there, packed.
-    """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [s for _, s in shingle_sets(batch[0], words) if len(s) >= least]
-            if not sets:
-                continue
-            keys = np.array([_set_key(s) for s in sets], np.int64)
-            name = int(mix(keys.view(np.uint64) + np.arange(len(keys), dtype=np.uint64)).sum(dtype=np.uint64).view(np.int64))
-            shingles, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), list(map(len, sets)))
-            part = ((shingles >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int32)
-            order = np.argsort(part, kind="stable")
-            low, owner = shingles[order].astype(np.uint32), owner[order]
-            ends = np.searchsorted(part[order], np.arange(ranges + 1))
-            for r in range(ranges):
-                inside = slice(ends[r], ends[r + 1])
-                own, sizes = np.unique(owner[inside], return_counts=True)
-                if len(own):
-                    yield pa.RecordBatch.from_pydict({
-                        "part": pa.array([r], pa.int32()), "batch": [name], "keys": [keys[own].tobytes()],
-                        "sizes": [sizes.astype(np.uint32).tobytes()], "shingles": [low[inside].tobytes()]})
-
-    def count(table: pa.Table) -> pa.Table:
-        keys, sizes, shingles = (np.concatenate([np.frombuffer(b.as_py(), t) for b in table[c]])
-                                 for c, t in (("keys", np.int64), ("sizes", np.uint32), ("shingles", np.uint32)))
-        sizes = sizes.astype(np.int64)
-        # copies of a set count once
-        _, first = np.unique(keys, return_index=True)
-        once = np.zeros(len(keys), bool)
-        once[first] = True
-        found, which = np.unique(shingles, return_inverse=True)
-        times = np.bincount(which[np.repeat(once, sizes)], minlength=len(found))
-        shared = np.add.reduceat((times[which] > 1).astype(np.uint32), np.r_[0, np.cumsum(sizes)[:-1]])
-        ends = np.cumsum([0, *[len(k.as_py()) // 8 for k in table["keys"]]])
-        return pa.table({"batch": table["batch"], "keys": table["keys"], "sizes": table["sizes"],
-                         "shared": [shared[a:b].astype(np.uint32).tobytes() for a, b in zip(ends, ends[1:])]})
-
-    def add(table: pa.Table) -> pa.Table:
-        keys, sizes, shared = (np.concatenate([np.frombuffer(b.as_py(), t) for b in table[c]])
-                               for c, t in (("keys", np.int64), ("sizes", np.uint32), ("shared", np.uint32)))
-        found, which = np.unique(keys, return_inverse=True)
-        # copies within the batch add to both sums alike
-        enough = 100 * np.bincount(which, shared) >= percent * np.bincount(which, sizes)
-        return pa.table({"set_key": found[enough]})
-
-    index = docs.select("text").mapInArrow(scan, "part int, batch long, keys binary, sizes binary, shingles binary")
-    counted = index.groupBy("part").applyInArrow(count, "batch long, keys binary, sizes binary, shared binary")
-    return counted.groupBy("batch").applyInArrow(add, "set_key long").distinct()
-
-
-def _clusters(sets: DataFrame, percent: int) -> DataFrame:
-    """set_key, cluster: sets that share one of their rarest shingles, directly or through others.
-
-    sets: set_key, n, shingles (binary). In the order of rarity, a similar pair has a shingle in
-    common among the first n - percent * n / 100 + 1 of either set.
-    """
-    def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for key, n, shingles in zip(*batch.columns, strict=True):
-                found = np.frombuffer(shingles.as_py(), np.int64)
-                yield pa.RecordBatch.from_pydict({
-                    "set_key": np.full(len(found), key.as_py(), np.int64), "n": np.full(len(found), n.as_py(), np.int64),
-                    "shingle": found})
-
-    shingles = sets.select("set_key", "n", "shingles").mapInArrow(flatten, "set_key long, n long, shingle long")
-    lists = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    by_set = Window.partitionBy("set_key")
-    first = F.expr(f"n - cast(ceil({percent} * n / 100) as long) + 1")
-    rare = (shingles.join(lists, "shingle")
-            .withColumn("alone", F.col("n") - F.count(F.lit(1)).over(by_set))
-            .withColumn("place", F.row_number().over(by_set.orderBy("sets", "shingle")))
-            .where(F.col("place") + F.col("alone") <= first).select("set_key", "shingle"))
-    rare = materialize(rare)
-    hubs = rare.groupBy("shingle").agg(F.min("set_key").alias("hub"))
-    return connected_components(rare.join(hubs, "shingle").select(F.col("hub").alias("a"), F.col("set_key").alias("b"))) \
-        .select(F.col("node").alias("set_key"), F.col("component").alias("cluster"))
+            found, keys = [], []
+            for _, shingles in shingle_sets(batch[0], words):
+                n = len(shingles)
+                if n >= least:
+                    first = n - -(-percent * n // 100) + 1
+                    rank = (frequencies[shingles >> rest].astype(np.uint64) << np.uint64(44)) | (shingles >> np.uint64(20))
+                    found.append(shingles[np.argsort(rank, kind="stable")[:first]])
+                    keys.append((_set_key(shingles), first))
+            if found:
+                yield pa.RecordBatch.from_pydict({"shingle": np.concatenate(found).view(np.int64),
+                                                  "set_key": np.repeat([k for k, _ in keys], [n for _, n in keys])})
+
+    return texts.select("text").mapInArrow(scan, "shingle long, set_key long").distinct()
+
+
+def _common(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two sets have in common."""
+    m, sizes = len(sets), list(map(len, sets))
+    _, names, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(m), sizes)
+    out = np.zeros((m, m), np.float32)
+    # shingles of many sets are multiplied as a matrix, the others are found through their lists
+    often = times > max(16, m // 16)
+    column = np.cumsum(often) - 1
+    kept = often[names]
+    rows, columns = owner[kept], column[names[kept]]
+    order = np.argsort(columns, kind="stable")
+    rows, columns = rows[order], columns[order]
+    width = max(1, (1 << 22) // m)
+    for start in range(0, int(often.sum()), width):
+        inside = slice(*np.searchsorted(columns, [start, start + width]))
+        block = np.zeros((m, width), np.float32)
+        block[rows[inside], columns[inside] - start] = 1
+        out += block @ block.T
+    few = ~often[names] & (times[names] > 1)
+    names, owner = names[few], owner[few]
+    order = np.argsort(names, kind="stable")
+    names, owner = names[order], owner[order]
+    for step in range(1, int(times[~often].max(initial=1))):
+        same = names[step:] == names[:-step]
+        a, b = owner[:-step][same], owner[step:][same]
+        np.add.at(out, (a, b), 1)
+        np.add.at(out, (b, a), 1)
+    return out
 
 
 def _compare(table: pa.Table, percent: int, limit: int) -> pa.Table:
@@ -186,32 +174,22 @@ def _compare(table: pa.Table, percent: int, limit: int) -> pa.Table:
 
     Rows without `a` say how many texts are similar to b; pairs of at most `limit` shingles are left to _small_links.
     """
-    keys, sides = table["set_key"].to_numpy(), table["side"].to_numpy()
+    _, once = np.unique(table["set_key"].to_numpy(), return_index=True)  # a repeated row gives a set twice
+    table = table.take(pa.array(once))
+    keys, sides, copies = (table[c].to_numpy() for c in ("set_key", "side", "copies"))
     sets = [np.frombuffer(s.as_py(), np.uint64) for s in table["shingles"]]
     sizes = np.array(list(map(len, sets)))
-    _, names = np.unique(np.concatenate(sets), return_inverse=True)
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    order = np.argsort(names, kind="stable")
-    lists, starts = owner[order], np.searchsorted(names[order], np.arange(names.max() + 2))
-    root = np.arange(len(sets))
-    copies, partners = table["copies"].to_numpy(), np.zeros(len(sets), np.int64)
-    links = []
-    ends = np.cumsum(sizes)
-    across = len(np.unique(sides)) > 1
-    for i in range(len(sets)):
-        own = names[ends[i] - sizes[i]:ends[i]]
-        common = np.bincount(np.concatenate([lists[starts[s]:starts[s + 1]] for s in own]), minlength=len(sets))
-        similar = 100 * common >= percent * (sizes[i] + sizes - common)
-        similar[:i + 1] = False
-        if across:
-            similar &= sides != sides[i]
-        counted = similar & (np.maximum(sizes, sizes[i]) > limit)
-        partners[i] += copies[counted].sum()
-        partners[counted] += copies[i]
-        for j in np.flatnonzero(similar):
-            if root[i] != root[j]:
-                links.append((keys[i], keys[j]))
-                root[root == root[j]] = root[i]
+    common = _common(sets)
+    similar = 100 * common >= percent * (sizes[:, None] + sizes - common)
+    np.fill_diagonal(similar, False)
+    if len(np.unique(sides)) > 1:
+        similar &= sides[:, None] != sides
+    partners = (similar & (np.maximum(sizes[:, None], sizes) > limit)) @ copies
+    root, links = np.arange(len(sets)), []
+    for i, j in zip(*np.nonzero(np.triu(similar))):
+        if root[i] != root[j]:
+            links.append((keys[i], keys[j]))
+            root[root == root[j]] = root[i]
     some = np.flatnonzero(partners)
     return pa.table({
         "a": pa.array([*[a for a, _ in links], *[None] * len(some)], pa.int64()),
@@ -219,47 +197,51 @@ def _compare(table: pa.Table, percent: int, limit: int) -> pa.Table:
         "partners": pa.array([*[0] * len(links), *partners[some]], pa.int64())})
 
 
-def _large_links(sets: DataFrame, percent: int, limit: int) -> DataFrame:
-    """a, b, partners: as from _compare, for all pairs of each cluster.
+def _large_links(texts: DataFrame, sets: DataFrame, words: int, percent: int, limit: int) -> DataFrame:
+    """a, b, partners: as from _compare, for all pairs of each cluster of sets.
 
-    A cluster of m sets is dealt into about half the square root of m blocks, and each pair of blocks
-    is a task of its own, so no task holds a cluster that grows with the data.
+    A large cluster is dealt into blocks, and each pair of blocks is a task of its own, so no task
+    holds a cluster that grows with the data.
     """
-    clusters = materialize(_clusters(sets, percent))
-    blocks = clusters.groupBy("cluster").agg(F.ceil(F.sqrt(F.count(F.lit(1))) / 2).cast("int").alias("blocks"))
-    dealt = (clusters.join(blocks, "cluster").withColumn("side", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
-             .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-             .join(sets.select("set_key", "copies", "shingles"), "set_key")
-             .select("cluster", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"), "side", "set_key", "copies", "shingles"))
-    return dealt.groupBy("cluster", "i", "j").applyInArrow(lambda t: _compare(t, percent, limit), "a long, b long, partners long")
+    least = -(-percent * (limit + 1) // 100)  # smaller sets have no partner above the limit
+    rare = materialize(_rare_shingles(texts, words, percent, least, _frequencies(texts, words)))
+    hubs = rare.groupBy("shingle").agg(F.min("set_key").alias("a"), F.count(F.lit(1)).alias("sets")).where("sets > 1").drop("sets")
+    links = rare.join(sized_broadcast(materialize(hubs)), "shingle").select("a", F.col("set_key").alias("b")).distinct()
+    clusters = materialize(connected_components(links).select(F.col("node").alias("set_key"), F.col("component").alias("cluster")))
+    sets_in = F.count(F.lit(1))
+    blocks = clusters.groupBy("cluster").agg(F.ceil(F.least(sets_in / BLOCK_SETS, F.sqrt(sets_in) / 2)).cast("int").alias("blocks"))
+    dealt = materialize(clusters.join(blocks, "cluster").join(sets, "set_key")
+                        .withColumn("side", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
+                        .select("doc_id", "set_key", "copies", "cluster", "blocks", "side"))
+
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [s for _, s in shingle_sets(batch[5], words)]
+            # a doc_id may stand for several texts
+            own = pa.array([len(s) > 0 and _set_key(s) == k for s, k in zip(found, batch[0].to_pylist())], pa.bool_())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:5], pa.array([s.tobytes() for s in found], pa.binary())],
+                                             ["set_key", "copies", "cluster", "blocks", "side", "shingles"]).filter(own)
+
+    full = (texts.join(sized_broadcast(dealt), "doc_id").select("set_key", "copies", "cluster", "blocks", "side", "text")
+            .mapInArrow(shingles, "set_key long, copies long, cluster long, blocks int, side int, shingles binary")
+            .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+            .select("cluster", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"), "side", "set_key", "copies", "shingles"))
+    return full.groupBy("cluster", "i", "j").applyInArrow(lambda t: _compare(t, percent, limit), "a long, b long, partners long")
 
 
 def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """doc_id, n_shingles, component_id and n_links for every row of `docs` (doc_id, text).
 
     Two documents are linked if their sets of word shingles have `percent` per cent of their union in
-    common; component_id is the smallest doc_id that links lead to, and n_links how many rows a document is linked to. A text with fewer words than a
-    shingle has one shingle, all its words; texts without words (null ones too) have none and are
+    common; component_id is the smallest doc_id that links lead to, and n_links how many rows a
+    document is linked to. A text with fewer words than a shingle has one shingle, all its words; texts without words (null ones too) have none and are
     linked to nothing. Repeated ids count as copies where texts agree.
     """
     own = materialize(_sets(docs, words))
     sets = own.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"), F.count(F.lit(1)).alias("copies"))
     limit = small_set_limit(percent)
-    least = -(-percent * (limit + 1) // 100)  # smaller sets have no partner above the limit
-    total = own.agg(F.sum("n_shingles")).first()[0] or 0
     texts = docs.select("doc_id", "text")
-    shared = _with_shared_shingles(texts, words, percent, least, max(1, -(-total // RANGE_SHINGLES)))
-    candidates = materialize(sets.join(shared, "set_key").select("doc_id", "set_key", "n", "copies"))
-
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [s.tobytes() for _, s in shingle_sets(batch[3], words)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(found, pa.binary())], ["set_key", "n", "copies", "shingles"])
-
-    full = (texts.join(sized_broadcast(candidates), "doc_id").select("set_key", "n", "copies", "text")
-            .mapInArrow(shingles, "set_key long, n long, copies long, shingles binary"))
-    full = materialize(full.dropDuplicates(["set_key"]))
-    links = materialize(_large_links(full, percent, limit).unionByName(_small_links(texts, words, percent, limit)))
+    links = materialize(_large_links(texts, sets, words, percent, limit).unionByName(_small_links(texts, words, percent, limit)))
     joined = connected_components(links.where("a is not null")).withColumnRenamed("node", "set_key")
     partners = links.groupBy(F.col("b").alias("set_key")).agg(F.sum("partners").alias("partners"))
     named = sets.join(joined, "set_key", "left").join(partners, "set_key", "left").select(
