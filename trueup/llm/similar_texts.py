@@ -2,10 +2,11 @@
 
 Equal sets are joined first and count as one. Small sets are linked by enumerating subsets: two of
 them are similar exactly when they share a subset of a fixed size. For large sets that would be too
-many, and inverted lists are scanned instead. Whatever order shingles are put in, two similar sets
-share one of their first few; so only these are listed, in an order that puts frequent shingles
-last. Sets on one list, directly or through others, form a cluster, and its pairs are compared in
-blocks. Most texts share none of their rare shingles with another one and are never compared.
+many, and inverted lists are scanned instead. First an index of all shingles, cut into ranges,
+counts how many shingles of each text occur in any other one; a text with too few of them has no
+partner and is done. Whatever order shingles are put in, two similar sets share one of their first
+few; so only these are listed for the rest, in an order that puts frequent shingles last. Sets on
+one list, directly or through others, form a cluster, and its pairs are compared in blocks.
 
 Shingles and sets are told apart by 64-bit hashes.
 """
@@ -28,6 +29,8 @@ from trueup.operators.lineage import materialize
 
 #: Near copies, unless asked otherwise: five-word shingles, 80 per cent in common.
 WORDS, PERCENT = 5, 80
+#: Shingles in one range of the index, which one task holds.
+RANGE_SHINGLES = 1 << 22
 #: Shingles are counted together with those whose hashes begin with the same bits. The counts only
 #: order the lists, so results don't depend on them.
 COUNTED_BITS = 20
@@ -101,6 +104,53 @@ def _small_links(docs: DataFrame, words: int, percent: int, limit: int) -> DataF
             .where("partners > 0"))
 
 
+def _with_shared_shingles(docs: DataFrame, words: int, percent: int, least: int, ranges: int) -> DataFrame:
+    """set_key of each set of `least` shingles or more that has `percent` per cent of them in common with other texts.
+
+    Shingles go to ranges by their upper bits; within one, 32 more bits tell them apart, so a count
+    may be too high by a few in a million, which only costs a comparison later, and so do copies.
+    Counts return to the batch of texts that the sets came from and are added up there, packed.
+    """
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [s for _, s in shingle_sets(batch[0], words) if len(s) >= least]
+            if not sets:
+                continue
+            keys, sizes = np.array([_set_key(s) for s in sets], np.int64), np.array(list(map(len, sets)), np.uint32)
+            name = int(mix(keys.view(np.uint64) + np.arange(len(keys), dtype=np.uint64)).sum(dtype=np.uint64).view(np.int64))
+            shingles, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+            part = ((shingles >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int32)
+            order = np.argsort(part, kind="stable")
+            low, owner = shingles[order].astype(np.uint32), owner[order]
+            ends = np.searchsorted(part[order], np.arange(ranges + 1))
+            for r in range(ranges):
+                inside = slice(ends[r], ends[r + 1])
+                own = np.bincount(owner[inside], minlength=len(sets)).astype(np.uint32)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([r], pa.int32()), pa.array([name]), pa.array([None if r else keys.tobytes()], pa.binary()),
+                    pa.array([None if r else sizes.tobytes()], pa.binary()), pa.array([own.tobytes()]), pa.array([low[inside].tobytes()]),
+                ], ["part", "batch", "keys", "sizes", "own", "shingles"])
+
+    def count(table: pa.Table) -> pa.Table:
+        own, shingles = (np.frombuffer(b"".join(table[c].to_pylist()), np.uint32) for c in ("own", "shingles"))
+        _, which, times = np.unique(shingles, return_inverse=True, return_counts=True)
+        shared = np.bincount(np.repeat(np.arange(len(own)), own)[times[which] > 1], minlength=len(own)).astype(np.uint32)
+        ends = np.cumsum([0, *[len(o.as_py()) // 4 for o in table["own"]]])
+        packed = pa.array([shared[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())
+        return table.select(["batch", "keys", "sizes"]).append_column("shared", packed)
+
+    def add(table: pa.Table) -> pa.Table:
+        # equal batches have one name, and then all sums are as many times too high
+        shared = sum(np.frombuffer(b, np.uint32).astype(np.int64) for b in table["shared"].to_pylist())
+        sizes = sum(np.frombuffer(b, np.uint32).astype(np.int64) for b in table["sizes"].drop_null().to_pylist())
+        keys = np.frombuffer(table["keys"].drop_null()[0].as_py(), np.int64)
+        return pa.table({"set_key": keys[100 * shared >= percent * sizes]})
+
+    index = docs.select("text").mapInArrow(scan, "part int, batch long, keys binary, sizes binary, own binary, shingles binary")
+    counted = index.groupBy("part").applyInArrow(count, "batch long, keys binary, sizes binary, shared binary")
+    return counted.groupBy("batch").applyInArrow(add, "set_key long").distinct()
+
+
 def _frequencies(texts: DataFrame, words: int) -> np.ndarray:
     """For each group of shingles (by the first COUNTED_BITS bits), how frequent it is, on a logarithmic scale."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,6 +254,10 @@ def _large_links(texts: DataFrame, sets: DataFrame, words: int, percent: int, li
     holds a cluster that grows with the data.
     """
     least = -(-percent * (limit + 1) // 100)  # smaller sets have no partner above the limit
+    total = sets.agg(F.sum(F.col("n") * F.col("copies"))).first()[0] or 0
+    shared = _with_shared_shingles(texts, words, percent, least, max(1, -(-total // RANGE_SHINGLES)))
+    sets = materialize(sets.join(shared, "set_key"))
+    texts = texts.join(sized_broadcast(sets.select("doc_id")), "doc_id", "left_semi")
     rare = materialize(_rare_shingles(texts, words, percent, least, _frequencies(texts, words)))
     hubs = rare.groupBy("shingle").agg(F.min("set_key").alias("a"), F.count(F.lit(1)).alias("sets")).where("sets > 1").drop("sets")
     links = rare.join(sized_broadcast(materialize(hubs)), "shingle").select("a", F.col("set_key").alias("b")).distinct()
