@@ -5,6 +5,7 @@ All texts, addresses, numbers and pages are made up for these tests.
 
 import hashlib
 import random
+import time
 
 import numpy as np
 import pytest
@@ -147,6 +148,59 @@ def test_mixing_targets_and_pieces(spark):
     assert max(words.count(w) for w in set(words[:200])) <= mixing.MAX_REPEATS
 
 
+def test_the_smallest_source_gets_its_target(spark):
+    docs = spark.createDataFrame([(1, "a b c d e", "small"), (2, "x " * 5000, "large"), (3, "y " * 3000, "other")],
+                                 "doc_id long, text string, source string")
+    sizes = mixing.word_counts(docs)
+    pieces = mixing.draw_pieces(sizes, mixing.source_targets(sizes), shard_words=700)
+    taken = {r[0]: r[1] for r in pieces.groupBy("doc_id").agg(F.sum("words")).collect()}
+    targets = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
+    assert taken == {1: 15, 2: round(targets["large"]), 3: round(targets["other"])} and targets["small"] == 15
+    assert all(r[1] == 3 for r in pieces.where("doc_id = 1").withColumn("at", F.explode(F.expr("sequence(first_word, first_word + words - 1)")))
+               .groupBy("at").count().collect())
+
+
+def test_unrelated_trusted_pages_change_no_verdict(spark):
+    link = '<a href="http://{}/">x</a>'.format
+    pages = [(1, "http://mixed.example.net/", link("bad.example.com")), (2, "http://bad.example.com/de/1", ""),
+             (3, "http://good.example.com/fr/1", link("mixed.example.net"))]
+    more = [(10 + i, f"http://site{i}.example.com/fr/", "") for i in range(50)]
+    verdicts = [{r.page_id: r.verdict for r in url_trust.judge_pages(spark.createDataFrame(
+        rows, "page_id long, url string, html string")).where("page_id < 10").collect()} for rows in (pages, pages + more)]
+    assert verdicts[0] == verdicts[1]
+
+
+def test_long_white_space_takes_no_time():
+    blanks = " " * 1_000_000
+    started = time.monotonic()
+    text = f"jo (at) mail (dot) example (dot) org{blanks}[ {blanks}jo{blanks}"  # made up for this test
+    assert personal_data.find_spans(text) == [("email", 0, 36, False)]
+    assert time.monotonic() - started < 3
+
+
+def test_vectors_of_other_lengths_count_as_filled_with_zeros(spark):
+    frame = spark.createDataFrame([(0, [1.0, 2.0]), (1, []), (2, [3.0]), (3, [1.0, 1.0, 9.0])], "vec_id long, vector array<double>")
+    got = [tuple(r) for r in kd_search.top_k(frame, frame.where("vec_id = 0"), 5).orderBy("rank").collect()]
+    assert got == [(0, 1, 2, 3), (0, 2, 3, 3), (0, 3, 1, 0)]
+    assert kd_search.top_k(frame.where("vec_id = 1"), frame.where("vec_id = 1"), 5).count() == 0
+
+
+def test_decoded_text_follows_the_tokens(spark):
+    docs = _docs(spark, ["Émile naïve 😀", None, "Don't stop<|endoftext|>"])
+    tokens = bpe.encode_documents(docs, bpe.vocabulary_path())
+    got = {r.doc_id: r.decoded for r in bpe.decode_documents(tokens, bpe.vocabulary_path()).collect()}
+    assert got[0] == "émile naïve 😀 " and got[1] == "" and got[2].startswith("don 't stop ")
+
+
+def test_a_line_in_a_third_of_the_texts_links_none_of_them(spark):
+    rng = random.Random(6)
+    line = " ".join(f"line{i}" for i in range(40))
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(80)) + (" " + line) * (i % 3 == 0) for i in range(240)]
+    texts += [texts[0] + " end", texts[0] + " stop"]
+    got = similar_texts.similar_documents(_docs(spark, texts))
+    assert {tuple(r) for r in got.collect()} == _groups(texts, 5, 80)
+
+
 def test_url_rules_and_distrust_against_links(spark):
     link = '<a href="http://bad.example.com/de/1">x</a>'
     pages = [(1, "http://Sub.Example.ORG/es/1?q", None), (2, "http://x.example.org", ""), (3, "http://bad.example.com/de/1", ""),

@@ -24,8 +24,11 @@ from pyspark.sql import functions as F
 
 from trueup.llm.tables import load
 
-#: Encoded words that one Python worker remembers before it starts anew.
-REMEMBERED_WORDS = 800_000
+#: Memory for encoded words that one Python worker keeps before it starts anew.
+REMEMBERED_BYTES = 160 << 20
+_ENTRY_BYTES = 200
+#: Pairs of tokens that one Python worker remembers.
+_REMEMBERED_PAIRS = 1 << 20
 
 _SPACE = r"\t\n\v\f\r \x85\xa0  -     　"
 _WORD = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{_SPACE}\p{{L}}\p{{N}}]+")
@@ -44,15 +47,17 @@ def byte_characters() -> list[str]:
 
 
 class _Remembered(dict):
-    """A function's results by argument; forgets all of them at REMEMBERED_WORDS."""
+    """A function's results (bytes) by argument (text); forgets all of them at REMEMBERED_BYTES."""
 
     def __init__(self, function):
-        self.function = function
+        self.function, self.room = function, REMEMBERED_BYTES
 
     def __missing__(self, key):
-        if len(self) >= REMEMBERED_WORDS:
+        if self.room < 0:
             self.clear()
+            self.room = REMEMBERED_BYTES
         value = self[key] = self.function(key)
+        self.room -= _ENTRY_BYTES + len(key) + len(value)
         return value
 
 
@@ -78,6 +83,7 @@ class WordEncoder:
         self.inner = {t: self.ids[t] for t in made if not self.end or not t.endswith(self.end)}
         self.lookahead = max(map(len, [*self.inner, *self.ending]))
         self._pairs: dict[tuple[int, int], bool] = {}
+        self._spelled: dict[int, str | bytes] = {}
         self._chars = byte_characters()
         self._split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self._known = _Remembered(self._chunk_ids)
@@ -103,6 +109,8 @@ class WordEncoder:
         """Whether merging the characters of two tokens gives these two tokens again."""
         key = (left, right)
         if (known := self._pairs.get(key)) is None:
+            if len(self._pairs) >= _REMEMBERED_PAIRS:
+                self._pairs.clear()
             a, b = self.tokens[left], self.tokens[right]
             ends = bool(self.end) and b.endswith(self.end)
             symbols = [*a, *(b[:-len(self.end)] if ends else b)]
@@ -214,19 +222,26 @@ class WordEncoder:
 
     def text_pieces(self, ids: Iterable[int]) -> Iterator[str]:
         """Readable text, token by token: bytes are held back until they complete a character."""
-        byte_of = {c: b for b, c in enumerate(self._chars)}
         reader = codecs.getincrementaldecoder("utf-8")("replace")
         for i in ids:
-            token = self.tokens[i]
-            if token in self.special:
-                yield reader.decode(b"", True) + token
+            spelled = self._spelled.get(i) or self._spell(i)
+            if isinstance(spelled, str):
+                yield reader.decode(b"", True) + spelled
                 reader.reset()
-                continue
-            ends = bool(self.end) and token.endswith(self.end)
-            body = token[:-len(self.end)] if ends else token
-            yield reader.decode(bytes(byte_of[c] for c in body)) + " " * ends
+            else:
+                yield reader.decode(spelled)
         yield reader.decode(b"", True)
 
+    def _spell(self, i: int) -> str | bytes:
+        """The bytes of a token, with a blank where it ends a word; text for a special token."""
+        token = self.tokens[i]
+        if token not in self.special:
+            ends = bool(self.end) and token.endswith(self.end)
+            byte_of = {c: b for b, c in enumerate(self._chars)}
+            token = bytes(byte_of[c] for c in (token[:-len(self.end)] if ends else token)) + b" " * ends
+        self._spelled[i] = token
+        return token
+
 
 _ENCODERS: dict[str, WordEncoder] = {}
 
@@ -244,7 +259,7 @@ def vocabulary_path(name: str = "word_bpe_49k.json") -> str:
 
 
 def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """doc_id, token_ids (binary, little-endian unsigned 32-bit) and `decoded` for every whole text.
+    """doc_id and token_ids (binary, little-endian unsigned 32-bit) of every whole text.
 
     Null texts count as empty and have no tokens. Repeated rows give repeated rows; other columns
     are not read. `vocabulary` must be readable under the same path on every executor.
@@ -259,6 +274,22 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     return kept.mapInArrow(scan, f"doc_id {kept.schema['doc_id'].dataType.simpleString()}, token_ids binary")
 
 
+def decode_documents(tokens: DataFrame, vocabulary: str) -> DataFrame:
+    """The columns of `tokens` (token_ids as from encode_documents, among others) and `decoded`, the readable text.
+
+    It is the text as the vocabulary spells it: in lower case, words and marks apart. No ids give an empty text.
+    """
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(vocabulary)
+        for batch in batches:
+            ids = batch.column(batch.schema.get_field_index("token_ids"))
+            texts = ["".join(encoder.text_pieces(np.frombuffer(i.as_py() or b"", "<u4").tolist())) for i in ids]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
+
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in tokens.schema)
+    return tokens.mapInArrow(scan, f"{fields}, decoded string")
+
+
 def document_token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: number of tokens and digests of the token ids and of what they decode to."""
     vocabulary = vocabulary_path()

@@ -117,10 +117,14 @@ def _packed(vectors: DataFrame, rows: int, sort: bool) -> DataFrame:
 def top_k(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """query_id, rank, vec_id, score: each query's k best vectors by inner product, except itself.
 
-    Both frames: vec_id (long) and vector (array of doubles that are whole numbers, all equally
-    long, none null). With fewer than k other vectors, all of them are returned; without any, or
+    Both frames: vec_id (long) and vector (array of doubles that are whole numbers, none null).
+    Shorter vectors count as if they went on with zeros. Ties go to the smaller vec_id. With fewer than k other vectors, all of them are returned; without any, or
     without queries, nothing. Repeated ids are separate vectors.
     """
+    longest, shortest = vectors.agg(F.max(F.size("vector")), F.min(F.size("vector"))).first()
+    if longest is not None and (longest != shortest or longest == 0):
+        full = F.concat("vector", F.array_repeat(F.lit(0.0), F.lit(max(1, longest)) - F.size("vector")))
+        vectors, queries = vectors.withColumn("vector", full), queries.withColumn("vector", full)
     shards, blocks = _packed(vectors, SHARD_ROWS, True), _packed(queries, QUERY_ROWS, False)
     groups = blocks.agg(F.max("block")).first()[0]
     if groups is None:

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trueup.llm.tables import load
-from trueup.operators.lineage import materialize
+from trueup.sources.sinks import new_run_folder, tables_root
 
 LEXICON_WORDS = 1 << 17
 #: Words with a code of their own, and one code for all others.
@@ -353,7 +353,7 @@ def _is_sentence() -> Column:
 def train(docs: DataFrame) -> tuple[Model, DataFrame]:
     """Learn from all texts of `docs`; returns the model and all counts. An empty table gives an untrained model."""
     spark = docs.sparkSession
-    counts = materialize(word_counts(docs))
+    counts = _stored(word_counts(docs))
     totals = {r.sentence: (r.total, r.types, r.once) for r in counts.groupBy(_is_sentence().alias("sentence")).agg(
         F.sum("times").alias("total"), F.count(F.lit(1)).alias("types"), F.count(F.when(F.col("times") == 1, 1)).alias("once")).collect()}
     words = counts.where(~_is_sentence())
@@ -423,6 +423,13 @@ def _other_scores(model: Model) -> np.ndarray:
     return scores
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """`rows`, written as a table of the run and read from there; its columns take far less space than stored rows."""
+    path = new_run_folder(tables_root(rows.sparkSession), "language-model")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def score_texts(docs: DataFrame, model: Model, counts: DataFrame, learned: Column | None = None) -> DataFrame:
     """doc_id, n_tokens, n_known, base_score and score of every row of `docs` (doc_id, text).
 
@@ -486,7 +493,7 @@ def score_texts(docs: DataFrame, model: Model, counts: DataFrame, learned: Colum
                     pa.array(np.add.reduceat(scores, cut) + plainly)], names)
 
     rows = docs.select("doc_id", "text", F.coalesce(F.lit(False) if learned is None else learned, F.lit(False)).alias("learned"))
-    parts = materialize(rows.mapInArrow(
+    parts = _stored(rows.mapInArrow(
         scan, f"doc_id {id_type}, word binary, sentence long, times long, n_tokens long, n_known long, base_score double, score double"))
     # `times` of a sentence is how many of its occurrences in training are the row's own
     seen = F.coalesce(F.col("seen"), F.lit(0))

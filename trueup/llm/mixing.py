@@ -86,7 +86,9 @@ def draw_pieces(sizes: DataFrame, targets: DataFrame, shard_words: int = SHARD_W
     sources = targets.orderBy("line").collect()
     total = sum(r.source_size for r in sources)
     block = max(BLOCK_WORDS, total >> 28)
-    quotas = np.array([int(r.target // block) for r in sources], np.int64)
+    # the last block of a quota may be partly taken, so that even the smallest source gets its target
+    wanted = np.array([round(r.target) for r in sources], np.int64)
+    quotas = -(-wanted // block)
     shards = max(1, -(-total // shard_words))
 
     order = F.xxhash64("doc_id", F.lit(SEED))
@@ -108,13 +110,12 @@ def draw_pieces(sizes: DataFrame, targets: DataFrame, shard_words: int = SHARD_W
                 taken = np.flatnonzero(count)
                 yield pa.RecordBatch.from_pydict({
                     "shard": np.full(len(taken), shard, np.int64), "line": taken.astype(np.int32),
-                    "start": start[taken] * block, "end": (start + count)[taken] * block})
+                    "start": start[taken] * block, "end": np.minimum((start + count) * block, wanted)[taken]})
 
-    # rounds through a line that is `length` long, blocks included that are not full
-    length = F.ceil(F.col("source_size") / F.lit(block)) * F.lit(block)
+    # a source is gone through in rounds, and a block may go from one into the next
     cell = F.lit(max(block, shard_words // max(1, len(sources))))
     taken = (spark.range(shards).mapInArrow(stretches, "shard long, line int, start long, end long")
-             .join(F.broadcast(targets.select("line", "source_size")), "line").withColumn("length", length)
+             .join(F.broadcast(targets.select("line", F.col("source_size").alias("length"))), "line")
              .withColumn("round", F.explode(F.expr("sequence(start div length, (end - 1) div length)")))
              .withColumn("from", F.greatest(F.lit(0), F.expr("start - round * length")))
              .withColumn("to", F.least("length", F.expr("end - round * length")))

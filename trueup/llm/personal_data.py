@@ -37,8 +37,8 @@ _INVISIBLE = "­​‌‍⁠﻿"
 _ODD_CHARS = "[！-～" + "".join(_LOOKALIKES) + _INVISIBLE + "]"
 
 _DISGUISE = re.compile(
-    r"(?P<at>\s*[(\[{<]\s*at\s*[)\]}>]\s*|(?<=[A-Za-z0-9])\s+at\s+(?=[A-Za-z0-9-]+(?:\s+dot\s+|\s*[(\[{<]\s*dot)))"
-    r"|(?P<dot>\s*[(\[{<]\s*dot\s*[)\]}>]\s*|(?<=[A-Za-z0-9])\s+dot\s+(?=[A-Za-z0-9]))"
+    r"(?P<at>(?<!\s)\s*[(\[{<]\s*at\s*[)\]}>]\s*|(?<=[A-Za-z0-9])\s+at\s+(?=[A-Za-z0-9-]+(?:\s+dot\s+|\s*[(\[{<]\s*dot)))"
+    r"|(?P<dot>(?<!\s)\s*[(\[{<]\s*dot\s*[)\]}>]\s*|(?<=[A-Za-z0-9])\s+dot\s+(?=[A-Za-z0-9]))"
     rf"|(?P<digits>\b{_DIGIT_WORD}(?:[\s,-]+{_DIGIT_WORD})+\b)"
     rf"|(?P<odd>{_ODD_CHARS})", re.IGNORECASE)
 _HINT = re.compile(rf"{_ODD_CHARS}|[(\[{{<]\s*(?:at|dot)\s*[)\]}}>]|\sdot\s"

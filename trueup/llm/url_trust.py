@@ -53,7 +53,9 @@ def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """host, trust and distrust after spreading both over host links.
 
     links: src, dst, links; seeds: host, trust, distrust (not negative). Trust flows from src to
-    dst in proportion to links, distrust from dst to src, until ranks settle and no more hosts are reached. Hosts that nothing reaches are left out.
+    dst in proportion to links, distrust from dst to src, until ranks settle and no more hosts are
+    reached. Each seed adds its own share, so seeds that don't reach a host never change its ranks.
+    Hosts that nothing reaches are left out.
     """
     flows = {"trust": ("src", "dst"), "distrust": ("dst", "src")}
     steps = None
@@ -64,9 +66,8 @@ def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
         steps = part if steps is None else steps.unionByName(part)
     steps = materialize(steps)
     seeds = seeds.select("host", F.explode(F.create_map(*[x for k in flows for x in (F.lit(k), F.col(k))])).alias("kind", "seed"))
-    total = seeds.groupBy("kind").agg(F.sum("seed").alias("all"))
-    base = materialize(seeds.where("seed > 0").join(total, "kind")
-                       .select("host", "kind", ((1 - DAMPING) * F.col("seed") / F.col("all")).alias("rank")))
+    base = materialize(seeds.where("seed > 0").select("host", "kind", ((1 - DAMPING) * F.col("seed")).alias("rank")))
+    total = base.agg(F.sum("rank")).first()[0] or 0
     ranks = base
     while True:
         earlier = ranks
@@ -78,7 +79,7 @@ def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
         change, reached = (ranks.unionByName(earlier.withColumn("rank", -F.col("rank"))).groupBy("host", "kind")
                            .agg(F.abs(F.sum("rank")).alias("change"), F.count(F.lit(1)).alias("times"))
                            .agg(F.sum("change"), F.count(F.when(F.col("times") == 1, 1))).first())
-        if (change or 0) < TOLERANCE and not reached:
+        if (change or 0) <= TOLERANCE * total and not reached:
             break
     return ranks.groupBy("host").agg(*[
         F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("rank"))), F.lit(0.0)).alias(k) for k in flows])
