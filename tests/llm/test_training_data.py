@@ -187,8 +187,7 @@ def test_vectors_of_other_lengths_count_as_filled_with_zeros(spark):
 
 def test_decoded_text_follows_the_tokens(spark):
     docs = _docs(spark, ["Émile naïve 😀", None, "Don't stop<|endoftext|>"])
-    tokens = bpe.encode_documents(docs, bpe.vocabulary_path())
-    got = {r.doc_id: r.decoded for r in bpe.decode_documents(tokens, bpe.vocabulary_path()).collect()}
+    got = {r.doc_id: r.decoded for r in bpe.encode_documents(docs, bpe.vocabulary_path()).collect()}
     assert got[0] == "émile naïve 😀 " and got[1] == "" and got[2].startswith("don 't stop ")
 
 
@@ -259,6 +258,16 @@ def test_toxic_texts_are_found_by_new_forms_of_known_insults(spark):
         [401, *(i for i in range(400, 600) if i % 4)])
 
 
+def test_words_that_toxic_texts_use_a_little_more_mark_none(spark):
+    # all words are made up for this test
+    rng = random.Random(9)
+    texts = [" ".join([f"w{rng.randrange(10**5)}" for _ in range(30)] + ["grumb"] * (i % 2) + ["with"] * (rng.random() < (0.9 if i % 2 else 0.5)))
+             for i in range(600)]
+    docs = _docs(spark, texts)
+    model = toxicity.fit(docs, docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic")))
+    assert "grumb" in model.markers and not {"wit", "with"} & model.markers.keys()
+
+
 def test_equal_texts_have_equal_fingerprints(spark):
     docs = _docs(spark, ODD_TEXTS)
     found = {r.doc_id: r.text_fingerprint for r in fingerprints.fingerprints(docs, fingerprints.lexicon(docs)).collect()}

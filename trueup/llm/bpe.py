@@ -14,7 +14,7 @@ import hashlib
 import json
 import os
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from trueup.llm.tables import load
 
 #: Memory for encoded words that one Python worker keeps before it starts anew.
-REMEMBERED_BYTES = 160 << 20
+REMEMBERED_BYTES = 96 << 20
 _ENTRY_BYTES = 200
 #: Pairs of tokens that one Python worker remembers.
 _REMEMBERED_PAIRS = 1 << 20
@@ -258,51 +258,33 @@ def vocabulary_path(name: str = "word_bpe_49k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """doc_id and token_ids (binary, little-endian unsigned 32-bit) of every whole text.
-
-    Null texts count as empty and have no tokens. Repeated rows give repeated rows; other columns
-    are not read. `vocabulary` must be readable under the same path on every executor.
-    """
+def _encoded(docs: DataFrame, vocabulary: str, schema: str, columns: Callable[[WordEncoder, list[bytes]], list[pa.Array]]) -> DataFrame:
+    """doc_id and the columns of `schema`, which `columns` makes from the token ids of each text."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(vocabulary)
+        encoder, names = _encoder(vocabulary), [c.split()[0] for c in schema.split(", ")]
         for batch in batches:
             ids = [encoder.encode(t.as_py() or "") for t in batch[1]]
-            yield pa.RecordBatch.from_arrays([batch[0], pa.array(ids, pa.binary())], ["doc_id", "token_ids"])
+            yield pa.RecordBatch.from_arrays([batch[0], *columns(encoder, ids)], ["doc_id", *names])
 
     kept = docs.select("doc_id", "text")
-    return kept.mapInArrow(scan, f"doc_id {kept.schema['doc_id'].dataType.simpleString()}, token_ids binary")
+    return kept.mapInArrow(scan, f"doc_id {kept.schema['doc_id'].dataType.simpleString()}, {schema}")
 
 
-def decode_documents(tokens: DataFrame, vocabulary: str) -> DataFrame:
-    """The columns of `tokens` (token_ids as from encode_documents, among others) and `decoded`, the readable text.
+def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """doc_id, n_tokens, token_ids (binary, little-endian unsigned 32-bit) and `decoded` for every whole text.
 
-    It is the text as the vocabulary spells it: in lower case, words and marks apart. No ids give an empty text.
+    decoded is the text as the vocabulary spells it: in lower case, words and marks apart. Null
+    texts count as empty and have no tokens. Repeated rows give repeated rows; other columns are not
+    read. `vocabulary` must be readable under the same path on every executor.
     """
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(vocabulary)
-        for batch in batches:
-            ids = batch.column(batch.schema.get_field_index("token_ids"))
-            texts = ["".join(encoder.text_pieces(np.frombuffer(i.as_py() or b"", "<u4").tolist())) for i in ids]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
-
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in tokens.schema)
-    return tokens.mapInArrow(scan, f"{fields}, decoded string")
+    return _encoded(docs, vocabulary, "n_tokens long, token_ids binary, decoded string", lambda encoder, ids: [
+        pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary()),
+        pa.array(["".join(encoder.text_pieces(np.frombuffer(i, "<u4").tolist())) for i in ids], pa.string())])
 
 
 def document_token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per document: number of tokens and digests of the token ids and of what they decode to."""
-    vocabulary = vocabulary_path()
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(vocabulary)
-        for batch in batches:
-            ids = [i.as_py() for i in batch[1]]
-            yield pa.RecordBatch.from_arrays([
-                batch[0], pa.array([len(i) // 4 for i in ids], pa.int64()),
-                pa.array([hashlib.sha256(i).hexdigest() for i in ids]),
-                pa.array([hashlib.sha256(encoder.decode(i).encode()).hexdigest() for i in ids]),
-            ], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return encode_documents(load(spark, tables_dir, "documents"), vocabulary).mapInArrow(
-        scan, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    """Per document: number of tokens and digests of the token ids and of the vocabulary's pieces for them."""
+    sha = lambda values: pa.array([hashlib.sha256(v).hexdigest() for v in values], pa.string())
+    return _encoded(load(spark, tables_dir, "documents"), vocabulary_path(), "n_tokens long, ids_sha256 string, decoded_sha256 string",
+                    lambda encoder, ids: [pa.array([len(i) // 4 for i in ids], pa.int64()), sha(ids),
+                                          sha(encoder.decode(i).encode() for i in ids)])

@@ -30,7 +30,9 @@ from trueup.operators.lineage import materialize
 #: Near copies, unless asked otherwise: five-word shingles, 80 per cent in common.
 WORDS, PERCENT = 5, 80
 #: Shingles in one range of the index, which one task holds.
-RANGE_SHINGLES = 1 << 22
+RANGE_SHINGLES = 1 << 21
+#: Texts whose shingles a task holds at once for the index.
+INDEXED_TEXTS = 2048
 #: Shingles are counted together with those whose hashes begin with the same bits. The counts only
 #: order the lists, so results don't depend on them.
 COUNTED_BITS = 20
@@ -112,8 +114,8 @@ def _with_shared_shingles(docs: DataFrame, words: int, percent: int, least: int,
     Counts return to the batch of texts that the sets came from and are added up there, packed.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [s for _, s in shingle_sets(batch[0], words) if len(s) >= least]
+        for texts in (b[0].slice(at, INDEXED_TEXTS) for b in batches for at in range(0, len(b), INDEXED_TEXTS)):
+            sets = [s for _, s in shingle_sets(texts, words) if len(s) >= least]
             if not sets:
                 continue
             keys, sizes = np.array([_set_key(s) for s in sets], np.int64), np.array(list(map(len, sets)), np.uint32)

@@ -32,13 +32,15 @@ LEAST_LETTERS = 3
 CODE_BYTES = 12
 #: Least log-likelihood ratio for a beginning to mark a class; by chance one in 100,000 reaches it.
 MARKER_EVIDENCE = 20.0
+#: How many times as often a marker occurs in its class at least; more texts make any difference certain, but not large.
+MARKER_RATIO = 10.0
 #: A text counts as toxic from this probability on.
 THRESHOLD = 0.3
 
 #: Starts every window and ends both dictionaries: zstandard keeps a block as it is unless it gets
 #: several bytes shorter, so without this a single match would not show.
 _START = hashlib.shake_256(b"window").digest(4 * CODE_BYTES)
-_REMEMBERED_WORDS = 200_000
+_REMEMBERED_WORDS = 100_000
 _SKETCHES = 4
 
 
@@ -169,7 +171,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample_per_class: int = SAMPLE_PER_C
     telling = (sample.select("text", "toxic").mapInArrow(found_beginnings, "marker string, toxic int")
                .groupBy("marker").agg(F.sum("toxic").cast("double").alias("t"), F.sum(1 - F.col("toxic")).cast("double").alias("o"))
                .where("t + o >= 3").withColumns({"nt": F.lit(float(sizes[1])), "n_o": F.lit(float(sizes[0]))})
-               .select("marker", F.expr(_evidence()).alias("evidence")).where(F.abs("evidence") >= MARKER_EVIDENCE))
+               .select("marker", F.expr(_evidence()).alias("evidence"), F.expr("ln((t + 0.5) / nt) - ln((o + 0.5) / n_o)").alias("ratio"))
+               .where((F.abs("evidence") >= MARKER_EVIDENCE) & (F.abs("ratio") >= float(np.log(MARKER_RATIO)))))
     # as many as the bounded sample supports
     model = ToxicityModel({r.marker: r.evidence for r in telling.collect()})
 
