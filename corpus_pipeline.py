@@ -36,9 +36,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """doc_id, token_ids (little-endian unsigned 32-bit integers), n_tokens and the text they decode to, of every row."""
-    tokens = bpe.encode_documents(docs, bpe.vocabulary_path())
-    decoded = bpe.decode_documents(tokens, bpe.vocabulary_path())
-    return decoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
+    return bpe.encode_documents(docs, bpe.vocabulary_path())
 
 
 STAGES = [
