@@ -36,8 +36,10 @@ INDEXED_TEXTS = 2048
 #: Shingles are counted together with those whose hashes begin with the same bits. The counts only
 #: order the lists, so results don't depend on them.
 COUNTED_BITS = 20
-#: Most sets in a block, but for clusters so large that copying their sets would cost more.
-BLOCK_SETS = 1024
+#: Most sets in a block, and about their most shingles, but for clusters so large that copying their sets would cost more.
+BLOCK_SETS, BLOCK_SHINGLES = 1024, 1 << 19
+#: Rows of a block that are compared with all others at once.
+COMPARED_ROWS = 128
 
 
 def small_set_limit(percent: int) -> int:
@@ -203,12 +205,13 @@ def _common(sets: list[np.ndarray]) -> np.ndarray:
     rows, columns = owner[kept], column[names[kept]]
     order = np.argsort(columns, kind="stable")
     rows, columns = rows[order], columns[order]
-    width = max(1, (1 << 22) // m)
+    width = max(1, (1 << 20) // m)
     for start in range(0, int(often.sum()), width):
         inside = slice(*np.searchsorted(columns, [start, start + width]))
         block = np.zeros((m, width), np.float32)
         block[rows[inside], columns[inside] - start] = 1
-        out += block @ block.T
+        for row in range(0, m, COMPARED_ROWS):
+            out[row:row + COMPARED_ROWS] += block[row:row + COMPARED_ROWS] @ block.T
     few = ~often[names] & (times[names] > 1)
     names, owner = names[few], owner[few]
     order = np.argsort(names, kind="stable")
@@ -231,17 +234,21 @@ def _compare(table: pa.Table, percent: int, limit: int) -> pa.Table:
     keys, sides, copies = (table[c].to_numpy() for c in ("set_key", "side", "copies"))
     sets = [np.frombuffer(s.as_py(), np.uint64) for s in table["shingles"]]
     sizes = np.array(list(map(len, sets)))
-    common = _common(sets)
-    similar = 100 * common >= percent * (sizes[:, None] + sizes - common)
-    np.fill_diagonal(similar, False)
-    if len(np.unique(sides)) > 1:
-        similar &= sides[:, None] != sides
-    partners = (similar & (np.maximum(sizes[:, None], sizes) > limit)) @ copies
-    root, links = np.arange(len(sets)), []
-    for i, j in zip(*np.nonzero(np.triu(similar))):
-        if root[i] != root[j]:
-            links.append((keys[i], keys[j]))
-            root[root == root[j]] = root[i]
+    common, two_sides = _common(sets), len(np.unique(sides)) > 1
+    partners, root, links = np.zeros(len(sets), np.int64), np.arange(len(sets)), []
+    for start in range(0, len(sets), COMPARED_ROWS):
+        rows = slice(start, start + COMPARED_ROWS)
+        similar = (100 + percent) * common[rows].astype(np.int64) >= percent * (sizes[rows, None] + sizes)
+        if two_sides:
+            similar &= sides[rows, None] != sides
+        similar[np.arange(len(similar)), np.arange(start, start + len(similar))] = False
+        partners[rows] = (similar & (np.maximum(sizes[rows, None], sizes) > limit)) @ copies
+        for i, partner in enumerate(similar, start):
+            joined, one_each = np.unique(root[partner], return_index=True)
+            new = joined != root[i]
+            links += [(keys[i], keys[j]) for j in np.flatnonzero(partner)[one_each[new]]]
+            if new.any():
+                root[np.isin(root, joined)] = root[i]
     some = np.flatnonzero(partners)
     return pa.table({
         "a": pa.array([*[a for a, _ in links], *[None] * len(some)], pa.int64()),
@@ -264,9 +271,10 @@ def _large_links(texts: DataFrame, sets: DataFrame, words: int, percent: int, li
     hubs = rare.groupBy("shingle").agg(F.min("set_key").alias("a"), F.count(F.lit(1)).alias("sets")).where("sets > 1").drop("sets")
     links = rare.join(sized_broadcast(materialize(hubs)), "shingle").select("a", F.col("set_key").alias("b")).distinct()
     clusters = materialize(connected_components(links).select(F.col("node").alias("set_key"), F.col("component").alias("cluster")))
-    sets_in = F.count(F.lit(1))
-    blocks = clusters.groupBy("cluster").agg(F.ceil(F.least(sets_in / BLOCK_SETS, F.sqrt(sets_in) / 2)).cast("int").alias("blocks"))
-    dealt = materialize(clusters.join(blocks, "cluster").join(sets, "set_key")
+    clusters, sets_in = clusters.join(sets, "set_key"), F.count(F.lit(1))
+    needed = F.greatest(sets_in / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)
+    blocks = clusters.groupBy("cluster").agg(F.ceil(F.least(needed, F.sqrt(sets_in) / 2)).cast("int").alias("blocks"))
+    dealt = materialize(clusters.join(blocks, "cluster")
                         .withColumn("side", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
                         .select("doc_id", "set_key", "copies", "cluster", "blocks", "side"))
 
