@@ -24,10 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from trueup.llm.tables import load
 
 #: Memory for encoded words that one Python worker keeps before it starts anew.
-REMEMBERED_BYTES = 96 << 20
+REMEMBERED_BYTES = 64 << 20
 _ENTRY_BYTES = 200
 #: Pairs of tokens that one Python worker remembers.
-_REMEMBERED_PAIRS = 1 << 20
+_REMEMBERED_PAIRS = 1 << 18
 
 _SPACE = r"\t\n\v\f\r \x85\xa0  -     　"
 _WORD = regex.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{_SPACE}\p{{L}}\p{{N}}]+")
