@@ -31,7 +31,7 @@ from trueup.operators.lineage import materialize
 WORDS, PERCENT = 5, 80
 #: Shingles in one range of the index, which one task holds.
 RANGE_SHINGLES = 1 << 21
-#: Texts whose shingles a task holds at once for the index.
+#: Texts whose shingles a task holds at once for the index; their numbers are kept in 16 bits.
 INDEXED_TEXTS = 2048
 #: Shingles are counted together with those whose hashes begin with the same bits. The counts only
 #: order the lists, so results don't depend on them.
@@ -113,7 +113,8 @@ def _with_shared_shingles(docs: DataFrame, words: int, percent: int, least: int,
 
     Shingles go to ranges by their upper bits; within one, 32 more bits tell them apart, so a count
     may be too high by a few in a million, which only costs a comparison later, and so do copies.
-    Counts return to the batch of texts that the sets came from and are added up there, packed.
+    What is shared returns to the batch of texts that it came from and is counted there, packed, so
+    the index grows with the number of shingles, however many ranges there are.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in (b[0].slice(at, INDEXED_TEXTS) for b in batches for at in range(0, len(b), INDEXED_TEXTS)):
@@ -122,35 +123,34 @@ def _with_shared_shingles(docs: DataFrame, words: int, percent: int, least: int,
                 continue
             keys, sizes = np.array([_set_key(s) for s in sets], np.int64), np.array(list(map(len, sets)), np.uint32)
             name = int(mix(keys.view(np.uint64) + np.arange(len(keys), dtype=np.uint64)).sum(dtype=np.uint64).view(np.int64))
-            shingles, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+            shingles, owner = np.concatenate(sets), np.repeat(np.arange(len(sets), dtype=np.uint16), sizes)
             part = ((shingles >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int32)
             order = np.argsort(part, kind="stable")
-            low, owner = shingles[order].astype(np.uint32), owner[order]
-            ends = np.searchsorted(part[order], np.arange(ranges + 1))
-            for r in range(ranges):
-                inside = slice(ends[r], ends[r + 1])
-                own = np.bincount(owner[inside], minlength=len(sets)).astype(np.uint32)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([r], pa.int32()), pa.array([name]), pa.array([None if r else keys.tobytes()], pa.binary()),
-                    pa.array([None if r else sizes.tobytes()], pa.binary()), pa.array([own.tobytes()]), pa.array([low[inside].tobytes()]),
-                ], ["part", "batch", "keys", "sizes", "own", "shingles"])
+            parts, starts = np.unique(part[order], return_index=True)
+            inside = list(map(slice, starts, [*starts[1:], len(order)]))
+            low, owner, first = shingles[order].astype(np.uint32), owner[order], name % len(parts)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(parts), pa.array([name] * len(parts)),
+                *(pa.array([of.tobytes() if i == first else None for i in range(len(parts))], pa.binary()) for of in (keys, sizes)),
+                *(pa.array([of[i].tobytes() for i in inside], pa.binary()) for of in (owner, low)),
+            ], ["part", "batch", "keys", "sizes", "owners", "shingles"])
 
     def count(table: pa.Table) -> pa.Table:
-        own, shingles = (np.frombuffer(b"".join(table[c].to_pylist()), np.uint32) for c in ("own", "shingles"))
+        owners, shingles = (np.frombuffer(b"".join(table[c].to_pylist()), of) for c, of in (("owners", np.uint16), ("shingles", np.uint32)))
         _, which, times = np.unique(shingles, return_inverse=True, return_counts=True)
-        shared = np.bincount(np.repeat(np.arange(len(own)), own)[times[which] > 1], minlength=len(own)).astype(np.uint32)
-        ends = np.cumsum([0, *[len(o.as_py()) // 4 for o in table["own"]]])
-        packed = pa.array([shared[a:b].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())
+        shared = times[which] > 1
+        ends = np.cumsum([0, *[len(o.as_py()) // 2 for o in table["owners"]]])
+        packed = pa.array([owners[a:b][shared[a:b]].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())
         return table.select(["batch", "keys", "sizes"]).append_column("shared", packed)
 
     def add(table: pa.Table) -> pa.Table:
         # equal batches have one name, and then all sums are as many times too high
-        shared = sum(np.frombuffer(b, np.uint32).astype(np.int64) for b in table["shared"].to_pylist())
         sizes = sum(np.frombuffer(b, np.uint32).astype(np.int64) for b in table["sizes"].drop_null().to_pylist())
+        shared = np.bincount(np.frombuffer(b"".join(table["shared"].to_pylist()), np.uint16), minlength=len(sizes))
         keys = np.frombuffer(table["keys"].drop_null()[0].as_py(), np.int64)
         return pa.table({"set_key": keys[100 * shared >= percent * sizes]})
 
-    index = docs.select("text").mapInArrow(scan, "part int, batch long, keys binary, sizes binary, own binary, shingles binary")
+    index = docs.select("text").mapInArrow(scan, "part int, batch long, keys binary, sizes binary, owners binary, shingles binary")
     counted = index.groupBy("part").applyInArrow(count, "batch long, keys binary, sizes binary, shared binary")
     return counted.groupBy("batch").applyInArrow(add, "set_key long").distinct()
 
