@@ -18,6 +18,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -231,6 +232,8 @@ def _compare(table: pa.Table, percent: int, limit: int) -> pa.Table:
     """
     _, once = np.unique(table["set_key"].to_numpy(), return_index=True)  # a repeated row gives a set twice
     table = table.take(pa.array(once))
+    if not len(table):
+        return pa.table({c: pa.array([], pa.int64()) for c in ("a", "b", "partners")})
     keys, sides, copies = (table[c].to_numpy() for c in ("set_key", "side", "copies"))
     sets = [np.frombuffer(s.as_py(), np.uint64) for s in table["shingles"]]
     sizes = np.array(list(map(len, sets)))
@@ -256,11 +259,23 @@ def _compare(table: pa.Table, percent: int, limit: int) -> pa.Table:
         "partners": pa.array([*[0] * len(links), *partners[some]], pa.int64())})
 
 
+def _packed(block: pa.Table) -> bytes:
+    """A block of sets, which mostly resemble each other, so that most of each is a reference to earlier ones."""
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, block.schema) as stream:
+        stream.write_table(block.combine_chunks())
+    return zstandard.ZstdCompressor(compression_params=zstandard.ZstdCompressionParameters.from_level(3, window_log=24)).compress(out.getvalue())
+
+
+def _unpacked(block: bytes) -> pa.Table:
+    return pa.ipc.open_stream(zstandard.ZstdDecompressor().decompress(block)).read_all()
+
+
 def _large_links(texts: DataFrame, sets: DataFrame, words: int, percent: int, limit: int) -> DataFrame:
     """a, b, partners: as from _compare, for all pairs of each cluster of sets.
 
-    A large cluster is dealt into blocks, and each pair of blocks is a task of its own, so no task
-    holds a cluster that grows with the data.
+    A large cluster is dealt into blocks. Each is compared in itself, then packed and copied to meet
+    every other one in a task of its own, so no task holds a cluster that grows with the data.
     """
     least = -(-percent * (limit + 1) // 100)  # smaller sets have no partner above the limit
     total = sets.agg(F.sum(F.col("n") * F.col("copies"))).first()[0] or 0
@@ -287,10 +302,25 @@ def _large_links(texts: DataFrame, sets: DataFrame, words: int, percent: int, li
                                              ["set_key", "copies", "cluster", "blocks", "side", "shingles"]).filter(own)
 
     full = (texts.join(sized_broadcast(dealt), "doc_id").select("set_key", "copies", "cluster", "blocks", "side", "text")
-            .mapInArrow(shingles, "set_key long, copies long, cluster long, blocks int, side int, shingles binary")
-            .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-            .select("cluster", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"), "side", "set_key", "copies", "shingles"))
-    return full.groupBy("cluster", "i", "j").applyInArrow(lambda t: _compare(t, percent, limit), "a long, b long, partners long")
+            .mapInArrow(shingles, "set_key long, copies long, cluster long, blocks int, side int, shingles binary"))
+
+    def inside(table: pa.Table) -> pa.Table:
+        links, block = _compare(table, percent, limit), [None] * 4
+        if table["blocks"][0].as_py() > 1:
+            block = [*(table[c][0].as_py() for c in ("cluster", "blocks", "side")), _packed(table.select(["set_key", "side", "copies", "shingles"]))]
+        rows = pa.table(dict(zip(("cluster", "blocks", "side", "sets"), map(pa.array, [[v] for v in block], (pa.int64(), pa.int32(), pa.int32(), pa.binary())))))
+        return pa.concat_tables([links, rows], promote_options="default")
+
+    def between(table: pa.Table) -> pa.Table:
+        both = pa.concat_tables(map(_unpacked, table["sets"].to_pylist()))
+        return _compare(both if len(table) == 2 else both.slice(0, 0), percent, limit)
+
+    blocks = materialize(full.groupBy("cluster", "side").applyInArrow(
+        inside, "a long, b long, partners long, cluster long, blocks int, side int, sets binary"))
+    pairs = (blocks.where("sets is not null").withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)"))).where("other <> side")
+             .select("cluster", F.least("side", "other").alias("i"), F.greatest("side", "other").alias("j"), "sets"))
+    return (blocks.where("b is not null").select("a", "b", "partners")
+            .unionByName(pairs.groupBy("cluster", "i", "j").applyInArrow(between, "a long, b long, partners long")))
 
 
 def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> DataFrame:
