@@ -37,7 +37,7 @@ INDEXED_TEXTS = 2048
 #: order the lists, so results don't depend on them.
 COUNTED_BITS = 20
 #: Most sets in a block, and about their most shingles, but for clusters so large that copying their sets would cost more.
-BLOCK_SETS, BLOCK_SHINGLES = 1024, 1 << 19
+BLOCK_SETS, BLOCK_SHINGLES = 1024, 1 << 20
 #: Rows of a block that are compared with all others at once.
 COMPARED_ROWS = 128
 
