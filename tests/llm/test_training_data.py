@@ -11,8 +11,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from trueup.llm import (bpe, fingerprints, kd_search, language_model, mixing, personal_data,
-                        similar_texts, toxicity, url_trust, warc)
+from trueup.llm import (bpe, components, fingerprints, kd_search, language_model, mixing,
+                        personal_data, similar_texts, toxicity, url_trust, warc)
 
 ODD_TEXTS = [None, "", " \t\n", "a", "A b", "a b", "word " * 30_000, "é ü 日本語 😀", "same text here now", "same text here now"]
 
@@ -200,6 +200,34 @@ def test_a_line_in_a_third_of_the_texts_links_none_of_them(spark):
     assert {tuple(r) for r in got.collect()} == _groups(texts, 5, 80)
 
 
+def test_texts_made_of_common_passages_are_not_chained(spark, monkeypatch):
+    rng = random.Random(8)
+    passages = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(40)) for _ in range(150)]
+    texts = [" ".join(rng.sample(passages, 10)) for _ in range(200)]
+    texts += [texts[0] + " end", texts[1] + " end"]
+    largest = []
+
+    def measured(edges):
+        found = components.connected_components(edges)
+        largest.append(max([r["count"] for r in found.groupBy("component").count().collect()], default=0))
+        return found
+
+    monkeypatch.setattr(similar_texts, "connected_components", measured)
+    got = similar_texts.similar_documents(_docs(spark, texts), 3, 90)
+    assert {tuple(r) for r in got.collect()} == _groups(texts, 3, 90)
+    assert max(largest) < 10
+
+
+def test_clusters_of_many_blocks_are_cut_again_and_lose_no_link(spark, monkeypatch):
+    rng = random.Random(9)
+    passages = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(12)) for _ in range(30)]
+    texts = [" ".join(rng.sample(passages, 6)) for _ in range(100)]
+    texts += [t + f" end{i % 3}" for i, t in enumerate(texts[:50])] + [texts[0] + f" more{i}" for i in range(30)]
+    monkeypatch.setattr(similar_texts, "BLOCK_SETS", 8)
+    got = similar_texts.similar_documents(_docs(spark, texts))
+    assert {tuple(r) for r in got.collect()} == _groups(texts, 5, 80)
+
+
 def test_url_rules_and_distrust_against_links(spark):
     link = '<a href="http://bad.example.com/de/1">x</a>'
     pages = [(1, "http://Sub.Example.ORG/es/1?q", None), (2, "http://x.example.org", ""), (3, "http://bad.example.com/de/1", ""),

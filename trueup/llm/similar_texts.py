@@ -2,11 +2,11 @@
 
 Equal sets are joined first and count as one. Small sets are linked by enumerating subsets: two of
 them are similar exactly when they share a subset of a fixed size. For large sets that would be too
-many, and inverted lists are scanned instead. First an index of all shingles, cut into ranges,
+many, and common parts are looked for instead. First an index of all shingles, cut into ranges,
 counts how many shingles of each text occur in any other one; a text with too few of them has no
-partner and is done. Whatever order shingles are put in, two similar sets share one of their first
-few; so only these are listed for the rest, in an order that puts frequent shingles last. Sets on
-one list, directly or through others, form a cluster, and its pairs are compared in blocks.
+partner and is done. The other sets are cut into more parts than similar ones may differ in, so these
+have whole parts in common, which texts that merely share a passage seldom do. Sets with a common
+part, directly or through others, form a cluster, and its pairs are compared in blocks.
 
 Shingles and sets are told apart by 64-bit hashes.
 """
@@ -14,11 +14,12 @@ Shingles and sets are told apart by 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trueup.llm.components import connected_components
@@ -33,9 +34,8 @@ WORDS, PERCENT = 5, 80
 RANGE_SHINGLES = 1 << 21
 #: Texts whose shingles a task holds at once for the index; their numbers are kept in 16 bits.
 INDEXED_TEXTS = 2048
-#: Shingles are counted together with those whose hashes begin with the same bits. The counts only
-#: order the lists, so results don't depend on them.
-COUNTED_BITS = 20
+#: Sets are cut alike in ranges of sizes, each so many times as wide as its lower end.
+SIZE_RANGE = 1.3
 #: Most sets in a block, and about their most shingles, but for clusters so large that copying their sets would cost more.
 BLOCK_SETS, BLOCK_SHINGLES = 1024, 1 << 20
 #: Rows of a block that are compared with all others at once.
@@ -155,41 +155,42 @@ def _with_shared_shingles(docs: DataFrame, words: int, percent: int, least: int,
     return counted.groupBy("batch").applyInArrow(add, "set_key long").distinct()
 
 
-def _frequencies(texts: DataFrame, words: int) -> np.ndarray:
-    """For each group of shingles (by the first COUNTED_BITS bits), how frequent it is, on a logarithmic scale."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << COUNTED_BITS, np.int64)
-        for batch in batches:
-            for _, shingles in shingle_sets(batch[0], words):
-                np.add.at(total, shingles >> np.uint64(64 - COUNTED_BITS), 1)
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(total[seen])], ["part", "n"])
-
-    found = texts.select("text").mapInArrow(count, "part int, n long").groupBy("part").agg(F.sum("n").alias("n")).toArrow()
-    out = np.zeros(1 << COUNTED_BITS, np.uint16)
-    out[found["part"].to_numpy()] = 64 * np.log2(1 + found["n"].to_numpy())
-    return out
-
+def _signatures(texts: DataFrame, words: int, percent: int, least: int, seed: int = 0) -> DataFrame:
+    """signature, set_key: parts of every set of at least `least`, one of which similar sets share.
 
-def _rare_shingles(texts: DataFrame, words: int, percent: int, least: int, frequencies: np.ndarray) -> DataFrame:
-    """shingle, set_key: the first shingles of every set of at least `least`, one of which similar sets share."""
-    rest = np.uint64(64 - COUNTED_BITS)
+    Similar sets of at most m shingles differ in d = 2 * m * (100 - percent) / (100 + percent) of them at
+    most. Cut into 2 * d + 1 parts by hash, they have more than d parts in common. So both keep one of these
+    among their d + 1 largest parts, which are less likely than small ones to be shared by chance. m
+    is the upper end of a range of sizes; a set also takes part in those ranges where a larger partner may be.
+    """
+    ends = [least]
+    while ends[-1] < 1 << 31:
+        ends.append(max(ends[-1] + 1, int(SIZE_RANGE * ends[-1])))
+
+    def parts(shingles: np.ndarray) -> Iterator[np.ndarray]:
+        placed = np.sort(mix(shingles ^ np.uint64(seed)))
+        sums = np.r_[np.uint64(0), np.cumsum(mix(placed), dtype=np.uint64)]
+        at = int(np.searchsorted(ends, len(shingles), "right")) - 1
+        while percent * ends[at] <= 100 * len(shingles):
+            most = 2 * (ends[at + 1] - 1) * (100 - percent) // (100 + percent)
+            n = np.uint64(2 * most + 1)
+            cuts = np.searchsorted(placed >> np.uint64(32), (np.arange(n + np.uint64(1), dtype=np.uint64) << np.uint64(32)) // n)
+            largest = np.argsort(np.diff(cuts), kind="stable")[most:]
+            yield mix(sums[cuts[largest + 1]] - sums[cuts[largest]] + mix(largest.astype(np.uint64) + np.uint64(at << 32)))
+            at += 1
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, keys = [], []
             for _, shingles in shingle_sets(batch[0], words):
-                n = len(shingles)
-                if n >= least:
-                    first = n - -(-percent * n // 100) + 1
-                    rank = (frequencies[shingles >> rest].astype(np.uint64) << np.uint64(44)) | (shingles >> np.uint64(20))
-                    found.append(shingles[np.argsort(rank, kind="stable")[:first]])
-                    keys.append((_set_key(shingles), first))
+                if len(shingles) >= least:
+                    found.append(np.concatenate(list(parts(shingles))))
+                    keys.append(_set_key(shingles))
             if found:
-                yield pa.RecordBatch.from_pydict({"shingle": np.concatenate(found).view(np.int64),
-                                                  "set_key": np.repeat([k for k, _ in keys], [n for _, n in keys])})
+                yield pa.RecordBatch.from_pydict({"signature": np.concatenate(found).view(np.int64),
+                                                  "set_key": np.repeat(keys, list(map(len, found)))})
 
-    return texts.select("text").mapInArrow(scan, "shingle long, set_key long").distinct()
+    return texts.select("text").mapInArrow(scan, "signature long, set_key long")
 
 
 def _common(sets: list[np.ndarray]) -> np.ndarray:
@@ -256,6 +257,32 @@ def _compare(table: pa.Table, percent: int, limit: int) -> pa.Table:
         "partners": pa.array([*[0] * len(links), *partners[some]], pa.int64())})
 
 
+def _clusters(texts: DataFrame, sets: DataFrame, words: int, percent: int, least: int) -> DataFrame:
+    """`sets` with the cluster of each and its number of blocks; no two similar sets are in different clusters.
+
+    Sets that share a signature, directly or through others, form a cluster. Sets with passages in
+    common may be chained by chance, so clusters of several blocks are cut again by other
+    signatures, as long as that takes a tenth of their sets away.
+    """
+    left, done, seed, before = sets.withColumn("cluster", F.lit(0).cast("long")), [], 0, None
+    while True:
+        signed = _signatures(texts.join(sized_broadcast(left.select("doc_id")), "doc_id", "left_semi"), words, percent, least, seed)
+        same = Window.partitionBy("cluster", "signature").orderBy("set_key")
+        links = (signed.join(sized_broadcast(left.select("set_key", "cluster")), "set_key")
+                 .select(F.min("set_key").over(same).alias("a"), F.col("set_key").alias("b")).where("a < b").distinct())
+        found = connected_components(links).select(F.col("node").alias("set_key"), F.col("component").alias("cluster")).join(sets, "set_key")
+        n_sets = F.count(F.lit(1))
+        needed = F.greatest(n_sets / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)
+        blocks = found.groupBy("cluster").agg(F.ceil(F.least(needed, F.sqrt(n_sets) / 2)).cast("int").alias("blocks"))
+        found = materialize(found.join(blocks, "cluster"))
+        left = found.where("blocks > 1")
+        now = left.count()
+        if now == 0 or before is not None and now > 0.9 * before:
+            return reduce(DataFrame.unionByName, done, found)
+        done.append(found.where("blocks = 1"))
+        seed, before = seed + 1, now
+
+
 def _large_links(texts: DataFrame, sets: DataFrame, words: int, percent: int, limit: int) -> DataFrame:
     """a, b, partners: as from _compare, for all pairs of each cluster of sets.
 
@@ -267,15 +294,8 @@ def _large_links(texts: DataFrame, sets: DataFrame, words: int, percent: int, li
     shared = _with_shared_shingles(texts, words, percent, least, max(1, -(-total // RANGE_SHINGLES)))
     sets = materialize(sets.join(shared, "set_key"))
     texts = texts.join(sized_broadcast(sets.select("doc_id")), "doc_id", "left_semi")
-    rare = materialize(_rare_shingles(texts, words, percent, least, _frequencies(texts, words)))
-    hubs = rare.groupBy("shingle").agg(F.min("set_key").alias("a"), F.count(F.lit(1)).alias("sets")).where("sets > 1").drop("sets")
-    links = rare.join(sized_broadcast(materialize(hubs)), "shingle").select("a", F.col("set_key").alias("b")).distinct()
-    clusters = materialize(connected_components(links).select(F.col("node").alias("set_key"), F.col("component").alias("cluster")))
-    clusters, sets_in = clusters.join(sets, "set_key"), F.count(F.lit(1))
-    needed = F.greatest(sets_in / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)
-    blocks = clusters.groupBy("cluster").agg(F.ceil(F.least(needed, F.sqrt(sets_in) / 2)).cast("int").alias("blocks"))
-    dealt = materialize(clusters.join(blocks, "cluster")
-                        .withColumn("side", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
+    clusters = _clusters(texts, sets, words, percent, least)
+    dealt = materialize(clusters.withColumn("side", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
                         .select("doc_id", "set_key", "copies", "cluster", "blocks", "side"))
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
