@@ -228,6 +228,15 @@ def test_clusters_of_many_blocks_are_cut_again_and_lose_no_link(spark, monkeypat
     assert {tuple(r) for r in got.collect()} == _groups(texts, 5, 80)
 
 
+def test_only_texts_with_copies_are_compared_for_the_lexicon(spark):
+    docs = _docs(spark, [None, None, "", "a b", "A b", "a b", "c", "a b"])
+    hashes = docs.groupBy(F.xxhash64("text").alias("hash")).agg(F.count(F.lit(1)).alias("copies"))
+    got = [r["text"] for r in fingerprints._different(docs, hashes).collect()]
+    assert len(got) == 5 and set(got) == {None, "", "a b", "A b", "c"}
+    # a hash that counts as single isn't shuffled, so its texts all come back
+    assert fingerprints._different(docs, hashes.withColumn("copies", F.lit(1))).count() == 8
+
+
 def test_url_rules_and_distrust_against_links(spark):
     link = '<a href="http://bad.example.com/de/1">x</a>'
     pages = [(1, "http://Sub.Example.ORG/es/1?q", None), (2, "http://x.example.org", ""), (3, "http://bad.example.com/de/1", ""),

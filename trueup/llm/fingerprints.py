@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trueup.operators.joins import sized_broadcast
 from trueup.operators.lineage import materialize
 
 #: Share of all different texts that a kept term appears in, at least and at most. The least share bounds the
@@ -54,16 +55,25 @@ def _copied(texts: DataFrame, common: DataFrame, most: float) -> DataFrame:
             .where((F.col("passages") <= most) & (2 * F.col("passages") < F.col("texts"))).select("term"))
 
 
+def _different(texts: DataFrame, hashes: DataFrame) -> DataFrame:
+    """Each different text once. hashes: `hash` and `copies` of all texts; only texts with copies are shuffled to be compared."""
+    hashed = texts.select("text", F.xxhash64("text").alias("hash"))
+    repeated = sized_broadcast(hashes.where("copies > 1").select("hash"))
+    return (hashed.join(repeated, "hash", "left_anti").select("text")
+            .unionByName(hashed.join(repeated, "hash", "left_semi").select("text").distinct()))
+
+
 def lexicon(texts: DataFrame) -> DataFrame:
     """The terms in the frequency band of `texts` (text), as one row: `slots`, an array of arrays of hashes.
 
     Equal texts count once, and near copies do not make a term too common, so that large groups of
     copies keep their terms. In small collections a term must appear in two different texts at least.
     """
-    total = texts.select(F.xxhash64("text").alias("text")).distinct().count()
+    hashes = materialize(texts.groupBy(F.xxhash64("text").alias("hash")).agg(F.count(F.lit(1)).alias("copies")))
+    total = hashes.count()
     most = max(2, MOST_SHARE * total)
     terms = materialize(
-        texts.select("text").distinct().select(F.explode(_terms("text")).alias("term")).where(F.col("term") != F.xxhash64(F.lit("")))
+        _different(texts, hashes).select(F.explode(_terms("text")).alias("term")).where(F.col("term") != F.xxhash64(F.lit("")))
         .groupBy("term").agg(F.count(F.lit(1)).alias("texts")).where(F.col("texts") >= max(2, LEAST_SHARE * total)))
     common = terms.where(F.col("texts") > most)
     terms = terms.where(F.col("texts") <= most).select("term").unionByName(_copied(texts, common, most))
