@@ -32,8 +32,8 @@ from trueup.operators.lineage import materialize
 WORDS, PERCENT = 5, 80
 #: Shingles in one range of the index, which one task holds.
 RANGE_SHINGLES = 1 << 21
-#: Texts whose shingles a task holds at once for the index; their numbers are kept in 16 bits.
-INDEXED_TEXTS = 2048
+#: Texts whose shingles a task holds at once; for the index, their numbers are kept in 16 bits.
+HELD_TEXTS = 2048
 #: Sets are cut alike in ranges of sizes, each so many times as wide as its lower end.
 SIZE_RANGE = 1.3
 #: Most sets in a block, and about their most shingles, but for clusters so large that copying their sets would cost more.
@@ -59,6 +59,11 @@ def _set_key(shingles: np.ndarray) -> int:
     return int(mix(mix(shingles).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0])
 
 
+def _held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of `batches`, at most HELD_TEXTS at once."""
+    return (b.slice(at, HELD_TEXTS) for b in batches for at in range(0, len(b), HELD_TEXTS))
+
+
 def _sets(docs: DataFrame, words: int, key: str = "doc_id") -> DataFrame:
     """key, n_shingles and set_key of every text."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,8 +122,8 @@ def _with_shared_shingles(docs: DataFrame, words: int, percent: int, least: int,
     the index grows with the number of shingles, however many ranges there are.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in (b[0].slice(at, INDEXED_TEXTS) for b in batches for at in range(0, len(b), INDEXED_TEXTS)):
-            sets = [s for _, s in shingle_sets(texts, words) if len(s) >= least]
+        for batch in _held(batches):
+            sets = [s for _, s in shingle_sets(batch[0], words) if len(s) >= least]
             if not sets:
                 continue
             keys, sizes = np.array([_set_key(s) for s in sets], np.int64), np.array(list(map(len, sets)), np.uint32)
@@ -180,7 +185,7 @@ def _signatures(texts: DataFrame, words: int, percent: int, least: int, seed: in
             at += 1
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _held(batches):
             found, keys = [], []
             for _, shingles in shingle_sets(batch[0], words):
                 if len(shingles) >= least:
@@ -299,7 +304,7 @@ def _large_links(texts: DataFrame, sets: DataFrame, words: int, percent: int, li
                         .select("doc_id", "set_key", "copies", "cluster", "blocks", "side"))
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _held(batches):
             found = [s for _, s in shingle_sets(batch[5], words)]
             # a doc_id may stand for several texts
             own = pa.array([len(s) > 0 and _set_key(s) == k for s, k in zip(found, batch[0].to_pylist())], pa.bool_())
