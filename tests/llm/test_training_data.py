@@ -4,6 +4,7 @@ All texts, addresses, numbers and pages are made up for these tests.
 """
 
 import hashlib
+import os
 import random
 import time
 
@@ -374,3 +375,14 @@ def test_words_beyond_the_lexicon_are_scored_by_their_counts(spark, monkeypatch)
 def test_contexts_grow_with_the_training_texts():
     sizes = [language_model.Model([], np.zeros(0, np.int64), tokens, 0, 0).contexts[-1] for tokens in (0, 10**6, 10**8, 10**10)]
     assert sizes[0] == sizes[1] == language_model.CONTEXTS < sizes[2] < sizes[3]
+
+
+def test_scoring_stores_nothing_besides_the_counts(spark, out_dir):
+    docs = _docs(spark, ["a b c d. e f", "a b c d. g", "e f g h i", None])
+    spark.conf.set("trueup.tables.dir", out_dir)
+    try:
+        model, counts = language_model.train(docs)
+        assert language_model.score_texts(docs, model, counts).count() == 4
+    finally:
+        spark.conf.unset("trueup.tables.dir")
+    assert len(os.listdir(out_dir)) == 1
