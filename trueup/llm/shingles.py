@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are hashed in runs of about this many bytes, which bounds a task's memory.
-RUN_BYTES = 1 << 21
+RUN_BYTES = 1 << 19
 
 _BASE = 0xD1342543DE82EF95
 _STEP = np.uint64(0x9E3779B97F4A7C15)

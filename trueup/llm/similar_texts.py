@@ -142,8 +142,10 @@ def _with_shared_shingles(docs: DataFrame, words: int, percent: int, least: int,
 
     def count(table: pa.Table) -> pa.Table:
         owners, shingles = (np.frombuffer(b"".join(table[c].to_pylist()), of) for c, of in (("owners", np.uint16), ("shingles", np.uint32)))
-        _, which, times = np.unique(shingles, return_inverse=True, return_counts=True)
-        shared = times[which] > 1
+        order = np.argsort(shingles)
+        equal = np.diff(shingles[order]) == 0
+        shared = np.empty(len(order), bool)
+        shared[order] = np.r_[False, equal] | np.r_[equal, False]
         ends = np.cumsum([0, *[len(o.as_py()) // 2 for o in table["owners"]]])
         packed = pa.array([owners[a:b][shared[a:b]].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())
         return table.select(["batch", "keys", "sizes"]).append_column("shared", packed)
@@ -202,7 +204,7 @@ def _common(sets: list[np.ndarray]) -> np.ndarray:
     """How many shingles each two sets have in common."""
     m, sizes = len(sets), list(map(len, sets))
     _, names, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    owner = np.repeat(np.arange(m), sizes)
+    names, owner = names.astype(np.int32), np.repeat(np.arange(m, dtype=np.int32), sizes)
     out = np.zeros((m, m), np.float32)
     # shingles of many sets are multiplied as a matrix, the others are found through their lists
     often = times > max(16, m // 16)
