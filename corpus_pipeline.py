@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from trueup.llm import bpe, mixing, personal_data, similar_texts, toxicity
 from trueup.llm.tables import load
+from trueup.operators.joins import sized_broadcast
+from trueup.operators.lineage import materialize
 from trueup.sources.sinks import new_run_folder, tables_root
 
 
@@ -19,9 +21,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest doc_id, of each group of similar ones."""
+    """One document, that with the smallest doc_id, of each group of similar ones; none without a doc_id."""
     groups = similar_texts.similar_documents(docs)
-    return docs.join(groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id"), "doc_id", "left_semi")
+    # copies are few, so their ids go to the texts and no text has to be moved
+    copies = groups.groupBy("doc_id").agg(F.max(F.col("doc_id") == F.col("component_id")).alias("first")).where("not first")
+    return docs.where("doc_id is not null").join(sized_broadcast(materialize(copies.select("doc_id"))), "doc_id", "left_anti")
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from trueup.llm import (bpe, components, fingerprints, kd_search, language_model, mixing,
                         personal_data, similar_texts, toxicity, url_trust, warc)
 
@@ -229,6 +230,43 @@ def test_clusters_of_many_blocks_are_cut_again_and_lose_no_link(spark, monkeypat
     assert {tuple(r) for r in got.collect()} == _groups(texts, 5, 80)
 
 
+def test_clusters_chained_by_passages_fall_apart(spark, monkeypatch):
+    rng = random.Random(10)
+    passages = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(3)]
+    texts = [" ".join([rng.choice(passages), *(f"w{rng.randrange(10**6)}" for _ in range(240))]) for _ in range(150)]
+    texts += [t + " end" for t in texts[:10]]
+    monkeypatch.setattr(similar_texts, "BLOCK_SETS", 16)
+    docs = _docs(spark, texts)
+    sets = similar_texts._sets(docs, 5).withColumnRenamed("n_shingles", "n").withColumn("copies", F.lit(1))
+    found = similar_texts._clusters(docs.select("doc_id", "text"), sets, 5, 80, 10)
+    assert max(r["count"] for r in found.groupBy("cluster").count().collect()) < 10
+
+
+def test_copies_do_not_pass_for_texts_with_common_parts(spark, monkeypatch):
+    rng = random.Random(11)
+    texts = 3 * [" ".join(f"w{rng.randrange(10**6)}" for _ in range(100)) for _ in range(20)]
+    texts += [texts[0] + " end"]
+    compared, clusters = [], similar_texts._clusters
+
+    def counted(texts, sets, *args):
+        compared.append(sets.count())
+        return clusters(texts, sets, *args)
+
+    monkeypatch.setattr(similar_texts, "_clusters", counted)
+    for some in (texts, texts[:20] + texts[-1:] + texts[:2]):
+        assert {tuple(r) for r in similar_texts.similar_documents(_docs(spark, some)).collect()} == _groups(some, 5, 80)
+    assert compared == [2, 2]
+
+
+def test_texts_are_not_moved_to_drop_their_copies(spark):
+    texts = ["one two three four five six seven", "x", "x", None, "One two three four five six seven", "x", None]
+    docs = _docs(spark, texts).withColumn("doc_id", F.when(F.col("doc_id") != 5, F.least("doc_id", F.lit(5))))
+    got = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert sorted((r.doc_id, r["text"]) for r in got.collect() if r["text"]) == [(0, texts[0]), (1, "x")]
+    assert sorted(r.doc_id for r in got.where("text is null").collect()) == [3, 5]
+    assert "SortMergeJoin" not in got._jdf.queryExecution().toString()
+
+
 def test_only_texts_with_copies_are_compared_for_the_lexicon(spark):
     docs = _docs(spark, [None, None, "", "a b", "A b", "a b", "c", "a b"])
     hashes = docs.groupBy(F.xxhash64("text").alias("hash")).agg(F.count(F.lit(1)).alias("copies"))

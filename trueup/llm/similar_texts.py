@@ -40,6 +40,10 @@ SIZE_RANGE = 1.3
 BLOCK_SETS, BLOCK_SHINGLES = 1024, 1 << 20
 #: Rows of a block that are compared with all others at once.
 COMPARED_ROWS = 128
+#: Shingles of more sets than this are left out when a cluster is cut again; each further cut allows so many times as many.
+COMMON_SETS, COMMON_STEP = 4, 16
+#: Common shingles are told by so many bits of their hashes.
+COMMON_BITS = 25
 
 
 def small_set_limit(percent: int) -> int:
@@ -117,7 +121,7 @@ def _with_shared_shingles(docs: DataFrame, words: int, percent: int, least: int,
     """set_key of each set of `least` shingles or more that has `percent` per cent of them in common with other texts.
 
     Shingles go to ranges by their upper bits; within one, 32 more bits tell them apart, so a count
-    may be too high by a few in a million, which only costs a comparison later, and so do copies.
+    may be too high by a few in a million, which only costs a comparison later, and so do repeated rows.
     What is shared returns to the batch of texts that it came from and is counted there, packed, so
     the index grows with the number of shingles, however many ranges there are.
     """
@@ -162,20 +166,40 @@ def _with_shared_shingles(docs: DataFrame, words: int, percent: int, least: int,
     return counted.groupBy("batch").applyInArrow(add, "set_key long").distinct()
 
 
-def _signatures(texts: DataFrame, words: int, percent: int, least: int, seed: int = 0) -> DataFrame:
+def _common_shingles(texts: DataFrame, words: int, sets: int) -> np.ndarray:
+    """A bit for each beginning of a hash, set if shingles of more than `sets` texts have it."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _held(batches):
+            found = [s for _, s in shingle_sets(batch[0], words)]
+            if found:
+                yield pa.RecordBatch.from_pydict({"shingle": (np.concatenate(found) >> np.uint64(32)).astype(np.uint32).view(np.int32)})
+
+    counted = texts.select("text").mapInArrow(scan, "shingle int").groupBy("shingle").agg(F.count(F.lit(1)).alias("sets"))
+    found = counted.where(F.col("sets") > sets).select(F.shiftrightunsigned("shingle", 32 - COMMON_BITS).alias("bit")).distinct()
+    bits = np.zeros(1 << COMMON_BITS, bool)
+    bits[found.toArrow()["bit"].to_numpy()] = True
+    return np.packbits(bits, bitorder="little")
+
+
+def _signatures(texts: DataFrame, words: int, percent: int, least: int, common: np.ndarray, seed: int = 0) -> DataFrame:
     """signature, set_key: parts of every set of at least `least`, one of which similar sets share.
 
     Similar sets of at most m shingles differ in d = 2 * m * (100 - percent) / (100 + percent) of them at
     most. Cut into 2 * d + 1 parts by hash, they have more than d parts in common. So both keep one of these
     among their d + 1 largest parts, which are less likely than small ones to be shared by chance. m
     is the upper end of a range of sizes; a set also takes part in those ranges where a larger partner may be.
+
+    `common` shingles are left out of all sets, which makes no two of them differ in more. So texts that
+    merely have a widespread passage in common don't share a part with it.
     """
     ends = [least]
     while ends[-1] < 1 << 31:
         ends.append(max(ends[-1] + 1, int(SIZE_RANGE * ends[-1])))
 
     def parts(shingles: np.ndarray) -> Iterator[np.ndarray]:
-        placed = np.sort(mix(shingles ^ np.uint64(seed)))
+        bit = shingles >> np.uint64(64 - COMMON_BITS)
+        rare = (common[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 0
+        placed = np.sort(mix(shingles[rare] ^ np.uint64(seed)))
         sums = np.r_[np.uint64(0), np.cumsum(mix(placed), dtype=np.uint64)]
         at = int(np.searchsorted(ends, len(shingles), "right")) - 1
         while percent * ends[at] <= 100 * len(shingles):
@@ -267,38 +291,52 @@ def _compare(table: pa.Table, percent: int, limit: int) -> pa.Table:
 def _clusters(texts: DataFrame, sets: DataFrame, words: int, percent: int, least: int) -> DataFrame:
     """`sets` with the cluster of each and its number of blocks; no two similar sets are in different clusters.
 
-    Sets that share a signature, directly or through others, form a cluster. Sets with passages in
-    common may be chained by chance, so clusters of several blocks are cut again by other
-    signatures, as long as that takes a tenth of their sets away.
+    Sets that share a signature, directly or through others, form a cluster. Sets with passages in common may
+    be chained by chance, the more so the more there are, so clusters of several blocks are cut again without
+    common shingles. That leaves little of sets with many near copies, so further cuts leave out only more
+    common ones, and go on as long as there are any such or a tenth of the sets is taken away.
     """
-    left, done, seed, before = sets.withColumn("cluster", F.lit(0).cast("long")), [], 0, None
+    left, done, seed, before, limit = sets.withColumn("cluster", F.lit(0).cast("long")), [], 0, None, COMMON_SETS
     while True:
-        signed = _signatures(texts.join(sized_broadcast(left.select("doc_id")), "doc_id", "left_semi"), words, percent, least, seed)
+        own = texts.join(sized_broadcast(left.select("doc_id")), "doc_id", "left_semi")
+        common = _common_shingles(own, words, limit) if seed else np.zeros(1 << COMMON_BITS - 3, np.uint8)
+        signed = _signatures(own, words, percent, least, common, seed)
         same = Window.partitionBy("cluster", "signature").orderBy("set_key")
         links = (signed.join(sized_broadcast(left.select("set_key", "cluster")), "set_key")
                  .select(F.min("set_key").over(same).alias("a"), F.col("set_key").alias("b")).where("a < b").distinct())
-        found = connected_components(links).select(F.col("node").alias("set_key"), F.col("component").alias("cluster")).join(sets, "set_key")
+        found = connected_components(materialize(links)).select(F.col("node").alias("set_key"), F.col("component").alias("cluster")).join(sets, "set_key")
         n_sets = F.count(F.lit(1))
         needed = F.greatest(n_sets / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)
         blocks = found.groupBy("cluster").agg(F.ceil(F.least(needed, F.sqrt(n_sets) / 2)).cast("int").alias("blocks"))
         found = materialize(found.join(blocks, "cluster"))
         left = found.where("blocks > 1")
         now = left.count()
-        if now == 0 or before is not None and now > 0.9 * before:
+        if now == 0 or not common.any() and before is not None and now > 0.9 * before:
             return reduce(DataFrame.unionByName, done, found)
         done.append(found.where("blocks = 1"))
+        limit = limit * COMMON_STEP if seed else limit
         seed, before = seed + 1, now
 
 
-def _large_links(texts: DataFrame, sets: DataFrame, words: int, percent: int, limit: int) -> DataFrame:
+def _once(texts: DataFrame, sets: DataFrame, copies: DataFrame) -> DataFrame:
+    """`texts` without those whose set another text stands for, so that copies don't pass for texts with common parts.
+
+    sets: with the doc_id that stands for each; copies: all other ids. The shorter list goes to the texts.
+    """
+    if sets.count() < copies.count():
+        return texts.join(sized_broadcast(sets.select("doc_id")), "doc_id", "left_semi")
+    return texts.join(sized_broadcast(copies), "doc_id", "left_anti")
+
+
+def _large_links(texts: DataFrame, sets: DataFrame, copies: DataFrame, words: int, percent: int, limit: int) -> DataFrame:
     """a, b, partners: as from _compare, for all pairs of each cluster of sets.
 
     A large cluster is dealt into blocks, and each pair of blocks is a task of its own, so no task
     holds a cluster that grows with the data.
     """
     least = -(-percent * (limit + 1) // 100)  # smaller sets have no partner above the limit
-    total = sets.agg(F.sum(F.col("n") * F.col("copies"))).first()[0] or 0
-    shared = _with_shared_shingles(texts, words, percent, least, max(1, -(-total // RANGE_SHINGLES)))
+    total = sets.agg(F.sum("n")).first()[0] or 0
+    shared = _with_shared_shingles(_once(texts, sets, copies), words, percent, least, max(1, -(-total // RANGE_SHINGLES)))
     sets = materialize(sets.join(shared, "set_key"))
     texts = texts.join(sized_broadcast(sets.select("doc_id")), "doc_id", "left_semi")
     clusters = _clusters(texts, sets, words, percent, least)
@@ -329,10 +367,12 @@ def similar_documents(docs: DataFrame, words: int = WORDS, percent: int = PERCEN
     linked to nothing. Repeated ids count as copies where texts agree.
     """
     own = materialize(_sets(docs, words))
-    sets = own.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"), F.count(F.lit(1)).alias("copies"))
+    sets = materialize(own.where("n_shingles > 0").groupBy("set_key").agg(
+        F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"), F.count(F.lit(1)).alias("copies")))
+    copies = materialize(own.where("n_shingles > 0").select("doc_id").join(sets.select("doc_id"), "doc_id", "left_anti"))
     limit = small_set_limit(percent)
     texts = docs.select("doc_id", "text")
-    links = materialize(_large_links(texts, sets, words, percent, limit).unionByName(_small_links(texts, words, percent, limit)))
+    links = materialize(_large_links(texts, sets, copies, words, percent, limit).unionByName(_small_links(texts, words, percent, limit)))
     joined = connected_components(links.where("a is not null")).withColumnRenamed("node", "set_key")
     partners = links.groupBy(F.col("b").alias("set_key")).agg(F.sum("partners").alias("partners"))
     named = sets.join(joined, "set_key", "left").join(partners, "set_key", "left").select(
