@@ -230,6 +230,37 @@ def test_clusters_of_many_blocks_are_cut_again_and_lose_no_link(spark, monkeypat
     assert {tuple(r) for r in got.collect()} == _groups(texts, 5, 80)
 
 
+def test_components_are_done_once_all_are_stars(spark, monkeypatch):
+    rounds, kept = [], components.materialize
+
+    def counted(df):
+        rounds.append(1)
+        return kept(df)
+
+    monkeypatch.setattr(components, "materialize", counted)
+    star = spark.createDataFrame([(1, b) for b in range(1, 30)] + [(40, 41)], "a long, b long")
+    assert {tuple(r) for r in components.connected_components(star).collect()} == {(n, 1) for n in range(1, 30)} | {(40, 40), (41, 40)}
+    assert len(rounds) == 1
+    chain = spark.createDataFrame([(n * 37 % 101, (n + 1) * 37 % 101) for n in range(100)] + [(200, 201), (202, 201)], "a long, b long")
+    assert {tuple(r) for r in components.connected_components(chain).collect()} == {(n, 0) for n in range(101)} | {(n, 200) for n in (200, 201, 202)}
+
+
+def test_near_copies_in_two_blocks_are_compared_without_further_cuts(spark, monkeypatch):
+    rng = random.Random(12)
+    text = " ".join(f"w{rng.randrange(10**6)}" for _ in range(100))
+    texts = [f"{text} more{i}" for i in range(14)] + [" ".join(f"w{rng.randrange(10**6)}" for _ in range(50))]
+    cuts, signatures = [], similar_texts._signatures
+
+    def counted(*args):
+        cuts.append(1)
+        return signatures(*args)
+
+    monkeypatch.setattr(similar_texts, "BLOCK_SETS", 8)
+    monkeypatch.setattr(similar_texts, "_signatures", counted)
+    assert {tuple(r) for r in similar_texts.similar_documents(_docs(spark, texts)).collect()} == _groups(texts, 5, 80)
+    assert len(cuts) == 1
+
+
 def test_clusters_chained_by_passages_fall_apart(spark, monkeypatch):
     rng = random.Random(10)
     passages = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(3)]

@@ -38,6 +38,8 @@ HELD_TEXTS = 2048
 SIZE_RANGE = 1.3
 #: Most sets in a block, and about their most shingles, but for clusters so large that copying their sets would cost more.
 BLOCK_SETS, BLOCK_SHINGLES = 1024, 1 << 20
+#: Clusters of more blocks are cut again. For others that would read their texts several times to spare one copy of their sets.
+WHOLE_BLOCKS = 2
 #: Rows of a block that are compared with all others at once.
 COMPARED_ROWS = 128
 #: Shingles of more sets than this are left out when a cluster is cut again; each further cut allows so many times as many.
@@ -292,7 +294,7 @@ def _clusters(texts: DataFrame, sets: DataFrame, words: int, percent: int, least
     """`sets` with the cluster of each and its number of blocks; no two similar sets are in different clusters.
 
     Sets that share a signature, directly or through others, form a cluster. Sets with passages in common may
-    be chained by chance, the more so the more there are, so clusters of several blocks are cut again without
+    be chained by chance, the more so the more there are, so clusters of many blocks are cut again without
     common shingles. That leaves little of sets with many near copies, so further cuts leave out only more
     common ones, and go on as long as there are any such or a tenth of the sets is taken away.
     """
@@ -309,11 +311,11 @@ def _clusters(texts: DataFrame, sets: DataFrame, words: int, percent: int, least
         needed = F.greatest(n_sets / BLOCK_SETS, F.sum("n") / BLOCK_SHINGLES)
         blocks = found.groupBy("cluster").agg(F.ceil(F.least(needed, F.sqrt(n_sets) / 2)).cast("int").alias("blocks"))
         found = materialize(found.join(blocks, "cluster"))
-        left = found.where("blocks > 1")
+        left = found.where(F.col("blocks") > WHOLE_BLOCKS)
         now = left.count()
         if now == 0 or not common.any() and before is not None and now > 0.9 * before:
             return reduce(DataFrame.unionByName, done, found)
-        done.append(found.where("blocks = 1"))
+        done.append(found.where(F.col("blocks") <= WHOLE_BLOCKS))
         limit = limit * COMMON_STEP if seed else limit
         seed, before = seed + 1, now
 
