@@ -9,6 +9,7 @@ import random
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -289,6 +290,16 @@ def test_copies_do_not_pass_for_texts_with_common_parts(spark, monkeypatch):
     assert compared == [2, 2]
 
 
+def test_few_texts_are_held_while_masking():
+    # addresses made up for the test
+    texts = [None if i % 7 == 0 else f"write to a{i}@example.org now" for i in range(3000)]
+    batch = pa.record_batch({"doc_id": range(3000), "text": pa.array(texts, pa.string())})
+    parts = list(personal_data._masked(iter([batch.slice(0, 0), batch])))
+    assert max(map(len, parts)) <= 1024
+    assert pa.Table.from_batches(parts).to_pylist() == [
+        {"doc_id": i, "text": t and "write to [email] now"} for i, t in enumerate(texts)]
+
+
 def test_texts_are_not_moved_to_drop_their_copies(spark):
     texts = ["one two three four five six seven", "x", "x", None, "One two three four five six seven", "x", None]
     docs = _docs(spark, texts).withColumn("doc_id", F.when(F.col("doc_id") != 5, F.least("doc_id", F.lit(5))))

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from trueup.llm.tables import load
 
 KINDS = ("email", "ip", "card", "phone")
+#: Texts masked at once, which bounds what a task holds besides its input.
+HELD_TEXTS = 1024
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -170,18 +172,20 @@ def personal_data_spans(docs: DataFrame) -> DataFrame:
     return kept.mapInArrow(scan, f"doc_id {kept.schema['doc_id'].dataType.simpleString()}, spans {SPAN_TYPE}")
 
 
+def _masked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of `batches` with masked texts, at most HELD_TEXTS at once."""
+    for part in (b.slice(start, HELD_TEXTS) for b in batches for start in range(0, len(b), HELD_TEXTS)):
+        at = part.schema.get_field_index("text")
+        texts = pa.array([None if t is None else mask(t) for t in part[at].to_pylist()], pa.string())
+        yield part.set_column(at, "text", texts)
+
+
 def mask_documents(docs: DataFrame) -> DataFrame:
     """`docs` with personal data in `text` masked; a column n_chars is kept in step with the text.
 
     Null texts stay null; rows and other columns are unchanged.
     """
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = batch.schema.get_field_index("text")
-            texts = pa.array([None if t.as_py() is None else mask(t.as_py()) for t in batch[at]], pa.string())
-            yield batch.set_column(at, "text", texts)
-
-    out = docs.mapInArrow(scan, docs.schema)
+    out = docs.mapInArrow(_masked, docs.schema)
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) \
         if "n_chars" in docs.columns else out
 
