@@ -3,6 +3,7 @@
 All texts, addresses, numbers and pages are made up for these tests.
 """
 
+import gc
 import hashlib
 import os
 import random
@@ -300,6 +301,19 @@ def test_few_texts_are_held_while_masking():
         {"doc_id": i, "text": t and "write to [email] now"} for i, t in enumerate(texts)]
 
 
+def test_few_texts_are_held_while_encoding_and_no_encoder_afterwards(spark):
+    docs = spark.range(3000, numPartitions=1).selectExpr("id as doc_id", "concat('text ', id) as text")
+    held = bpe._encoded(docs, bpe.vocabulary_path(), "held long", lambda _, ids: [pa.array([len(ids)] * len(ids))])
+    assert held.agg(F.count("doc_id"), F.max("held")).first() == (3000, 1024)
+
+    def encoders(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"n": [sum(isinstance(o, bpe.WordEncoder) for o in gc.get_objects())]})
+
+    # the same Python workers run the next job
+    assert spark.range(64, numPartitions=64).mapInArrow(encoders, "n long").agg(F.max("n")).first() == (0,)
+
+
 def test_texts_are_not_moved_to_drop_their_copies(spark):
     texts = ["one two three four five six seven", "x", "x", None, "One two three four five six seven", "x", None]
     docs = _docs(spark, texts).withColumn("doc_id", F.when(F.col("doc_id") != 5, F.least("doc_id", F.lit(5))))

@@ -23,10 +23,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trueup.llm.tables import load
 
-#: Memory for encoded words that one Python worker keeps before it starts anew.
+#: Texts encoded at once, which bounds what a task holds besides its input.
+HELD_TEXTS = 1024
+#: Memory for encoded words that a task keeps before it starts anew.
 REMEMBERED_BYTES = 64 << 20
 _ENTRY_BYTES = 200
-#: Pairs of tokens that one Python worker remembers.
+#: Pairs of tokens that a task remembers.
 _REMEMBERED_PAIRS = 1 << 18
 
 _SPACE = r"\t\n\v\f\r \x85\xa0  -     　"
@@ -242,28 +244,23 @@ class WordEncoder:
         return token
 
 
-_ENCODERS: dict[str, WordEncoder] = {}
-
-
-def _encoder(path: str) -> WordEncoder:
-    """One encoder per Python worker and file, so that words stay known between tasks."""
-    if path not in _ENCODERS:
-        _ENCODERS[path] = WordEncoder(path)
-    return _ENCODERS[path]
-
-
 def vocabulary_path(name: str = "word_bpe_49k.json") -> str:
     """A vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _encoded(docs: DataFrame, vocabulary: str, schema: str, columns: Callable[[WordEncoder, list[bytes]], list[pa.Array]]) -> DataFrame:
-    """doc_id and the columns of `schema`, which `columns` makes from the token ids of each text."""
+    """doc_id and the columns of `schema`, which `columns` makes from the token ids of at most HELD_TEXTS texts at once.
+
+    Each task has an encoder of its own. Python workers outlive their tasks, and what they kept
+    would take memory from all later jobs, while most words that a task meets are new anyway.
+    """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, names = _encoder(vocabulary), [c.split()[0] for c in schema.split(", ")]
-        for batch in batches:
-            ids = [encoder.encode(t.as_py() or "") for t in batch[1]]
-            yield pa.RecordBatch.from_arrays([batch[0], *columns(encoder, ids)], ["doc_id", *names])
+        encoder, names = None, [c.split()[0] for c in schema.split(", ")]
+        for part in (b.slice(start, HELD_TEXTS) for b in batches for start in range(0, len(b), HELD_TEXTS)):
+            encoder = encoder or WordEncoder(vocabulary)
+            ids = [encoder.encode(t.as_py() or "") for t in part[1]]
+            yield pa.RecordBatch.from_arrays([part[0], *columns(encoder, ids)], ["doc_id", *names])
 
     kept = docs.select("doc_id", "text")
     return kept.mapInArrow(scan, f"doc_id {kept.schema['doc_id'].dataType.simpleString()}, {schema}")
